@@ -66,28 +66,16 @@ def _utc_literal(value: dt.datetime) -> Column:
     return F.lit(value).cast("timestamp")
 
 
-def blend_runs_wide(
+def resolve_raw_cells(
     raw: DataFrame,
-    weights: Mapping[int, float] = DEFAULT_WEIGHTS,
-    init_range: tuple[dt.datetime | None, dt.datetime | None] = DEFAULT_INIT_RANGE,
     base_kind: str = "day_ahead",
     overlay_kind: str = "intraday",
     site: int = 0,
-    refill_zero_horizon: bool = True,
 ) -> DataFrame:
-    """Blend the overlay model into the base model per backtest.
-
-    Returns one row per kept base run x base horizon with, for each quantile
-    ``q``: ``has_q`` (the (horizon, q) pair exists in the backtest's base)
-    and ``q`` (the blended value, NULL where absent).  Steps:
+    """Raw cells of both model kinds resolved in ONE aggregation per (backtest, init, horizon).
 
-    1. resolve raw cells of ``site`` for both kinds and all quantiles;
-    2. base runs limited to ``init_range`` (half-open) x the backtest's base
-       (horizon, quantile) pairs, absent cells counting as NULL;
-    3. blend each cell with the overlay;
-    4. per backtest and quantile, in init order over the kept runs, horizon 0
-       takes the previous run's blended 0.5 h value when that is non-null,
-       whatever the gap between the runs; the first run keeps its own.
+    Output per quantile ``q``: ``base_q`` and ``overlay_q`` (latest non-null
+    cell of each kind) and ``in_base_q`` (the base has a cell there at all).
     """
     cells = series_cells(raw, site=site).filter(F.col("model_kind").isin(base_kind, overlay_kind))
     is_base = F.col("model_kind") == base_kind
@@ -98,13 +86,59 @@ def blend_runs_wide(
         aggs.append(latest_value(condition=is_base & (q_col == q)).alias(f"base_{q}"))
         aggs.append(latest_value(condition=is_overlay & (q_col == q)).alias(f"overlay_{q}"))
         aggs.append(F.bool_or(is_base & (q_col == q)).alias(f"in_base_{q}"))
-    resolved = cells.groupBy("backtest_id", "init_time_utc", "horizon_mins").agg(*aggs)
-    in_base_any = F.col("in_base_pred") | F.col("in_base_p10") | F.col("in_base_p90")
+    return cells.groupBy("backtest_id", "init_time_utc", "horizon_mins").agg(*aggs)
+
+
+def resolve_series(
+    base: DataFrame,
+    overlay: DataFrame,
+    keys: Sequence[str],
+    shared_keys: Sequence[str] = (),
+) -> DataFrame:
+    """The same layout as :func:`resolve_raw_cells` from two resolved long series.
+
+    ``base`` carries ``keys``; ``overlay`` carries ``shared_keys`` (a subset
+    of ``keys``, possibly empty), so one overlay model can serve several
+    base series.
+    """
+    q_col = F.col("quantile")
+    b = base.groupBy(*keys, "init_time_utc", "horizon_mins").agg(
+        *[F.max(F.when(q_col == q, F.col("value"))).alias(f"base_{q}") for q in QUANTILES],
+        *[F.bool_or(q_col == q).alias(f"in_base_{q}") for q in QUANTILES],
+    )
+    o = overlay.groupBy(*shared_keys, "init_time_utc", "horizon_mins").agg(
+        *[F.max(F.when(q_col == q, F.col("value"))).alias(f"overlay_{q}") for q in QUANTILES]
+    )
+    return b.join(o, [*shared_keys, "init_time_utc", "horizon_mins"], "left")
 
-    # (horizon, quantile) pairs each backtest's base holds, over the whole base table.
+
+def blend_resolved(
+    resolved: DataFrame,
+    keys: Sequence[str] = ("backtest_id",),
+    weights: Mapping[int, float] = DEFAULT_WEIGHTS,
+    init_range: tuple[dt.datetime | None, dt.datetime | None] = DEFAULT_INIT_RANGE,
+    refill_zero_horizon: bool = True,
+) -> DataFrame:
+    """Blend resolved cells: one row per kept base run x base horizon, quantiles side by side.
+
+    Per quantile ``q`` the output holds ``has_q`` (the (horizon, q) pair
+    exists in the series' base) and ``q`` (the blended value, NULL where the
+    base run lacks the cell).  Steps:
+
+    1. base runs limited to ``init_range`` (half-open) x the series' base
+       (horizon, quantile) pairs, absent cells counting as NULL;
+    2. blend each cell with the overlay (module table);
+    3. per series and quantile, in init order over the kept runs, horizon 0
+       takes the previous run's blended 0.5 h value when that is non-null,
+       whatever the gap between the runs; the first run keeps its own.
+    """
+    keys = list(keys)
+    run_keys = [*keys, "init_time_utc"]
+    in_base_any = F.col("in_base_pred") | F.col("in_base_p10") | F.col("in_base_p90")
+    # (horizon, quantile) pairs each series' base holds, over the whole base table.
     pairs = (
         resolved.filter(in_base_any)
-        .groupBy("backtest_id", "horizon_mins")
+        .groupBy(*keys, "horizon_mins")
         .agg(*[F.bool_or(f"in_base_{q}").alias(f"has_{q}") for q in QUANTILES])
     )
     runs = resolved.filter(in_base_any)
@@ -113,17 +147,16 @@ def blend_runs_wide(
         runs = runs.filter(F.col("init_time_utc") >= _utc_literal(lo))
     if hi is not None:
         runs = runs.filter(F.col("init_time_utc") < _utc_literal(hi))
-    runs = runs.select(*RUN_KEYS).distinct()
-    grid = runs.join(pairs, "backtest_id")
+    grid = runs.select(*run_keys).distinct().join(pairs, keys)
 
     joined = grid.join(
         resolved.drop(*[f"in_base_{q}" for q in QUANTILES]),
-        [*RUN_KEYS, "horizon_mins"],
+        [*run_keys, "horizon_mins"],
         "left",
     )
     weight = _weight(F.col("horizon_mins"), weights)
     blended = joined.select(
-        *RUN_KEYS,
+        *run_keys,
         "horizon_mins",
         *[f"has_{q}" for q in QUANTILES],
         *[
@@ -133,7 +166,26 @@ def blend_runs_wide(
     )
     if not refill_zero_horizon:
         return blended
-    return refill_zero_horizon_from_previous(blended)
+    return refill_zero_horizon_from_previous(blended, keys)
+
+
+def blend_runs_wide(
+    raw: DataFrame,
+    weights: Mapping[int, float] = DEFAULT_WEIGHTS,
+    init_range: tuple[dt.datetime | None, dt.datetime | None] = DEFAULT_INIT_RANGE,
+    base_kind: str = "day_ahead",
+    overlay_kind: str = "intraday",
+    site: int = 0,
+    refill_zero_horizon: bool = True,
+) -> DataFrame:
+    """Blend each backtest's overlay (intraday) model into its base (day-ahead) model.
+
+    The aggregate from :func:`resolve_raw_cells` is hash-partitioned on
+    (backtest, init, horizon), the join keys of the grid join, so only the
+    grid side of that join is shuffled.
+    """
+    resolved = resolve_raw_cells(raw, base_kind, overlay_kind, site)
+    return blend_resolved(resolved, ["backtest_id"], weights, init_range, refill_zero_horizon)
 
 
 def refill_zero_horizon_from_previous(wide: DataFrame, keys: Sequence[str] = ("backtest_id",)) -> DataFrame:

@@ -65,7 +65,7 @@ def assemble_hourly(shards: DataFrame) -> DataFrame:
     complete = (F.count("value").over(run) == F.col("_n_expected")) & F.bool_or(
         F.col("horizon_mins") == 0
     ).over(run)
-    return long.filter(complete).drop("_n_expected")
+    return long.withColumn("_complete", complete).filter("_complete").drop("_n_expected", "_complete")
 
 
 def interpolate_half_hours(series: DataFrame) -> DataFrame:

@@ -81,3 +81,112 @@ def national_extreme_periods(spark: SparkSession, data_dir: str) -> DataFrame:
         month_metric="mean_utilisation",
         hour_metric="mean_generation_mw",
     )
+
+
+# --- Reference SQL (DuckDB, tables registered as views) used to test the jobs ---
+
+# National readings reduced to the latest revision of each period end.
+LATEST_NATIONAL_CTE = """
+latest_national AS (
+    SELECT datetime_gmt, generation_mw, capacity_mwp, installedcapacity_mwp
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY datetime_gmt ORDER BY updated_gmt DESC) AS rn
+        FROM national_readings
+    )
+    WHERE rn = 1
+),
+national AS (
+    SELECT datetime_gmt - INTERVAL 30 MINUTE AS start_datetime_utc,
+           datetime_gmt AS end_datetime_utc,
+           generation_mw, capacity_mwp, installedcapacity_mwp,
+           CASE WHEN capacity_mwp <> 0 THEN 100 * generation_mw / capacity_mwp END AS utilisation,
+           (end_datetime_utc AT TIME ZONE 'UTC') AS end_utc
+    FROM latest_national
+)"""
+
+NATIONAL_ACTUALS_SQL = f"""
+WITH {LATEST_NATIONAL_CTE}
+SELECT start_datetime_utc, end_datetime_utc, generation_mw, capacity_mwp, installedcapacity_mwp
+FROM national
+"""
+
+DESCRIBE_NATIONAL_GENERATION_SQL = f"""
+WITH {LATEST_NATIONAL_CTE},
+measures AS (
+    SELECT 'generation_mw' AS measure, start_datetime_utc, end_datetime_utc, generation_mw AS v FROM national
+    UNION ALL
+    SELECT 'utilisation', start_datetime_utc, end_datetime_utc, utilisation FROM national
+)
+SELECT measure, min(start_datetime_utc) AS first_start, max(end_datetime_utc) AS last_end,
+       count(*) AS rows, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+       max(v) AS max
+FROM measures GROUP BY measure
+"""
+
+CAPACITY_GROWTH_SQL = f"""
+WITH {LATEST_NATIONAL_CTE},
+s AS (
+    SELECT arg_min(installedcapacity_mwp, end_datetime_utc) AS first_installed_mwp,
+           arg_max(installedcapacity_mwp, end_datetime_utc) AS last_installed_mwp,
+           CAST(year(max(end_utc)) - year(min(end_utc)) AS INTEGER) AS years
+    FROM national
+)
+SELECT first_installed_mwp, last_installed_mwp, years,
+       CASE WHEN years > 0 AND first_installed_mwp <> 0
+            THEN pow(last_installed_mwp / first_installed_mwp, 1.0 / years) - 1 END AS growth
+FROM s
+"""
+
+YEARLY_ENERGY_SQL = f"""
+WITH {LATEST_NATIONAL_CTE}
+SELECT CAST(year(end_utc) AS INTEGER) AS year, sum(generation_mw) AS gen_sum_mw,
+       avg(generation_mw) AS gen_mean_mw, sum(generation_mw) * 0.5 / 1000 AS gen_gwh,
+       avg(utilisation) AS mean_utilisation, max(installedcapacity_mwp) AS max_installed_mwp
+FROM national GROUP BY 1
+"""
+
+YEARLY_ENERGY_CHANGE_SQL = f"""
+WITH {LATEST_NATIONAL_CTE},
+y AS (
+    SELECT CAST(year(end_utc) AS INTEGER) AS year, sum(generation_mw) * 0.5 / 1000 AS gwh,
+           max(installedcapacity_mwp) AS cap
+    FROM national GROUP BY 1
+),
+l AS (SELECT year, gwh, cap, lag(gwh) OVER (ORDER BY year) AS pg, lag(cap) OVER (ORDER BY year) AS pc FROM y)
+SELECT year, gwh - pg AS gen_change_gwh, CASE WHEN pg <> 0 THEN 100 * (gwh - pg) / pg END AS gen_pct_change,
+       cap - pc AS cap_change_mwp, CASE WHEN pc <> 0 THEN 100 * (cap - pc) / pc END AS cap_pct_change
+FROM l
+"""
+
+MONTHLY_GENERATION_PROFILE_SQL = f"""
+WITH {LATEST_NATIONAL_CTE}
+SELECT CAST(month(end_utc) AS INTEGER) AS month, monthname(end_utc) AS month_name,
+       avg(generation_mw) AS mean_generation_mw, avg(utilisation) AS mean_utilisation
+FROM national GROUP BY 1, 2
+"""
+
+HOURLY_GENERATION_PROFILE_SQL = f"""
+WITH {LATEST_NATIONAL_CTE}
+SELECT CAST(hour(end_utc) AS INTEGER) AS hour, avg(generation_mw) AS mean_generation_mw
+FROM national GROUP BY 1
+"""
+
+DAYLIGHT_HOURS_SQL = f"""
+WITH {LATEST_NATIONAL_CTE}
+SELECT CASE WHEN count(*) FILTER (WHERE generation_mw > 0) > 0
+            THEN count(*) FILTER (WHERE generation_mw > 0) * 0.5 / count(DISTINCT CAST(end_utc AS DATE)) END
+       AS daylight_hours
+FROM national
+"""
+
+NATIONAL_EXTREME_PERIODS_SQL = f"""
+WITH {LATEST_NATIONAL_CTE},
+m AS (SELECT CAST(month(end_utc) AS INTEGER) AS k, avg(utilisation) AS v FROM national GROUP BY 1),
+h AS (SELECT CAST(hour(end_utc) AS INTEGER) AS k, avg(generation_mw) AS v FROM national GROUP BY 1)
+SELECT * FROM (SELECT 'best_month' AS kind, k AS period, v AS value FROM m WHERE v IS NOT NULL ORDER BY v DESC, k LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'worst_month', k, v FROM m WHERE v IS NOT NULL ORDER BY v ASC, k LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'peak_hour', k, v FROM h WHERE v IS NOT NULL ORDER BY v DESC, k LIMIT 1)
+"""

@@ -98,3 +98,132 @@ def approx_site_generation_quartiles(spark: SparkSession, data_dir: str) -> Data
     """Approximate generation quartiles per site (rank error 1/10,000 of n)."""
     use_utc(spark)
     return prof.approx_quartiles(read_table(spark, data_dir, "site_readings"))
+
+
+# --- Reference SQL (DuckDB, tables registered as views) used to test the jobs ---
+
+# The site x time grid, filled with an ASOF join (an independent method).
+SITE_GRID_CTE = """
+bounds AS (SELECT min(datetime_gmt) AS s, max(datetime_gmt) AS e FROM site_readings),
+latest_sites AS (
+    SELECT gsp_id, datetime_gmt, generation_mw, capacity_mwp, installedcapacity_mwp
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY gsp_id, datetime_gmt ORDER BY updated_gmt DESC) AS rn
+        FROM site_readings WHERE gsp_id BETWEEN 0 AND 317
+    )
+    WHERE rn = 1
+),
+first_slots AS (
+    SELECT gsp_id, bool_or(datetime_gmt = s) AS has_first, bool_or(datetime_gmt = s + INTERVAL 30 MINUTE) AS has_second
+    FROM latest_sites, bounds GROUP BY gsp_id
+),
+obs AS (
+    SELECT o.* FROM latest_sites o JOIN first_slots f USING (gsp_id) WHERE f.has_first OR f.has_second
+    UNION ALL
+    SELECT o.gsp_id, b.s, o.generation_mw, o.capacity_mwp, o.installedcapacity_mwp
+    FROM latest_sites o JOIN first_slots f USING (gsp_id), bounds b
+    WHERE NOT f.has_first AND f.has_second AND o.datetime_gmt = b.s + INTERVAL 30 MINUTE
+),
+slots AS (SELECT unnest(generate_series(s, e, INTERVAL 30 MINUTE)) AS datetime_gmt FROM bounds),
+grid AS (SELECT CAST(r.range AS INTEGER) AS gsp_id, slots.datetime_gmt FROM range(318) r CROSS JOIN slots),
+cube AS (
+    SELECT g.gsp_id, g.datetime_gmt,
+           CASE WHEN o.datetime_gmt IS NULL THEN 0.0 ELSE o.generation_mw END AS generation_mw,
+           CASE WHEN o.datetime_gmt IS NULL THEN 0.0 ELSE o.capacity_mwp END AS capacity_mwp,
+           CASE WHEN o.datetime_gmt IS NULL THEN 0.0 ELSE o.installedcapacity_mwp END AS installedcapacity_mwp
+    FROM grid g ASOF LEFT JOIN obs o ON g.gsp_id = o.gsp_id AND g.datetime_gmt >= o.datetime_gmt
+),
+fleet AS (
+    SELECT datetime_gmt, coalesce(sum(generation_mw), 0.0) AS fleet_generation_mw,
+           (datetime_gmt AT TIME ZONE 'UTC') AS ts_utc
+    FROM cube GROUP BY datetime_gmt
+),
+site_means AS (
+    SELECT gsp_id, avg(generation_mw) AS mean_generation_mw, avg(capacity_mwp) AS mean_capacity_mwp,
+           avg(installedcapacity_mwp) AS mean_installedcapacity_mwp
+    FROM cube GROUP BY gsp_id
+),
+site_stats AS (
+    SELECT *, CASE WHEN mean_capacity_mwp = 0 THEN 0.0 ELSE 100 * mean_generation_mw / mean_capacity_mwp END
+              AS capacity_factor
+    FROM site_means
+)"""
+
+SITE_GRID_SQL = f"WITH {SITE_GRID_CTE} SELECT * FROM cube"
+
+SITE_CUBE_SUMMARY_SQL = f"""
+WITH {SITE_GRID_CTE}
+SELECT min(datetime_gmt) AS first_time, max(datetime_gmt) AS last_time, count(DISTINCT gsp_id) AS sites,
+       max(gsp_id) AS max_site_id, count(*) AS cells,
+       avg(generation_mw) AS mean_generation_mw, max(generation_mw) AS max_generation_mw,
+       avg(capacity_mwp) AS mean_capacity_mwp, max(capacity_mwp) AS max_capacity_mwp,
+       avg(installedcapacity_mwp) AS mean_installedcapacity_mwp, max(installedcapacity_mwp) AS max_installedcapacity_mwp
+FROM cube
+"""
+
+SITE_SUMMARY_SQL = f"WITH {SITE_GRID_CTE} SELECT * FROM site_stats"
+
+ACTIVE_SITE_COUNT_SQL = f"""
+WITH {SITE_GRID_CTE}
+SELECT count(*) FILTER (WHERE mx > 0) AS active_sites, count(*) AS total_sites
+FROM (SELECT gsp_id, max(generation_mw) AS mx FROM cube GROUP BY gsp_id)
+"""
+
+TOP_SITES_SQL = f"""
+WITH {SITE_GRID_CTE}
+SELECT CAST(row_number() OVER (ORDER BY mean_generation_mw DESC NULLS LAST, gsp_id) AS INTEGER) AS rank,
+       gsp_id, mean_generation_mw, capacity_factor
+FROM site_stats ORDER BY rank LIMIT 10
+"""
+
+CONTRIBUTION_SHARE_SQL = f"""
+WITH {SITE_GRID_CTE},
+ranked AS (
+    SELECT mean_generation_mw AS m, row_number() OVER (ORDER BY mean_generation_mw DESC, gsp_id) AS r
+    FROM site_stats WHERE mean_generation_mw IS NOT NULL
+),
+ks AS (SELECT unnest([10, 50, 100]) AS k)
+SELECT CAST(k AS INTEGER) AS k,
+       CASE WHEN (SELECT sum(m) FROM ranked) <> 0
+            THEN 100 * (SELECT sum(m) FROM ranked WHERE r <= k) / (SELECT sum(m) FROM ranked) END AS share_pct
+FROM ks
+"""
+
+FLEET_TOTAL_SQL = f"WITH {SITE_GRID_CTE} SELECT datetime_gmt, fleet_generation_mw FROM fleet"
+
+FLEET_HOURLY_SQL = f"""
+WITH {SITE_GRID_CTE}
+SELECT CAST(hour(ts_utc) AS INTEGER) AS hour, avg(fleet_generation_mw) AS mean_fleet_generation_mw, count(*) AS steps
+FROM fleet GROUP BY 1
+"""
+
+FLEET_MONTHLY_SQL = f"""
+WITH {SITE_GRID_CTE}
+SELECT CAST(month(ts_utc) AS INTEGER) AS month, monthname(ts_utc) AS month_name,
+       avg(fleet_generation_mw) AS mean_fleet_generation_mw, count(*) AS steps
+FROM fleet GROUP BY 1, 2
+"""
+
+FLEET_YEARLY_SQL = f"""
+WITH {SITE_GRID_CTE}
+SELECT CAST(year(ts_utc) AS INTEGER) AS year, avg(fleet_generation_mw) AS mean_fleet_generation_mw, count(*) AS steps
+FROM fleet GROUP BY 1
+"""
+
+FLEET_YEARLY_CHANGE_SQL = f"""
+WITH {SITE_GRID_CTE},
+y AS (SELECT CAST(year(ts_utc) AS INTEGER) AS year, avg(fleet_generation_mw) AS g FROM fleet GROUP BY 1),
+l AS (SELECT year, g, lag(g) OVER (ORDER BY year) AS pg FROM y)
+SELECT year, g - pg AS gen_change_mw, CASE WHEN pg <> 0 THEN 100 * (g - pg) / pg END AS gen_pct_change FROM l
+"""
+
+FLEET_EXTREME_PERIODS_SQL = f"""
+WITH {SITE_GRID_CTE},
+m AS (SELECT CAST(month(ts_utc) AS INTEGER) AS k, avg(fleet_generation_mw) AS v FROM fleet GROUP BY 1),
+h AS (SELECT CAST(hour(ts_utc) AS INTEGER) AS k, avg(fleet_generation_mw) AS v FROM fleet GROUP BY 1)
+SELECT * FROM (SELECT 'best_month' AS kind, k AS period, v AS value FROM m ORDER BY v DESC, k LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'worst_month', k, v FROM m ORDER BY v ASC, k LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'peak_hour', k, v FROM h ORDER BY v DESC, k LIMIT 1)
+"""
