@@ -199,3 +199,131 @@ def write_wide_forecast(wide: DataFrame, path: str) -> None:
 def import_wide_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide national layout melted back into the long series."""
     return rs.to_long(export_wide_forecast(spark, data_dir), keys=["backtest_id", "model_kind"])
+
+
+# --- Reference SQL (DuckDB, tables registered as views) used to test the jobs ---
+
+COMPILE_HINDCAST_CUBE_SQL = """
+SELECT backtest_id, model_kind, init_time_utc, gsp_id,
+       CAST((epoch_us(target_datetime_utc) - epoch_us(init_time_utc)) // 60000000 AS INTEGER) AS horizon_mins,
+       output_label, hindcast, written_at
+FROM model_runs
+"""
+
+RAW_RUN_INVENTORY_SQL = """
+WITH r AS (
+    SELECT *, epoch_us(target_datetime_utc) - epoch_us(init_time_utc) AS us FROM model_runs
+),
+reruns AS (
+    SELECT backtest_id, model_kind, count(*) FILTER (WHERE n > 1) AS rerun_runs
+    FROM (SELECT backtest_id, model_kind, init_time_utc, count(DISTINCT written_at) AS n FROM r GROUP BY ALL)
+    GROUP BY ALL
+),
+cells AS (
+    SELECT backtest_id, model_kind, count(*) AS n
+    FROM (SELECT DISTINCT backtest_id, model_kind, init_time_utc, target_datetime_utc, gsp_id, output_label FROM r)
+    GROUP BY ALL
+)
+SELECT r.backtest_id, r.model_kind, count(DISTINCT r.init_time_utc) AS runs, count(DISTINCT r.source_file) AS files,
+       count(*) AS cells, count(*) FILTER (WHERE r.hindcast IS NULL) AS null_cells,
+       count(*) - any_value(c.n) AS repeated_cells, any_value(x.rerun_runs) AS rerun_runs,
+       count(*) FILTER (WHERE r.us < 0 OR r.us % 1800000000 <> 0) AS off_grid_cells,
+       count(DISTINCT r.gsp_id) AS sites
+FROM r JOIN cells c USING (backtest_id, model_kind) JOIN reruns x USING (backtest_id, model_kind)
+GROUP BY r.backtest_id, r.model_kind
+"""
+
+# National series per backtest and model kind: latest non-null cell per key.
+NATIONAL_SERIES_CTE = """
+cells AS (
+    SELECT backtest_id, model_kind, init_time_utc,
+           CAST((epoch_us(target_datetime_utc) - epoch_us(init_time_utc)) // 60000000 AS INTEGER) AS horizon_mins,
+           CASE output_label WHEN 'forecast_mw' THEN 'pred' WHEN 'forecast_mw_plevel_10' THEN 'p10'
+                             WHEN 'forecast_mw_plevel_90' THEN 'p90' END AS quantile,
+           hindcast, written_at
+    FROM model_runs
+    WHERE gsp_id = 0
+      AND output_label IN ('forecast_mw', 'forecast_mw_plevel_10', 'forecast_mw_plevel_90')
+      AND epoch_us(target_datetime_utc) - epoch_us(init_time_utc) >= 0
+      AND (epoch_us(target_datetime_utc) - epoch_us(init_time_utc)) % 1800000000 = 0
+),
+series AS (
+    SELECT backtest_id, model_kind, init_time_utc, horizon_mins, quantile,
+           arg_max(hindcast, written_at) FILTER (WHERE hindcast IS NOT NULL) AS value
+    FROM cells GROUP BY ALL
+)"""
+
+SELECT_NATIONAL_SERIES_SQL = f"WITH {NATIONAL_SERIES_CTE} SELECT * FROM series"
+
+# Blend of intraday into day-ahead, init range, horizon-0 refill, then the published layout.
+BLENDED_CTE = f"""
+{NATIONAL_SERIES_CTE},
+base AS (SELECT * FROM series WHERE model_kind = 'day_ahead'),
+ovl AS (SELECT * FROM series WHERE model_kind = 'intraday'),
+runs AS (
+    SELECT DISTINCT backtest_id, init_time_utc FROM base
+    WHERE init_time_utc >= TIMESTAMPTZ '2019-01-01 00:00:00+00' AND init_time_utc < TIMESTAMPTZ '2024-01-01 00:00:00+00'
+),
+pairs AS (SELECT DISTINCT backtest_id, horizon_mins, quantile FROM base),
+grid AS (SELECT r.backtest_id, r.init_time_utc, p.horizon_mins, p.quantile FROM runs r JOIN pairs p USING (backtest_id)),
+mixed AS (
+    SELECT g.*, b.value AS bv, o.value AS ov,
+           CASE g.horizon_mins WHEN 420 THEN 0.75 WHEN 450 THEN 0.5 WHEN 480 THEN 0.25 END AS w
+    FROM grid g
+    LEFT JOIN base b USING (backtest_id, init_time_utc, horizon_mins, quantile)
+    LEFT JOIN ovl o USING (backtest_id, init_time_utc, horizon_mins, quantile)
+),
+blended AS (
+    SELECT backtest_id, init_time_utc, horizon_mins, quantile,
+           CASE WHEN ov IS NULL THEN bv WHEN w IS NOT NULL THEN w * ov + (1 - w) * bv ELSE ov END AS value
+    FROM mixed
+),
+prev AS (
+    SELECT backtest_id, init_time_utc, quantile,
+           lag(value) OVER (PARTITION BY backtest_id, quantile ORDER BY init_time_utc) AS pv
+    FROM blended WHERE horizon_mins = 30
+),
+refilled AS (
+    SELECT b.backtest_id, b.init_time_utc, b.horizon_mins, b.quantile,
+           CASE WHEN b.horizon_mins = 0 AND p.pv IS NOT NULL THEN p.pv ELSE b.value END AS value
+    FROM blended b LEFT JOIN prev p
+      ON b.horizon_mins = 0 AND p.backtest_id = b.backtest_id AND p.quantile = b.quantile
+     AND p.init_time_utc = b.init_time_utc
+),
+latest_at_init AS (
+    SELECT datetime_gmt, capacity_mwp FROM (
+        SELECT *, row_number() OVER (PARTITION BY datetime_gmt ORDER BY updated_gmt DESC) AS rn FROM national_readings
+    ) WHERE rn = 1
+),
+published AS (
+    SELECT r.backtest_id, r.init_time_utc AS forecasting_creation_datetime_utc,
+           r.init_time_utc + r.horizon_mins * INTERVAL 1 MINUTE - INTERVAL 30 MINUTE AS start_datetime_utc,
+           r.init_time_utc + r.horizon_mins * INTERVAL 1 MINUTE AS end_datetime_utc,
+           a.capacity_mwp,
+           max(r.value) FILTER (WHERE r.quantile = 'pred') AS generation_mw,
+           max(r.value) FILTER (WHERE r.quantile = 'p10') AS generation_mw_p10,
+           max(r.value) FILTER (WHERE r.quantile = 'p90') AS generation_mw_p90
+    FROM refilled r JOIN latest_at_init a ON a.datetime_gmt = r.init_time_utc
+    WHERE a.capacity_mwp IS NOT NULL
+    GROUP BY 1, 2, 3, 4, 5
+    HAVING NOT (generation_mw IS NULL AND generation_mw_p10 IS NULL AND generation_mw_p90 IS NULL)
+)"""
+
+MERGE_AND_BLEND_RUNS_SQL = f"WITH {BLENDED_CTE} SELECT * FROM refilled"
+
+BLENDED_BACKTEST_SQL = f"WITH {BLENDED_CTE} SELECT * FROM published"
+
+BACKTEST_SCORECARD_SQL = f"""
+WITH {BLENDED_CTE},
+act AS (
+    SELECT datetime_gmt, generation_mw FROM (
+        SELECT *, row_number() OVER (PARTITION BY datetime_gmt ORDER BY updated_gmt DESC) AS rn FROM national_readings
+    ) WHERE rn = 1
+)
+SELECT p.backtest_id,
+       (epoch_us(p.end_datetime_utc) - epoch_us(p.forecasting_creation_datetime_utc)) / 3600000000.0 AS forecast_horizon_hours,
+       avg(abs(p.generation_mw - a.generation_mw)) AS mae, avg(p.generation_mw - a.generation_mw) AS mbe,
+       count(p.generation_mw - a.generation_mw) AS rows
+FROM published p JOIN act a ON a.datetime_gmt = p.end_datetime_utc
+GROUP BY 1, 2
+"""

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.operators import evaluate as ev
-from sunledger.plans.national import latest_national_readings, national_table
-from sunledger.plans.published import published
+from sunledger.plans.national import LATEST_NATIONAL_CTE, latest_national_readings, national_table
+from sunledger.plans.published import HOURS_SQL, MODEL_SQL, published
 
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +50,58 @@ def forecast_overlay_window(
         if init is None:
             init = pub.agg(F.min("forecasting_creation_datetime_utc")).first()[0]
     return ev.forecast_overlay(pub, national_table(spark, data_dir), init, span)
+
+
+# --- Reference SQL (DuckDB, tables registered as views) used to test the jobs ---
+
+
+FORECAST_ERRORS_SQL = f"""
+WITH {LATEST_NATIONAL_CTE},
+pub AS (SELECT DISTINCT * FROM published_backtests)
+SELECT p.source_file, p.forecasting_creation_datetime_utc, p.end_datetime_utc, {HOURS_SQL} AS horizon_hours,
+       p.generation_mw AS forecast_mw, a.generation_mw AS actual_mw, p.generation_mw - a.generation_mw AS error,
+       abs(p.generation_mw - a.generation_mw) AS abs_error
+FROM pub p JOIN latest_national a ON a.datetime_gmt = p.end_datetime_utc
+"""
+
+COMPARE_MODELS_BY_HORIZON_SQL = f"""
+WITH {LATEST_NATIONAL_CTE},
+pub AS (SELECT DISTINCT * FROM published_backtests)
+SELECT {MODEL_SQL} AS model, {HOURS_SQL} AS forecast_horizon_hours,
+       avg(abs(p.generation_mw - a.generation_mw)) AS mae, avg(p.generation_mw - a.generation_mw) AS mbe
+FROM pub p JOIN latest_national a ON a.datetime_gmt = p.end_datetime_utc
+GROUP BY ALL
+"""
+
+ERROR_BAND_SUMMARY_SQL = f"""
+WITH h AS ({COMPARE_MODELS_BY_HORIZON_SQL}),
+bands AS (SELECT * FROM (VALUES ('0-8', NULL, 8.0), ('0-36', NULL, 36.0), ('8-36', 8.0, 36.0)) b(band, lo, hi))
+SELECT m.model, b.band,
+       avg(h.mae) FILTER (WHERE h.forecast_horizon_hours <= b.hi AND (b.lo IS NULL OR h.forecast_horizon_hours > b.lo)) AS mae,
+       avg(h.mbe) FILTER (WHERE h.forecast_horizon_hours <= b.hi AND (b.lo IS NULL OR h.forecast_horizon_hours > b.lo)) AS mbe
+FROM (SELECT DISTINCT model FROM h) m CROSS JOIN bands b JOIN h ON h.model = m.model
+GROUP BY m.model, b.band
+"""
+
+SHIFTED_RUN_MAE_SQL = f"""
+WITH {LATEST_NATIONAL_CTE},
+pub AS (SELECT DISTINCT * FROM published_backtests),
+runs AS (
+    SELECT source_file, forecasting_creation_datetime_utc AS init,
+           row_number() OVER (PARTITION BY source_file ORDER BY forecasting_creation_datetime_utc) AS i
+    FROM (SELECT DISTINCT source_file, forecasting_creation_datetime_utc FROM pub)
+),
+hs AS (SELECT unnest([0, 1, 2, 4, 8, 12, 24, 36]) AS h),
+pairs AS (
+    SELECT t.source_file, hs.h, p.generation_mw AS fc, a.generation_mw AS actual
+    FROM runs t CROSS JOIN hs
+    JOIN runs s ON s.source_file = t.source_file AND s.i = t.i - 2 * hs.h
+    JOIN pub p ON p.source_file = s.source_file AND p.forecasting_creation_datetime_utc = s.init
+              AND p.end_datetime_utc = s.init + hs.h * INTERVAL 1 HOUR
+    JOIN latest_national a ON a.datetime_gmt = t.init
+)
+SELECT f.source_file, CAST(hs.h AS INTEGER) AS horizon_hours, avg(abs(x.fc - x.actual)) AS mae
+FROM (SELECT DISTINCT source_file FROM pub) f CROSS JOIN hs
+LEFT JOIN pairs x ON x.source_file = f.source_file AND x.h = hs.h
+GROUP BY 1, 2
+"""

@@ -160,3 +160,130 @@ def merge_backtest_variants(spark: SparkSession, data_dir: str, a: str | None =
     n_shared = setops.shared_init_times(_file(pub, a), _file(pub, b)).count()
     log.info("variants %s and %s share %d init times", a, b, n_shared)
     return setops.merge_variants(_file(pub, a), _file(pub, b))
+
+
+# --- Reference SQL (DuckDB, tables registered as views) used to test the jobs ---
+
+HOURS_SQL = "(epoch_us(end_datetime_utc) - epoch_us(forecasting_creation_datetime_utc)) / 3600000000.0"
+MODEL_SQL = (
+    "regexp_extract(source_file, 'model_name_1=(.*?)__model_version_1=', 1) || ' ' || "
+    "regexp_extract(source_file, 'model_version_1=(.*?)__', 1)"
+)
+
+INIT_GAPS_CTE = """
+runs AS (SELECT DISTINCT source_file, forecasting_creation_datetime_utc FROM published_backtests),
+nx AS (
+    SELECT source_file, forecasting_creation_datetime_utc,
+           lead(forecasting_creation_datetime_utc) OVER (PARTITION BY source_file ORDER BY forecasting_creation_datetime_utc)
+           AS next_forecasting_creation_datetime_utc
+    FROM runs
+),
+gaps AS (
+    SELECT *, CAST((epoch_us(next_forecasting_creation_datetime_utc) - epoch_us(forecasting_creation_datetime_utc))
+                   // 60000000 AS BIGINT) AS gap_mins
+    FROM nx WHERE next_forecasting_creation_datetime_utc IS NOT NULL
+)"""
+
+FIND_INIT_GAPS_SQL = f"WITH {INIT_GAPS_CTE} SELECT * FROM gaps WHERE gap_mins <> 30"
+
+GAP_LENGTH_HISTOGRAM_SQL = f"""
+WITH {INIT_GAPS_CTE}
+SELECT source_file, gap_mins, count(*) AS gaps FROM gaps WHERE gap_mins <> 30 GROUP BY ALL
+"""
+
+ROWS_PER_INIT_YEAR_SQL = """
+SELECT source_file, CAST(year(forecasting_creation_datetime_utc AT TIME ZONE 'UTC') AS INTEGER) AS init_year,
+       count(*) AS rows
+FROM published_backtests GROUP BY ALL
+"""
+
+HORIZON_HISTOGRAM_SQL = f"""
+SELECT source_file, {HOURS_SQL} AS horizon_hours, count(*) AS rows FROM published_backtests GROUP BY ALL
+"""
+
+DAILY_MEAN_CAPACITY_SQL = """
+SELECT source_file, CAST(forecasting_creation_datetime_utc AT TIME ZONE 'UTC' AS DATE) AS init_date,
+       avg(capacity_mwp) AS mean_capacity_mwp
+FROM published_backtests GROUP BY ALL
+"""
+
+DAILY_ROW_COUNTS_SQL = """
+WITH c AS (
+    SELECT source_file, CAST(forecasting_creation_datetime_utc AT TIME ZONE 'UTC' AS DATE) AS init_date, count(*) AS rows
+    FROM published_backtests GROUP BY ALL
+),
+d AS (
+    SELECT source_file, CAST(unnest(generate_series(min(init_date), max(init_date), INTERVAL 1 DAY)) AS DATE) AS init_date
+    FROM c GROUP BY source_file
+)
+SELECT d.source_file, d.init_date, coalesce(c.rows, 0) AS rows FROM d LEFT JOIN c USING (source_file, init_date)
+"""
+
+NTH_INIT_RUN_SQL = """
+SELECT source_file, forecasting_creation_datetime_utc FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY forecasting_creation_datetime_utc) AS i
+    FROM (SELECT DISTINCT source_file, forecasting_creation_datetime_utc FROM published_backtests)
+) WHERE i = 11
+"""
+
+FORECAST_INTEGRITY_SUMMARY_SQL = """
+SELECT source_file, count(*) AS rows, count(DISTINCT forecasting_creation_datetime_utc) AS init_times,
+       count(DISTINCT start_datetime_utc) AS period_starts,
+       bool_or(source_file IS NULL OR forecasting_creation_datetime_utc IS NULL OR start_datetime_utc IS NULL
+               OR end_datetime_utc IS NULL OR capacity_mwp IS NULL OR generation_mw IS NULL
+               OR generation_mw_p10 IS NULL OR generation_mw_p90 IS NULL) AS has_missing
+FROM published_backtests GROUP BY source_file
+"""
+
+CENTRAL_FORECAST_ONLY_SQL = """
+SELECT source_file, forecasting_creation_datetime_utc, start_datetime_utc, end_datetime_utc, capacity_mwp, generation_mw
+FROM published_backtests
+"""
+
+UNEXPECTED_HORIZON_ROWS_SQL = f"""
+SELECT source_file, forecasting_creation_datetime_utc, end_datetime_utc, {HOURS_SQL} AS horizon_hours
+FROM published_backtests
+WHERE {HOURS_SQL} IS NULL OR {HOURS_SQL} < 0 OR {HOURS_SQL} > 48
+"""
+
+NULL_PROFILE_SQL = """
+WITH t AS (SELECT * FROM published_backtests),
+c AS (
+    UNPIVOT (
+        SELECT count(*) FILTER (WHERE source_file IS NULL) AS source_file,
+               count(*) FILTER (WHERE forecasting_creation_datetime_utc IS NULL) AS forecasting_creation_datetime_utc,
+               count(*) FILTER (WHERE start_datetime_utc IS NULL) AS start_datetime_utc,
+               count(*) FILTER (WHERE end_datetime_utc IS NULL) AS end_datetime_utc,
+               count(*) FILTER (WHERE capacity_mwp IS NULL) AS capacity_mwp,
+               count(*) FILTER (WHERE generation_mw IS NULL) AS generation_mw,
+               count(*) FILTER (WHERE generation_mw_p10 IS NULL) AS generation_mw_p10,
+               count(*) FILTER (WHERE generation_mw_p90 IS NULL) AS generation_mw_p90
+        FROM t
+    ) ON COLUMNS(*) INTO NAME column_name VALUE missing
+)
+SELECT column_name, missing, 100.0 * missing / ((SELECT count(*) FROM t) * 8) AS missing_pct FROM c
+"""
+
+QUALITY_REPORT_SQL = f"""
+WITH {INIT_GAPS_CTE},
+g AS (SELECT source_file, count(*) AS n FROM gaps WHERE gap_mins <> 30 GROUP BY source_file),
+d AS (SELECT source_file, count(*) AS n FROM (SELECT DISTINCT * FROM published_backtests) GROUP BY source_file),
+b AS (
+    SELECT source_file, count(*) AS rows, count(DISTINCT forecasting_creation_datetime_utc) AS init_times,
+           sum((source_file IS NULL)::INT + (forecasting_creation_datetime_utc IS NULL)::INT
+               + (start_datetime_utc IS NULL)::INT + (end_datetime_utc IS NULL)::INT + (capacity_mwp IS NULL)::INT
+               + (generation_mw IS NULL)::INT + (generation_mw_p10 IS NULL)::INT + (generation_mw_p90 IS NULL)::INT)
+           AS missing_cells,
+           count(*) FILTER (WHERE {HOURS_SQL} IS NULL OR {HOURS_SQL} < 0 OR {HOURS_SQL} > 48) AS odd_horizon_rows
+    FROM published_backtests GROUP BY source_file
+)
+SELECT b.source_file, b.rows, b.init_times, coalesce(g.n, 0) AS gaps, CAST(b.missing_cells AS BIGINT) AS missing_cells,
+       b.rows - d.n AS repeated_rows, b.odd_horizon_rows
+FROM b JOIN d USING (source_file) LEFT JOIN g USING (source_file)
+"""
+
+COMMON_INIT_TIMES_SQL = f"""
+WITH m AS (SELECT DISTINCT forecasting_creation_datetime_utc, {MODEL_SQL} AS model FROM published_backtests)
+SELECT forecasting_creation_datetime_utc FROM m GROUP BY 1
+HAVING count(*) = (SELECT count(DISTINCT model) FROM m)
+"""
