@@ -101,3 +101,74 @@ def build_spliced_backtest(
     )
     spliced = setops.splice_history(history, blended, cutover)
     return bl.publish(spliced, latest_national_readings(spark, data_dir), keys=["experiment"])
+
+
+# --- Reference SQL (DuckDB, tables registered as views) used to test the jobs ---
+
+HOURLY_CTE = """
+parsed AS (
+    SELECT regexp_extract(shard_file, '([^/]+)/Backtest_test_horizon_', 1) AS experiment,
+           CAST(regexp_extract(shard_file, 'Backtest_test_horizon_([0-9]+)_year_([0-9]+)', 1) AS INTEGER) AS h,
+           CAST(regexp_extract(shard_file, 'Backtest_test_horizon_([0-9]+)_year_([0-9]+)', 2) AS INTEGER) AS y,
+           CASE WHEN regexp_matches(trim(init_text), '(Z|[+-][0-9]{2}(:?[0-9]{2})?)$')
+                THEN TRY_CAST(trim(init_text) AS TIMESTAMPTZ)
+                ELSE TRY_CAST(trim(init_text) || '+00:00' AS TIMESTAMPTZ) END AS init_time_utc,
+           pred, p10, p90
+    FROM hourly_shards
+),
+expected AS (
+    SELECT experiment, count(DISTINCT h) AS nh, bool_or(p10 IS NOT NULL) AS hp10, bool_or(p90 IS NOT NULL) AS hp90
+    FROM parsed GROUP BY experiment
+),
+fold AS (
+    SELECT p.*, e.hp10, e.hp90, e.nh FROM parsed p JOIN expected e USING (experiment)
+    WHERE year(p.init_time_utc AT TIME ZONE 'UTC') = p.y
+),
+long AS (
+    SELECT experiment, init_time_utc, h * 60 AS horizon_mins, 'pred' AS quantile, pred AS value,
+           nh * (1 + hp10::INT + hp90::INT) AS n_expected FROM fold
+    UNION ALL
+    SELECT experiment, init_time_utc, h * 60, 'p10', p10, nh * (1 + hp10::INT + hp90::INT) FROM fold WHERE hp10
+    UNION ALL
+    SELECT experiment, init_time_utc, h * 60, 'p90', p90, nh * (1 + hp10::INT + hp90::INT) FROM fold WHERE hp90
+),
+complete AS (
+    SELECT experiment, init_time_utc FROM long GROUP BY experiment, init_time_utc
+    HAVING count(value) = any_value(n_expected) AND bool_or(horizon_mins = 0)
+),
+assembled AS (
+    SELECT l.experiment, l.init_time_utc, CAST(l.horizon_mins AS INTEGER) AS horizon_mins, l.quantile, l.value
+    FROM long l SEMI JOIN complete c ON c.experiment = l.experiment AND c.init_time_utc = l.init_time_utc
+),
+interpolated AS (
+    SELECT * FROM assembled
+    UNION ALL
+    SELECT a.experiment, a.init_time_utc, a.horizon_mins + 30, a.quantile, (a.value + b.value) / 2
+    FROM assembled a JOIN assembled b
+      ON b.experiment = a.experiment AND b.init_time_utc = a.init_time_utc AND b.quantile = a.quantile
+     AND b.horizon_mins = a.horizon_mins + 60
+),
+act AS (
+    SELECT datetime_gmt, generation_mw, installedcapacity_mwp FROM (
+        SELECT *, row_number() OVER (PARTITION BY datetime_gmt ORDER BY updated_gmt DESC) AS rn FROM national_readings
+    ) WHERE rn = 1
+),
+mw AS (
+    SELECT i.experiment, i.init_time_utc, i.horizon_mins, i.quantile,
+           CASE WHEN i.value IS NULL THEN NULL WHEN i.value <= 0.000234 THEN 0.0
+                ELSE i.value * a.installedcapacity_mwp END AS value_mw
+    FROM interpolated i JOIN act a ON a.datetime_gmt = i.init_time_utc
+)"""
+
+ASSEMBLE_HOURLY_SHARDS_SQL = f"WITH {HOURLY_CTE} SELECT * FROM assembled"
+INTERPOLATE_HALF_HOURLY_SQL = f"WITH {HOURLY_CTE} SELECT * FROM interpolated"
+PREPARE_HOURLY_MODEL_SQL = f"WITH {HOURLY_CTE} SELECT * FROM mw"
+
+HOURLY_MODEL_SCORECARD_SQL = f"""
+WITH {HOURLY_CTE}
+SELECT m.experiment, m.horizon_mins, avg(abs(m.value_mw - a.generation_mw)) AS mae,
+       avg(m.value_mw - a.generation_mw) AS mbe, count(m.value_mw - a.generation_mw) AS rows
+FROM mw m JOIN act a ON a.datetime_gmt = m.init_time_utc + m.horizon_mins * INTERVAL 1 MINUTE
+WHERE m.quantile = 'pred'
+GROUP BY 1, 2
+"""
