@@ -327,3 +327,44 @@ SELECT p.backtest_id,
 FROM published p JOIN act a ON a.datetime_gmt = p.end_datetime_utc
 GROUP BY 1, 2
 """
+
+PUBLISH_FORECAST_VERSION_SQL = f"""
+WITH {BLENDED_CTE},
+b AS (SELECT min(backtest_id) AS id FROM model_runs),
+one AS (SELECT * EXCLUDE (backtest_id) FROM published WHERE backtest_id = (SELECT id FROM b)),
+span AS (
+    SELECT CAST(min(CAST(forecasting_creation_datetime_utc AT TIME ZONE 'UTC' AS DATE)) AS VARCHAR) AS lo,
+           CAST(max(CAST(forecasting_creation_datetime_utc AT TIME ZONE 'UTC' AS DATE)) AS VARCHAR) AS hi
+    FROM one
+)
+SELECT CAST((SELECT id FROM b) AS VARCHAR) AS forecast_v, 'blend' AS model_name_1, '1.0' AS model_version_1,
+       (SELECT lo FROM span) AS start_date, (SELECT hi FROM span) AS end_date, one.*
+FROM one
+"""
+
+BLEND_AUDIT_SQL = f"""
+WITH {BLENDED_CTE},
+b AS (SELECT min(backtest_id) AS id FROM model_runs),
+inits AS (
+    SELECT DISTINCT forecasting_creation_datetime_utc AS init FROM published WHERE backtest_id = (SELECT id FROM b)
+),
+pick AS (
+    SELECT coalesce((SELECT init FROM inits ORDER BY init LIMIT 1 OFFSET 10),
+                    (SELECT max(init) FROM inits)) AS i
+),
+run AS (
+    SELECT CAST((epoch_us(end_datetime_utc) - epoch_us(forecasting_creation_datetime_utc)) // 60000000 AS INTEGER)
+           AS horizon_mins, generation_mw AS published_mw
+    FROM published, pick WHERE backtest_id = (SELECT id FROM b) AND forecasting_creation_datetime_utc = pick.i
+),
+src AS (
+    SELECT horizon_mins,
+           max(value) FILTER (WHERE model_kind = 'intraday') AS intraday_mw,
+           max(value) FILTER (WHERE model_kind = 'day_ahead') AS day_ahead_mw
+    FROM series, pick
+    WHERE backtest_id = (SELECT id FROM b) AND init_time_utc = pick.i AND quantile = 'pred'
+    GROUP BY horizon_mins
+)
+SELECT run.horizon_mins, run.published_mw, src.intraday_mw, src.day_ahead_mw
+FROM run LEFT JOIN src USING (horizon_mins)
+"""

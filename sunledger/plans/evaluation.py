@@ -105,3 +105,25 @@ FROM (SELECT DISTINCT source_file FROM pub) f CROSS JOIN hs
 LEFT JOIN pairs x ON x.source_file = f.source_file AND x.h = hs.h
 GROUP BY 1, 2
 """
+
+FORECAST_OVERLAY_WINDOW_SQL = f"""
+WITH {LATEST_NATIONAL_CTE},
+m AS (SELECT DISTINCT forecasting_creation_datetime_utc, {MODEL_SQL} AS model FROM published_backtests),
+common AS (
+    SELECT forecasting_creation_datetime_utc AS init FROM m GROUP BY 1
+    HAVING count(*) = (SELECT count(DISTINCT model) FROM m)
+),
+pick AS (SELECT coalesce((SELECT min(init) FROM common),
+                         (SELECT min(forecasting_creation_datetime_utc) FROM published_backtests)) AS i),
+runs AS (
+    SELECT DISTINCT {MODEL_SQL} AS series, forecasting_creation_datetime_utc, start_datetime_utc, end_datetime_utc,
+           capacity_mwp, generation_mw, generation_mw_p10, generation_mw_p90
+    FROM published_backtests, pick
+    WHERE forecasting_creation_datetime_utc = pick.i AND start_datetime_utc >= pick.i
+      AND end_datetime_utc <= pick.i + INTERVAL 1 DAY
+)
+SELECT series, start_datetime_utc, end_datetime_utc, generation_mw AS value FROM runs
+UNION ALL
+SELECT 'actual', start_datetime_utc, end_datetime_utc, generation_mw FROM national, pick
+WHERE start_datetime_utc >= pick.i AND end_datetime_utc <= pick.i + INTERVAL 1 DAY
+"""

@@ -287,3 +287,61 @@ WITH m AS (SELECT DISTINCT forecasting_creation_datetime_utc, {MODEL_SQL} AS mod
 SELECT forecasting_creation_datetime_utc FROM m GROUP BY 1
 HAVING count(*) = (SELECT count(DISTINCT model) FROM m)
 """
+
+# The two files combined when none are named: first model with two files, else the first two files.
+DEFAULT_PAIR_CTE = f"""
+files AS (SELECT DISTINCT source_file, {MODEL_SQL} AS model FROM published_backtests),
+split_model AS (SELECT model FROM files GROUP BY model HAVING count(*) >= 2 ORDER BY model LIMIT 1),
+candidates AS (
+    SELECT source_file FROM files WHERE model IN (SELECT model FROM split_model)
+    UNION ALL
+    SELECT source_file FROM files WHERE NOT EXISTS (SELECT 1 FROM split_model)
+),
+pair AS (SELECT source_file, row_number() OVER (ORDER BY source_file) AS k FROM candidates),
+ra AS (SELECT * FROM published_backtests WHERE source_file = (SELECT source_file FROM pair WHERE k = 1)),
+rb AS (SELECT * FROM published_backtests WHERE source_file = (SELECT source_file FROM pair WHERE k = 2))"""
+
+CONCAT_DISJOINT_SQL = f"""
+WITH {DEFAULT_PAIR_CTE},
+shared AS (SELECT forecasting_creation_datetime_utc FROM ra INTERSECT SELECT forecasting_creation_datetime_utc FROM rb)
+SELECT * FROM (SELECT * FROM ra UNION ALL SELECT * FROM rb) WHERE NOT EXISTS (SELECT 1 FROM shared)
+"""
+
+# Runs compared as ordered lists of their distinct rows (an independent method).
+MERGE_VARIANTS_SQL = f"""
+WITH {DEFAULT_PAIR_CTE},
+da AS (SELECT DISTINCT * EXCLUDE (source_file) FROM ra),
+db AS (SELECT DISTINCT * EXCLUDE (source_file) FROM rb),
+la AS (
+    SELECT forecasting_creation_datetime_utc AS init,
+           list(row(start_datetime_utc, end_datetime_utc, capacity_mwp, generation_mw, generation_mw_p10, generation_mw_p90)
+                ORDER BY start_datetime_utc, end_datetime_utc, capacity_mwp, generation_mw, generation_mw_p10,
+                         generation_mw_p90) AS run
+    FROM da GROUP BY 1
+),
+lb AS (
+    SELECT forecasting_creation_datetime_utc AS init,
+           list(row(start_datetime_utc, end_datetime_utc, capacity_mwp, generation_mw, generation_mw_p10, generation_mw_p90)
+                ORDER BY start_datetime_utc, end_datetime_utc, capacity_mwp, generation_mw, generation_mw_p10,
+                         generation_mw_p90) AS run
+    FROM db GROUP BY 1
+),
+identical AS (SELECT lb.init FROM lb JOIN la ON la.init = lb.init AND la.run IS NOT DISTINCT FROM lb.run)
+SELECT 'a' AS variant, * FROM da
+UNION ALL
+SELECT 'b', * FROM db WHERE forecasting_creation_datetime_utc NOT IN (SELECT init FROM identical)
+"""
+
+RUN_TRACE_SQL = f"""
+WITH f AS (SELECT min(source_file) AS source_file FROM published_backtests),
+inits AS (
+    SELECT DISTINCT forecasting_creation_datetime_utc AS init FROM published_backtests
+    WHERE source_file = (SELECT source_file FROM f)
+),
+pick AS (
+    SELECT coalesce((SELECT init FROM inits ORDER BY init LIMIT 1 OFFSET 10), (SELECT min(init) FROM inits)) AS init
+)
+SELECT DISTINCT end_datetime_utc, {HOURS_SQL} AS horizon_hours, generation_mw, generation_mw_p10, generation_mw_p90
+FROM published_backtests
+WHERE source_file = (SELECT source_file FROM f) AND forecasting_creation_datetime_utc = (SELECT init FROM pick)
+"""

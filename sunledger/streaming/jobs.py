@@ -200,3 +200,21 @@ def read_error_by_horizon(spark: SparkSession, state_path: str) -> DataFrame:
         F.try_divide(F.col("a"), F.col("n")).alias("mae"),
         F.try_divide(F.col("e"), F.col("n")).alias("mbe"),
     )
+
+
+# --- Reference SQL (DuckDB, tables registered as views) used to test the jobs ---
+
+# Final state of the upserted actuals table after every reading has arrived.
+ACTUALS_UPSERT_SQL = """
+WITH readings AS (
+    SELECT *, TRUE AS from_national FROM national_readings
+    UNION ALL
+    SELECT *, FALSE FROM site_readings
+)
+SELECT gsp_id, datetime_gmt, generation_mw, capacity_mwp, installedcapacity_mwp, updated_gmt
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY gsp_id, datetime_gmt ORDER BY updated_gmt DESC, from_national DESC) AS rn
+    FROM readings
+)
+WHERE rn = 1
+"""

@@ -25,3 +25,16 @@ CASES = [
 def test_matches_sql(spark, data_root, scale, job, sql):
     data_dir = f"{data_root}/{scale}"
     assert_same(job(spark, data_dir), sql, data_dir)
+
+
+PARAM_CASES = [
+    (b.publish_forecast_version, b.PUBLISH_FORECAST_VERSION_SQL),
+    (b.blend_audit, b.BLEND_AUDIT_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", PARAM_CASES, ids=[c[0].__name__ for c in PARAM_CASES])
+def test_default_parameters_match_sql(spark, data_root, scale, job, sql):
+    data_dir = f"{data_root}/{scale}"
+    assert_same(job(spark, data_dir), sql, data_dir)

@@ -56,3 +56,9 @@ def test_band_average_is_unweighted(spark):
     bands = {r["band"]: r for r in ev.error_by_band(ev.error_by_horizon(pub, actuals)).collect()}
     assert bands["0-8"]["mae"] == 35
     assert bands["8-36"]["mae"] is None
+
+
+def test_overlay_window_matches_sql(spark, data_root):
+    for scale in ("sf0.001", "odd"):
+        data_dir = f"{data_root}/{scale}"
+        assert_same(e.forecast_overlay_window(spark, data_dir), e.FORECAST_OVERLAY_WINDOW_SQL, data_dir)

@@ -31,3 +31,31 @@ CASES = [
 def test_matches_sql(spark, data_root, scale, job, sql):
     data_dir = f"{data_root}/{scale}"
     assert_same(job(spark, data_dir), sql, data_dir)
+
+
+PARAM_CASES = [
+    (p.concat_disjoint_backtests, p.CONCAT_DISJOINT_SQL),
+    (p.merge_backtest_variants, p.MERGE_VARIANTS_SQL),
+    (p.run_trace, p.RUN_TRACE_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", PARAM_CASES, ids=[c[0].__name__ for c in PARAM_CASES])
+def test_default_parameters_match_sql(spark, data_root, scale, job, sql):
+    data_dir = f"{data_root}/{scale}"
+    assert_same(job(spark, data_dir), sql, data_dir)
+
+
+def test_concat_of_disjoint_files_keeps_every_row(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    pub = p.published(spark, data_dir)
+    f = sorted(r[0] for r in pub.select("source_file").distinct().collect())[0]
+    inits = pub.filter(F.col("source_file") == f).select("forecasting_creation_datetime_utc").distinct()
+    cut = inits.orderBy("forecasting_creation_datetime_utc").limit(5).agg(F.max("forecasting_creation_datetime_utc")).first()[0]
+    early = pub.filter((F.col("source_file") == f) & (F.col("forecasting_creation_datetime_utc") <= cut))
+    late = pub.filter((F.col("source_file") == f) & (F.col("forecasting_creation_datetime_utc") > cut))
+    both = setops.concat_disjoint(early, late)
+    assert both.count() == pub.filter(F.col("source_file") == f).count()
+    with pytest.raises(setops.SharedInitTimesError):
+        setops.concat_disjoint(early, early)
