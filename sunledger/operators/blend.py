@@ -1,14 +1,21 @@
 """Blending an intraday model into a day-ahead model, and publishing the result.
 
-The blend works on run-level rows that hold all three quantiles side by side
-(one row per backtest, init time and horizon), which is exactly the grain of
-the published table.  Raw cells are resolved for both model kinds and all
-quantiles in ONE aggregation keyed by (backtest, init, horizon); the grid of
-base runs x base horizons is left-joined onto it (only the grid side is
-shuffled, the aggregate is already partitioned on the join keys); the
-horizon-0 refill is a window over just the 0 h and 0.5 h rows of each
-backtest; capacity comes from a join against the national actuals, which are
-bounded by the time span and broadcast when their measured size allows.
+The blend works on ONE ROW PER RUN (backtest, init time).  National raw
+cells are shuffled once, by run; inside that partitioning each cell is
+resolved to its latest non-null value for both model kinds and all
+quantiles, and the run's cells are gathered into a map keyed by horizon
+(bounded by horizons x quantiles of one model run, never by data volume).
+Everything after that is run-level:
+
+* the backtest's base (horizon, quantile) pairs come from a narrow
+  partial aggregation (a few hundred rows per backtest) and are joined to
+  every base run, so cells a run lacks count as missing;
+* each pair is blended with a higher-order ``transform`` over the run's map;
+* the horizon-0 refill needs only the previous run's 0.5 h values, so the
+  window partitioned by backtest sorts one small struct per run;
+* capacity at the init time is joined per run (the national actuals are
+  bounded by the time span and broadcast when their measured size allows),
+  and only then are runs exploded into published rows.
 
 Blend rules for one cell with overlay weight ``w`` (only some horizons are
 weighted):
@@ -41,6 +48,7 @@ DEFAULT_WEIGHTS = {420: 0.75, 450: 0.5, 480: 0.25}
 DEFAULT_INIT_RANGE = (dt.datetime(2019, 1, 1), dt.datetime(2024, 1, 1))
 
 RUN_KEYS = ["backtest_id", "init_time_utc"]
+HORIZON_FIELDS = ["horizon_mins", *[f"has_{q}" for q in QUANTILES], *QUANTILES]
 
 
 def _weight(horizon: Column, weights: Mapping[int, float]) -> Column:
@@ -66,110 +74,152 @@ def _utc_literal(value: dt.datetime) -> Column:
     return F.lit(value).cast("timestamp")
 
 
-def resolve_raw_cells(
-    raw: DataFrame,
-    base_kind: str = "day_ahead",
-    overlay_kind: str = "intraday",
-    site: int = 0,
-) -> DataFrame:
-    """Raw cells of both model kinds resolved in ONE aggregation per (backtest, init, horizon).
+def raw_blend_cells(raw: DataFrame, base_kind: str = "day_ahead", overlay_kind: str = "intraday", site: int = 0) -> DataFrame:
+    """National cells of the two model kinds with a ``role`` of 'base' or 'overlay'."""
+    cells = series_cells(raw, site=site).filter(F.col("model_kind").isin(base_kind, overlay_kind))
+    role = F.when(F.col("model_kind") == base_kind, F.lit("base")).otherwise(F.lit("overlay"))
+    return cells.select(
+        "backtest_id", "init_time_utc", "horizon_mins", "quantile", role.alias("role"), "hindcast", "written_at"
+    )
+
+
+def series_blend_cells(base: DataFrame, overlay: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Blend cells from two resolved long series (keys, init, horizon_mins, quantile, value).
 
-    Output per quantile ``q``: ``base_q`` and ``overlay_q`` (latest non-null
-    cell of each kind) and ``in_base_q`` (the base has a cell there at all).
+    ``overlay`` carries no series keys: one overlay model serves every base
+    series, so its rows are attached to the base runs that share its init.
     """
-    cells = series_cells(raw, site=site).filter(F.col("model_kind").isin(base_kind, overlay_kind))
-    is_base = F.col("model_kind") == base_kind
-    is_overlay = F.col("model_kind") == overlay_kind
+    keys = list(keys)
+    epoch = F.lit(0).cast("timestamp")
+    b = base.select(*keys, "init_time_utc", "horizon_mins", "quantile", F.lit("base").alias("role"),
+                    F.col("value").alias("hindcast"), epoch.alias("written_at"))
+    base_runs = base.select(*keys, "init_time_utc").distinct()
+    o = overlay.join(base_runs, "init_time_utc").select(
+        *keys, "init_time_utc", "horizon_mins", "quantile", F.lit("overlay").alias("role"),
+        F.col("value").alias("hindcast"), epoch.alias("written_at"),
+    )
+    return b.unionByName(o)
+
+
+def resolve_runs(cells: DataFrame, keys: Sequence[str] = ("backtest_id",)) -> DataFrame:
+    """One row per run: a map horizon -> resolved cell, and whether the base has the run.
+
+    The cells are shuffled once by run; the per-cell and per-run
+    aggregations both run inside that partitioning.  Each map value holds
+    ``base_q``, ``overlay_q`` (latest non-null value of each role) and
+    ``in_base_q`` (the base has a cell there at all) per quantile.
+    """
+    keys = list(keys)
+    run = [*keys, "init_time_utc"]
+    is_base = F.col("role") == "base"
+    is_overlay = F.col("role") == "overlay"
     q_col = F.col("quantile")
     aggs = []
     for q in QUANTILES:
         aggs.append(latest_value(condition=is_base & (q_col == q)).alias(f"base_{q}"))
         aggs.append(latest_value(condition=is_overlay & (q_col == q)).alias(f"overlay_{q}"))
         aggs.append(F.bool_or(is_base & (q_col == q)).alias(f"in_base_{q}"))
-    return cells.groupBy("backtest_id", "init_time_utc", "horizon_mins").agg(*aggs)
+    per_cell = cells.repartition(*run).groupBy(*run, "horizon_mins").agg(*aggs)
+    value_fields = [f"{kind}_{q}" for q in QUANTILES for kind in ("base", "overlay", "in_base")]
+    in_base_any = F.col("in_base_pred") | F.col("in_base_p10") | F.col("in_base_p90")
+    return per_cell.groupBy(*run).agg(
+        F.map_from_entries(F.collect_list(F.struct("horizon_mins", F.struct(*value_fields)))).alias("cells"),
+        F.bool_or(in_base_any).alias("is_base_run"),
+    )
 
 
-def resolve_series(
-    base: DataFrame,
-    overlay: DataFrame,
-    keys: Sequence[str],
-    shared_keys: Sequence[str] = (),
-) -> DataFrame:
-    """The same layout as :func:`resolve_raw_cells` from two resolved long series.
+def base_pairs(cells: DataFrame, keys: Sequence[str] = ("backtest_id",)) -> DataFrame:
+    """Per series, the sorted (horizon, quantile presence) list its whole base holds.
 
-    ``base`` carries ``keys``; ``overlay`` carries ``shared_keys`` (a subset
-    of ``keys``, possibly empty), so one overlay model can serve several
-    base series.
+    A narrow partial aggregation to one row per series and horizon, then
+    one row per series; bounded by the model's horizons, not by run count.
     """
+    keys = list(keys)
     q_col = F.col("quantile")
-    b = base.groupBy(*keys, "init_time_utc", "horizon_mins").agg(
-        *[F.max(F.when(q_col == q, F.col("value"))).alias(f"base_{q}") for q in QUANTILES],
-        *[F.bool_or(q_col == q).alias(f"in_base_{q}") for q in QUANTILES],
+    per_h = (
+        cells.filter(F.col("role") == "base")
+        .groupBy(*keys, "horizon_mins")
+        .agg(*[F.bool_or(q_col == q).alias(f"has_{q}") for q in QUANTILES])
     )
-    o = overlay.groupBy(*shared_keys, "init_time_utc", "horizon_mins").agg(
-        *[F.max(F.when(q_col == q, F.col("value"))).alias(f"overlay_{q}") for q in QUANTILES]
+    return per_h.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("horizon_mins", *[f"has_{q}" for q in QUANTILES]))).alias("pairs")
     )
-    return b.join(o, [*shared_keys, "init_time_utc", "horizon_mins"], "left")
 
 
-def blend_resolved(
-    resolved: DataFrame,
+def blend_runs(
+    runs: DataFrame,
+    pairs: DataFrame,
     keys: Sequence[str] = ("backtest_id",),
     weights: Mapping[int, float] = DEFAULT_WEIGHTS,
     init_range: tuple[dt.datetime | None, dt.datetime | None] = DEFAULT_INIT_RANGE,
     refill_zero_horizon: bool = True,
 ) -> DataFrame:
-    """Blend resolved cells: one row per kept base run x base horizon, quantiles side by side.
+    """Blended runs: one row per kept base run with an array ``horizons``.
 
-    Per quantile ``q`` the output holds ``has_q`` (the (horizon, q) pair
-    exists in the series' base) and ``q`` (the blended value, NULL where the
-    base run lacks the cell).  Steps:
+    Each element holds ``horizon_mins``, ``has_q`` (the (horizon, q) pair is
+    in the series' base) and the blended value ``q`` per quantile (NULL where
+    the run lacks the base cell).  Steps:
 
-    1. base runs limited to ``init_range`` (half-open) x the series' base
-       (horizon, quantile) pairs, absent cells counting as NULL;
-    2. blend each cell with the overlay (module table);
+    1. base runs limited to ``init_range`` (half-open);
+    2. every base pair of the series, blended with the overlay (module table);
     3. per series and quantile, in init order over the kept runs, horizon 0
        takes the previous run's blended 0.5 h value when that is non-null,
        whatever the gap between the runs; the first run keeps its own.
     """
     keys = list(keys)
-    run_keys = [*keys, "init_time_utc"]
-    in_base_any = F.col("in_base_pred") | F.col("in_base_p10") | F.col("in_base_p90")
-    # (horizon, quantile) pairs each series' base holds, over the whole base table.
-    pairs = (
-        resolved.filter(in_base_any)
-        .groupBy(*keys, "horizon_mins")
-        .agg(*[F.bool_or(f"in_base_{q}").alias(f"has_{q}") for q in QUANTILES])
-    )
-    runs = resolved.filter(in_base_any)
+    run = [*keys, "init_time_utc"]
+    kept = runs.filter("is_base_run")
     lo, hi = init_range
     if lo is not None:
-        runs = runs.filter(F.col("init_time_utc") >= _utc_literal(lo))
+        kept = kept.filter(F.col("init_time_utc") >= _utc_literal(lo))
     if hi is not None:
-        runs = runs.filter(F.col("init_time_utc") < _utc_literal(hi))
-    grid = runs.select(*run_keys).distinct().join(pairs, keys)
+        kept = kept.filter(F.col("init_time_utc") < _utc_literal(hi))
 
-    joined = grid.join(
-        resolved.drop(*[f"in_base_{q}" for q in QUANTILES]),
-        [*run_keys, "horizon_mins"],
-        "left",
-    )
-    weight = _weight(F.col("horizon_mins"), weights)
-    blended = joined.select(
-        *run_keys,
-        "horizon_mins",
-        *[f"has_{q}" for q in QUANTILES],
-        *[
-            F.when(F.col(f"has_{q}"), blend_value(F.col(f"base_{q}"), F.col(f"overlay_{q}"), weight)).alias(q)
+    def blend_pair(p: Column) -> Column:
+        cell = F.col("cells")[p["horizon_mins"]]
+        w = _weight(p["horizon_mins"], weights)
+        values = [
+            F.when(p[f"has_{q}"], blend_value(cell[f"base_{q}"], cell[f"overlay_{q}"], w)).alias(q)
             for q in QUANTILES
-        ],
-    )
+        ]
+        return F.struct(p["horizon_mins"].alias("horizon_mins"), *[p[f"has_{q}"].alias(f"has_{q}") for q in QUANTILES], *values)
+
+    blended = kept.join(pairs, keys).select(*run, F.transform("pairs", blend_pair).alias("horizons"))
     if not refill_zero_horizon:
         return blended
     return refill_zero_horizon_from_previous(blended, keys)
 
 
-def blend_runs_wide(
+def refill_zero_horizon_from_previous(runs: DataFrame, keys: Sequence[str] = ("backtest_id",)) -> DataFrame:
+    """Horizon 0 takes the previous run's 0.5 h value, per quantile, when non-null.
+
+    "Previous" is by position among the runs present (whatever the time
+    gap).  The window is partitioned by series and sorts one row per run;
+    a series holds at most one run per init time of its backtest window.
+    """
+    keys = list(keys)
+    run = [*keys, "init_time_utc"]
+    half = F.try_element_at(F.filter("horizons", lambda e: e["horizon_mins"] == 30), F.lit(1))
+    order = Window.partitionBy(*keys).orderBy("init_time_utc")
+    with_prev = runs.withColumn("_prev", F.lag(F.struct(*[half.getField(q).alias(q) for q in QUANTILES])).over(order))
+
+    def refill(e: Column) -> Column:
+        fields = [e["horizon_mins"].alias("horizon_mins"), *[e[f"has_{q}"].alias(f"has_{q}") for q in QUANTILES]]
+        for q in QUANTILES:
+            take = (e["horizon_mins"] == 0) & e[f"has_{q}"] & F.col(f"_prev.{q}").isNotNull()
+            fields.append(F.when(take, F.col(f"_prev.{q}")).otherwise(e[q]).alias(q))
+        return F.struct(*fields)
+
+    return with_prev.select(*run, F.transform("horizons", refill).alias("horizons"))
+
+
+def explode_runs(runs: DataFrame, keys: Sequence[str] = ("backtest_id",)) -> DataFrame:
+    """Run-level rows to one row per (run, horizon) with quantiles side by side."""
+    run = [*keys, "init_time_utc"]
+    return runs.select(*run, F.explode("horizons").alias("_h")).select(*run, *[F.col(f"_h.{f}").alias(f) for f in HORIZON_FIELDS])
+
+
+def blended_runs_from_raw(
     raw: DataFrame,
     weights: Mapping[int, float] = DEFAULT_WEIGHTS,
     init_range: tuple[dt.datetime | None, dt.datetime | None] = DEFAULT_INIT_RANGE,
@@ -178,43 +228,25 @@ def blend_runs_wide(
     site: int = 0,
     refill_zero_horizon: bool = True,
 ) -> DataFrame:
-    """Blend each backtest's overlay (intraday) model into its base (day-ahead) model.
-
-    The aggregate from :func:`resolve_raw_cells` is hash-partitioned on
-    (backtest, init, horizon), the join keys of the grid join, so only the
-    grid side of that join is shuffled.
-    """
-    resolved = resolve_raw_cells(raw, base_kind, overlay_kind, site)
-    return blend_resolved(resolved, ["backtest_id"], weights, init_range, refill_zero_horizon)
-
+    """Each backtest's overlay (intraday) model blended into its base (day-ahead) model, per run."""
+    cells = raw_blend_cells(raw, base_kind, overlay_kind, site)
+    return blend_runs(
+        resolve_runs(cells), base_pairs(cells), ["backtest_id"], weights, init_range, refill_zero_horizon
+    )
 
-def refill_zero_horizon_from_previous(wide: DataFrame, keys: Sequence[str] = ("backtest_id",)) -> DataFrame:
-    """Horizon 0 takes the previous run's 0.5 h value, per quantile, when non-null.
 
-    "Previous" is by position among the runs present (whatever the time
-    gap).  Only the 0 h and 0.5 h rows enter the window, so the sort per
-    backtest is two rows per run.
-    """
-    edge = F.col("horizon_mins").isin(0, 30)
-    order = Window.partitionBy(*keys).orderBy("init_time_utc", "horizon_mins")
-    prev = F.lag(F.struct("horizon_mins", *QUANTILES)).over(order)
-    edges = wide.filter(edge).withColumn("_prev", prev)
-    refilled = edges.select(
-        *[c for c in wide.columns if c not in QUANTILES],
-        *[
-            F.when(
-                (F.col("horizon_mins") == 0)
-                & (F.col("_prev.horizon_mins") == 30)
-                & F.col(f"_prev.{q}").isNotNull()
-                & F.col(f"has_{q}"),
-                F.col(f"_prev.{q}"),
-            )
-            .otherwise(F.col(q))
-            .alias(q)
-            for q in QUANTILES
-        ],
-    )
-    return wide.filter(~edge).unionByName(refilled)
+def blend_runs_wide(
+    raw: DataFrame,
+    weights: Mapping[int, float] = DEFAULT_WEIGHTS,
+    init_range: tuple[dt.datetime | None, dt.datetime | None] = DEFAULT_INIT_RANGE,
+    base_kind: str = "day_ahead",
+    overlay_kind: str = "intraday",
+    site: int = 0,
+    refill_zero_horizon: bool = True,
+) -> DataFrame:
+    """:func:`blended_runs_from_raw` exploded to one row per run and horizon."""
+    runs = blended_runs_from_raw(raw, weights, init_range, base_kind, overlay_kind, site, refill_zero_horizon)
+    return explode_runs(runs)
 
 
 def wide_to_series(wide: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
@@ -227,22 +259,23 @@ def wide_to_series(wide: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame
     )
 
 
-def publish(
-    wide: DataFrame,
+def publish_runs(
+    runs: DataFrame,
     actuals: DataFrame,
     keys: Sequence[str] = ("backtest_id",),
-    init_column: str = "init_time_utc",
     period_minutes: int = 30,
     anchor: str = "end",
 ) -> DataFrame:
-    """The published forecast layout from run-level rows holding all quantiles.
+    """The published layout from blended runs: capacity is attached per run, then runs explode."""
+    cap = actuals.select(F.col("datetime_gmt").alias("init_time_utc"), "capacity_mwp")
+    with_cap = runs.join(cap, "init_time_utc", "inner").filter(F.col("capacity_mwp").isNotNull())
+    rows = with_cap.select(*keys, "init_time_utc", "capacity_mwp", F.explode("horizons").alias("_h")).select(
+        *keys, "init_time_utc", "capacity_mwp", *[F.col(f"_h.{f}").alias(f) for f in HORIZON_FIELDS]
+    )
+    return _published_rows(rows, keys, "init_time_utc", period_minutes, anchor)
 
-    Capacity is the national ``capacity_mwp`` at the init time (inner join:
-    runs without an actual vanish, as do rows with a null capacity).  The
-    period ends at init + horizon (``anchor='end'``; ``'start'`` makes it
-    start there instead).  Rows whose three values are all NULL vanish.
-    """
-    cap = actuals.select(F.col("datetime_gmt").alias(init_column), "capacity_mwp")
+
+def _published_rows(rows: DataFrame, keys: Sequence[str], init_column: str, period_minutes: int, anchor: str) -> DataFrame:
     at = add_minutes(init_column, F.col("horizon_mins"))
     if anchor == "end":
         end, start = at, add_minutes(at, -period_minutes)
@@ -250,9 +283,8 @@ def publish(
         start, end = at, add_minutes(at, period_minutes)
     else:
         raise ValueError(f"anchor must be 'end' or 'start', not {anchor!r}")
-    out = wide.join(cap, init_column, "inner").filter(F.col("capacity_mwp").isNotNull())
-    out = out.filter(F.col("pred").isNotNull() | F.col("p10").isNotNull() | F.col("p90").isNotNull())
-    return out.select(
+    rows = rows.filter(F.col("pred").isNotNull() | F.col("p10").isNotNull() | F.col("p90").isNotNull())
+    return rows.select(
         *keys,
         F.col(init_column).alias("forecasting_creation_datetime_utc"),
         start.alias("start_datetime_utc"),
@@ -260,3 +292,23 @@ def publish(
         "capacity_mwp",
         *[F.col(q).alias(QUANTILE_COLUMNS[q]) for q in QUANTILES],
     )
+
+
+def publish(
+    wide: DataFrame,
+    actuals: DataFrame,
+    keys: Sequence[str] = ("backtest_id",),
+    init_column: str = "init_time_utc",
+    period_minutes: int = 30,
+    anchor: str = "end",
+) -> DataFrame:
+    """The published forecast layout from rows holding all quantiles of one (run, horizon).
+
+    Capacity is the national ``capacity_mwp`` at the init time (inner join:
+    runs without an actual vanish, as do rows with a null capacity).  The
+    period ends at init + horizon (``anchor='end'``; ``'start'`` makes it
+    start there instead).  Rows whose three values are all NULL vanish.
+    """
+    cap = actuals.select(F.col("datetime_gmt").alias(init_column), "capacity_mwp")
+    out = wide.join(cap, init_column, "inner").filter(F.col("capacity_mwp").isNotNull())
+    return _published_rows(out, keys, init_column, period_minutes, anchor)

@@ -59,18 +59,18 @@ def blended_runs(
     weights: Mapping[int, float] = bl.DEFAULT_WEIGHTS,
     init_range: tuple[dt.datetime | None, dt.datetime | None] = bl.DEFAULT_INIT_RANGE,
 ) -> DataFrame:
-    """Run-level blended rows holding the three quantiles side by side."""
-    return bl.blend_runs_wide(model_runs(spark, data_dir), weights=weights, init_range=init_range)
+    """Blended runs: one row per kept base run with its array of blended horizons."""
+    return bl.blended_runs_from_raw(model_runs(spark, data_dir), weights=weights, init_range=init_range)
 
 
 def merge_and_blend_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blended national series: one row per kept base run x base (horizon, quantile)."""
-    return bl.wide_to_series(blended_runs(spark, data_dir), keys=bl.RUN_KEYS)
+    return bl.wide_to_series(bl.explode_runs(blended_runs(spark, data_dir)), keys=bl.RUN_KEYS)
 
 
 def format_published_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published layout: capacity at init, period bounds, quantile columns."""
-    return bl.publish(blended_runs(spark, data_dir), latest_national_readings(spark, data_dir))
+    return bl.publish_runs(blended_runs(spark, data_dir), latest_national_readings(spark, data_dir))
 
 
 def build_blended_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

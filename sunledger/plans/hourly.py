@@ -90,17 +90,15 @@ def build_spliced_backtest(
         cutover = overlay.agg(F.min("init_time_utc")).first()[0]
         if cutover is None:
             cutover = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
-    resolved = bl.resolve_series(base, overlay, keys=["experiment"])
-    blended = bl.blend_resolved(resolved, ["experiment"], weights, (cutover, None))
-    history = bl.blend_resolved(
-        bl.resolve_series(base, overlay.limit(0), keys=["experiment"]),
-        ["experiment"],
-        {},
-        (None, None),
-        refill_zero_horizon=False,
-    )
+    keys = ["experiment"]
+    cells = bl.series_blend_cells(base, overlay, keys)
+    runs = bl.resolve_runs(cells, keys)
+    pairs = bl.base_pairs(cells, keys)
+    blended = bl.blend_runs(runs, pairs, keys, weights, (cutover, None))
+    base_only = bl.resolve_runs(cells.filter(F.col("role") == "base"), keys)
+    history = bl.blend_runs(base_only, pairs, keys, {}, (None, cutover), refill_zero_horizon=False)
     spliced = setops.splice_history(history, blended, cutover)
-    return bl.publish(spliced, latest_national_readings(spark, data_dir), keys=["experiment"])
+    return bl.publish_runs(spliced, latest_national_readings(spark, data_dir), keys=keys)
 
 
 # --- Reference SQL (DuckDB, tables registered as views) used to test the jobs ---
