@@ -73,11 +73,14 @@ def align_sites_to_grid(
     * otherwise each slot takes the whole latest reading at or before it
       (a null generation inside that reading stays null).
 
-    The grid is generated in parallel from ``spark.range`` (no cross join),
-    and the as-of fill runs in windows partitioned by (site, UTC day); the
-    last reading of earlier days is carried into each day as one extra row
-    computed at day level, so no window spans more than a day of a site.
-    ``start``/``end`` default to the earliest and latest reading time.
+    Plan: the readings are reduced to the latest revision (one aggregation,
+    combined map-side); which sites have a first or second slot comes from a
+    narrow scan filtered to those two instants; the grid cells are generated
+    in parallel from ``spark.range`` (no cross join) and unioned with the
+    readings; one window per site carries the last reading forward.  After
+    de-duplication a site holds at most one reading per slot, so a window
+    partition is bounded by the grid span, whatever share of the raw rows a
+    site has.  ``start``/``end`` default to the earliest and latest reading.
     """
     spark: SparkSession = readings.sparkSession
     if start is None or end is None:
@@ -89,55 +92,27 @@ def align_sites_to_grid(
     n_slots = int((end - start) // dt.timedelta(minutes=step_minutes)) + 1
     start_lit = F.lit(start).cast("timestamp")
     second_lit = F.lit(start + dt.timedelta(minutes=step_minutes)).cast("timestamp")
+    in_scope = readings.filter(F.col("gsp_id").isin(sites))
 
-    obs = latest_revision(
-        readings.filter(F.col("gsp_id").isin(sites)).filter(
-            F.col("datetime_gmt").between(start_lit, F.lit(end).cast("timestamp"))
-        ),
-        keys=["gsp_id", "datetime_gmt"],
-        value_columns=list(MEASURES),
-    )
-    # Sites that have a reading in the first or second slot; the others are all fill.
+    # Sites with a reading in the first or second slot; all others are fill only.
     first_slots = (
-        obs.filter(F.col("datetime_gmt").isin(start_lit, second_lit))
+        in_scope.filter(F.col("datetime_gmt").isin(start_lit, second_lit))
         .groupBy("gsp_id")
         .agg(F.bool_or(F.col("datetime_gmt") == start_lit).alias("has_first"))
     )
-    obs = obs.join(first_slots, "gsp_id", "inner")
-    copied = obs.filter(~F.col("has_first") & (F.col("datetime_gmt") == second_lit)).withColumn(
-        "datetime_gmt", start_lit
-    )
-    obs = obs.unionByName(copied).drop("has_first")
-
+    obs = latest_revision(
+        in_scope.filter(F.col("datetime_gmt").between(start_lit, F.lit(end).cast("timestamp"))),
+        keys=["gsp_id", "datetime_gmt"],
+        value_columns=list(MEASURES),
+    ).join(first_slots, "gsp_id")
     payload = F.struct(*[F.col(c) for c in MEASURES])
-    obs = obs.select(
-        "gsp_id",
-        "datetime_gmt",
-        F.to_date("datetime_gmt").alias("day"),
-        F.lit(1).alias("kind"),
-        payload.alias("reading"),
-    )
-    end_day = F.lit(end.date())
-
-    # Carry-in: the last reading of a day with readings stands at the start of
-    # every following day up to and including the next day with readings.
-    per_day = obs.groupBy("gsp_id", "day").agg(F.max(F.struct("datetime_gmt", "reading")).alias("last"))
-    next_day = F.coalesce(F.lead("day").over(Window.partitionBy("gsp_id").orderBy("day")), end_day)
-    carry = (
-        per_day.select("gsp_id", "day", "last", next_day.alias("until"))
-        .filter(F.col("day") < F.col("until"))
-        .select(
-            "gsp_id",
-            F.explode(F.sequence(F.date_add("day", 1), F.col("until"), F.expr("INTERVAL 1 DAY"))).alias("day"),
-            F.col("last.reading").alias("reading"),
-        )
-        .select(
-            "gsp_id",
-            F.col("day").cast("timestamp").alias("datetime_gmt"),
-            "day",
-            F.lit(0).alias("kind"),
-            "reading",
-        )
+    as_read = F.struct(F.col("datetime_gmt").alias("t"), F.lit(1).alias("kind"), payload.alias("reading"))
+    copied = F.struct(start_lit.alias("t"), F.lit(0).alias("kind"), payload.alias("reading"))
+    stands = F.when(
+        ~F.col("has_first") & (F.col("datetime_gmt") == second_lit), F.array(as_read, copied)
+    ).otherwise(F.array(as_read))
+    obs = obs.select("gsp_id", F.explode(stands).alias("o")).select(
+        "gsp_id", F.col("o.t").alias("datetime_gmt"), F.col("o.kind").alias("kind"), F.col("o.reading").alias("reading")
     )
 
     # The grid itself: sites x slots generated in parallel, one id per cell.
@@ -145,32 +120,21 @@ def align_sites_to_grid(
     cell = F.col("id")
     slot = F.timestamp_micros(F.unix_micros(start_lit) + (cell % n_slots) * F.lit(step_us))
     grid = spark.range(0, len(sites) * n_slots).select(
-        F.element_at(site_array, (cell / n_slots).cast("int") + 1).alias("gsp_id"),
+        F.element_at(site_array, F.floor(cell / n_slots).cast("int") + 1).alias("gsp_id"),
         slot.alias("datetime_gmt"),
-    )
-    grid = grid.select(
-        "gsp_id",
-        "datetime_gmt",
-        F.to_date("datetime_gmt").alias("day"),
         F.lit(2).alias("kind"),
         F.lit(None).cast(obs.schema["reading"].dataType).alias("reading"),
     )
 
-    as_of = Window.partitionBy("gsp_id", "day").orderBy("datetime_gmt", "kind").rowsBetween(
+    as_of = Window.partitionBy("gsp_id").orderBy("datetime_gmt", "kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    filled = (
-        grid.unionByName(obs)
-        .unionByName(carry)
-        .withColumn("found", F.last("reading", ignorenulls=True).over(as_of))
-        .filter(F.col("kind") == 2)
+    filled = grid.unionByName(obs).withColumn("found", F.last("reading", ignorenulls=True).over(as_of)).filter(
+        F.col("kind") == 2
     )
     fill = F.lit(float(fill_value)).cast("double")
     return filled.select(
         F.col("gsp_id").cast("int").alias("gsp_id"),
         "datetime_gmt",
-        *[
-            F.when(F.col("found").isNull(), fill).otherwise(F.col(f"found.{c}")).alias(c)
-            for c in MEASURES
-        ],
+        *[F.when(F.col("found").isNull(), fill).otherwise(F.col(f"found.{c}")).alias(c) for c in MEASURES],
     )
