@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Alternative spelling of the init-time dimension found in older cubes.
 INIT_TIME_ALIASES = ("init_time_utc", "forecast_init_time")
@@ -67,3 +68,11 @@ def write_versioned(df: DataFrame, root: str, partition_columns: Sequence[str] =
         .partitionBy(*partition_columns)
         .parquet(root)
     )
+
+
+def read_versioned(spark: SparkSession, root: str) -> DataFrame:
+    """Reopen a versioned table with its version metadata kept as text (no type inference)."""
+    inferred = spark.read.parquet(root).schema
+    fields = [f for f in inferred.fields if f.name not in VERSION_COLUMNS]
+    schema = T.StructType(fields + [T.StructField(c, T.StringType(), True) for c in VERSION_COLUMNS])
+    return spark.read.schema(schema).parquet(root).select(*VERSION_COLUMNS, *[f.name for f in fields])
