@@ -8,6 +8,8 @@ shard file names.  These expressions recover typed values from them.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -91,3 +93,14 @@ def shard_horizon_hours(shard_file: Column | str) -> Column:
 def shard_year(shard_file: Column | str) -> Column:
     """Cross-validation fold year ``y`` from a shard file name."""
     return F.regexp_extract(_col(shard_file), _SHARD_PATTERN, 2).cast("int")
+
+
+def convert_label_style(label: str, style: str) -> str:
+    """Rewrite a wide column label in another style ('decimal' ``7.0`` or 'compact' ``7``).
+
+    Labels that are not forecast labels are returned unchanged.
+    """
+    m = re.fullmatch(r"(?:(p10|p90) )?([0-9]+(?:\.[0-9]+)?) Hour Forecast", label)
+    if not m:
+        return label
+    return format_label(m.group(1) or "pred", round(float(m.group(2)) * 60), style)

@@ -153,6 +153,7 @@ def blend_runs(
     weights: Mapping[int, float] = DEFAULT_WEIGHTS,
     init_range: tuple[dt.datetime | None, dt.datetime | None] = DEFAULT_INIT_RANGE,
     refill_zero_horizon: bool = True,
+    contiguous_only: bool = False,
 ) -> DataFrame:
     """Blended runs: one row per kept base run with an array ``horizons``.
 
@@ -187,26 +188,39 @@ def blend_runs(
     blended = kept.join(pairs, keys).select(*run, F.transform("pairs", blend_pair).alias("horizons"))
     if not refill_zero_horizon:
         return blended
-    return refill_zero_horizon_from_previous(blended, keys)
+    return refill_zero_horizon_from_previous(blended, keys, contiguous_only=contiguous_only)
 
 
-def refill_zero_horizon_from_previous(runs: DataFrame, keys: Sequence[str] = ("backtest_id",)) -> DataFrame:
+def refill_zero_horizon_from_previous(
+    runs: DataFrame,
+    keys: Sequence[str] = ("backtest_id",),
+    contiguous_only: bool = False,
+    overwrite: bool = False,
+) -> DataFrame:
     """Horizon 0 takes the previous run's 0.5 h value, per quantile, when non-null.
 
     "Previous" is by position among the runs present (whatever the time
-    gap).  The window is partitioned by series and sorts one row per run;
-    a series holds at most one run per init time of its backtest window.
+    gap), unless ``contiguous_only``, which requires the previous run to be
+    exactly 30 minutes earlier.  With ``overwrite`` a missing previous value
+    also replaces horizon 0 (only the first run keeps its own).  The window
+    is partitioned by series and sorts one row per run; a series holds at
+    most one run per init time of its backtest window.
     """
     keys = list(keys)
     run = [*keys, "init_time_utc"]
     half = F.try_element_at(F.filter("horizons", lambda e: e["horizon_mins"] == 30), F.lit(1))
     order = Window.partitionBy(*keys).orderBy("init_time_utc")
-    with_prev = runs.withColumn("_prev", F.lag(F.struct(*[half.getField(q).alias(q) for q in QUANTILES])).over(order))
+    prev_fields = [F.col("init_time_utc").alias("_init"), *[half.getField(q).alias(q) for q in QUANTILES]]
+    with_prev = runs.withColumn("_prev", F.lag(F.struct(*prev_fields)).over(order))
+    has_prev = F.col("_prev").isNotNull()
+    if contiguous_only:
+        has_prev = has_prev & (F.col("_prev._init") == add_minutes("init_time_utc", -30))
 
     def refill(e: Column) -> Column:
         fields = [e["horizon_mins"].alias("horizon_mins"), *[e[f"has_{q}"].alias(f"has_{q}") for q in QUANTILES]]
         for q in QUANTILES:
-            take = (e["horizon_mins"] == 0) & e[f"has_{q}"] & F.col(f"_prev.{q}").isNotNull()
+            usable = has_prev if overwrite else has_prev & F.col(f"_prev.{q}").isNotNull()
+            take = (e["horizon_mins"] == 0) & e[f"has_{q}"] & usable
             fields.append(F.when(take, F.col(f"_prev.{q}")).otherwise(e[q]).alias(q))
         return F.struct(*fields)
 

@@ -9,6 +9,8 @@ value.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -117,3 +119,50 @@ def select_series(
     cells = series_cells(raw, site, labels)
     group = [*keys, "init_time_utc", "horizon_mins", "quantile"]
     return cells.groupBy(*group).agg(latest_value().alias("value"))
+
+
+def filter_time_range(
+    df: DataFrame,
+    column: str,
+    start=None,
+    end=None,
+    closed: str = "left",
+) -> DataFrame:
+    """Keep rows whose ``column`` lies between ``start`` and ``end``.
+
+    ``closed`` is 'left' ([start, end), the published product), 'both'
+    ([start, end]) or 'neither'; a missing bound is open.  Comparisons are
+    typed instants, so the filter reaches the Parquet scan.
+    """
+    def lit(v):
+        if isinstance(v, dt.datetime) and v.tzinfo is None:
+            v = v.replace(tzinfo=dt.timezone.utc)
+        return F.lit(v).cast("timestamp")
+
+    c = F.col(column)
+    if start is not None:
+        df = df.filter(c >= lit(start) if closed in ("left", "both") else c > lit(start))
+    if end is not None:
+        df = df.filter(c <= lit(end) if closed in ("right", "both") else c < lit(end))
+    return df
+
+
+def drop_quantiles(series: DataFrame, keep: str = "pred") -> DataFrame:
+    """Only the central forecast of a long series."""
+    return series.filter(F.col("quantile") == keep)
+
+
+def pivot_quantiles(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Long series to one row per (keys, init, horizon) with ``pred``, ``p10``, ``p90`` columns.
+
+    A conditional aggregation with a fixed output column set (no pivot value
+    discovery job); rows with a missing key or no value at all vanish.
+    """
+    keys = [*keys, "init_time_utc", "horizon_mins"]
+    present = series.filter(F.col("value").isNotNull())
+    for k in keys:
+        present = present.filter(F.col(k).isNotNull())
+    q = F.col("quantile")
+    return present.groupBy(*keys).agg(
+        *[F.max(F.when(q == name, F.col("value"))).alias(name) for name in ("pred", "p10", "p90")]
+    )

@@ -225,3 +225,55 @@ def test_plans_stay_in_the_jvm(spark, data_root):
         plan = _plan(job(spark, data_dir))
         assert "Python" not in plan and "ArrowEval" not in plan
         assert "PushedFilters: [IsNotNull(gsp_id), EqualTo(gsp_id,0)" in plan or "EqualTo(gsp_id,0)" in plan
+
+
+def test_zero_horizon_refill_variants(spark):
+    # runs at 00:00, 00:30, 02:00 with 0.5 h values 1, 2, 3 and own 0 h values 9
+    cells = []
+    for i, v in [(0, 1.0), (30, 2.0), (120, 3.0)]:
+        cells += [("day_ahead", i, 0, 9.0), ("day_ahead", i, 30, v)]
+    raw = _raw(spark, cells)
+    plain = bl.blend_runs_wide(raw, init_range=(None, None), refill_zero_horizon=False)
+    runs = bl.resolve_runs(bl.raw_blend_cells(raw))
+    pairs = bl.base_pairs(bl.raw_blend_cells(raw))
+    unrefilled = bl.blend_runs(runs, pairs, init_range=(None, None), refill_zero_horizon=False)
+
+    def zero(df):
+        rows = bl.explode_runs(df).filter("horizon_mins = 0").collect()
+        return [r["pred"] for r in sorted(rows, key=lambda r: r["init_time_utc"])]
+
+    assert zero(bl.refill_zero_horizon_from_previous(unrefilled)) == [9.0, 1.0, 2.0]
+    assert zero(bl.refill_zero_horizon_from_previous(unrefilled, contiguous_only=True)) == [9.0, 1.0, 9.0]
+    assert plain.filter("horizon_mins = 0").count() == 3
+
+
+def test_zero_horizon_overwrite_takes_missing_values(spark):
+    # previous run's 0.5 h value is missing: kept by default, copied with overwrite
+    cells = [("day_ahead", 0, 0, 5.0), ("day_ahead", 0, 30, None), ("day_ahead", 30, 0, 7.0), ("day_ahead", 30, 30, 1.0)]
+    raw = _raw(spark, cells)
+    cells_df = bl.raw_blend_cells(raw)
+    unrefilled = bl.blend_runs(bl.resolve_runs(cells_df), bl.base_pairs(cells_df), init_range=(None, None),
+                               refill_zero_horizon=False)
+    keep = bl.explode_runs(bl.refill_zero_horizon_from_previous(unrefilled)).filter("horizon_mins = 0")
+    over = bl.explode_runs(bl.refill_zero_horizon_from_previous(unrefilled, overwrite=True)).filter("horizon_mins = 0")
+    assert sorted((_utc(r["init_time_utc"]), r["pred"]) for r in keep.collect()) == [(_t(0), 5.0), (_t(30), 7.0)]
+    assert sorted((_utc(r["init_time_utc"]), r["pred"]) for r in over.collect()) == [(_t(0), 5.0), (_t(30), None)]
+
+
+def test_time_range_and_quantile_helpers(spark):
+    from sunledger.functions.labels import convert_label_style
+    from sunledger.operators import runs as rn
+
+    series = spark.createDataFrame(
+        [(1, _t(0), 0, "pred", 1.0), (1, _t(0), 0, "p10", 0.5), (1, _t(0), 0, "p90", None), (1, _t(30), 0, "p10", 2.0),
+         (1, _t(60), 0, "pred", None)],
+        "backtest_id long, init_time_utc timestamp, horizon_mins int, quantile string, value double",
+    )
+    assert rn.filter_time_range(series, "init_time_utc", _t(0), _t(30)).count() == 3
+    assert rn.filter_time_range(series, "init_time_utc", _t(0), _t(30), closed="both").count() == 4
+    assert rn.drop_quantiles(series).count() == 2
+    wide = {(_utc(r["init_time_utc"])): (r["pred"], r["p10"], r["p90"]) for r in rn.pivot_quantiles(series, ["backtest_id"]).collect()}
+    assert wide == {_t(0): (1.0, 0.5, None), _t(30): (None, 2.0, None)}
+    assert convert_label_style("p10 7.0 Hour Forecast", "compact") == "p10 7 Hour Forecast"
+    assert convert_label_style("7 Hour Forecast", "decimal") == "7.0 Hour Forecast"
+    assert convert_label_style("Init Time", "decimal") == "Init Time"
