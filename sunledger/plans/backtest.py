@@ -201,7 +201,7 @@ def import_wide_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.to_long(export_wide_forecast(spark, data_dir), keys=["backtest_id", "model_kind"])
 
 
-# --- Reference SQL (DuckDB, tables registered as views) used to test the jobs ---
+# --- The same questions as DuckDB SQL over the input tables (as views), used by the tests ---
 
 COMPILE_HINDCAST_CUBE_SQL = """
 SELECT backtest_id, model_kind, init_time_utc, gsp_id,

@@ -52,7 +52,7 @@ def forecast_overlay_window(
     return ev.forecast_overlay(pub, national_table(spark, data_dir), init, span)
 
 
-# --- Reference SQL (DuckDB, tables registered as views) used to test the jobs ---
+# --- The same questions as DuckDB SQL over the input tables (as views), used by the tests ---
 
 
 FORECAST_ERRORS_SQL = f"""

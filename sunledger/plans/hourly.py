@@ -101,7 +101,7 @@ def build_spliced_backtest(
     return bl.publish_runs(spliced, latest_national_readings(spark, data_dir), keys=keys)
 
 
-# --- Reference SQL (DuckDB, tables registered as views) used to test the jobs ---
+# --- The same questions as DuckDB SQL over the input tables (as views), used by the tests ---
 
 HOURLY_CTE = """
 parsed AS (

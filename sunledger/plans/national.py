@@ -83,7 +83,7 @@ def national_extreme_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB, tables registered as views) used to test the jobs ---
+# --- The same questions as DuckDB SQL over the input tables (as views), used by the tests ---
 
 # National readings reduced to the latest revision of each period end.
 LATEST_NATIONAL_CTE = """

@@ -162,7 +162,7 @@ def merge_backtest_variants(spark: SparkSession, data_dir: str, a: str | None =
     return setops.merge_variants(_file(pub, a), _file(pub, b))
 
 
-# --- Reference SQL (DuckDB, tables registered as views) used to test the jobs ---
+# --- The same questions as DuckDB SQL over the input tables (as views), used by the tests ---
 
 HOURS_SQL = "(epoch_us(end_datetime_utc) - epoch_us(forecasting_creation_datetime_utc)) / 3600000000.0"
 MODEL_SQL = (

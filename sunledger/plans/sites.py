@@ -100,7 +100,7 @@ def approx_site_generation_quartiles(spark: SparkSession, data_dir: str) -> Data
     return prof.approx_quartiles(read_table(spark, data_dir, "site_readings"))
 
 
-# --- Reference SQL (DuckDB, tables registered as views) used to test the jobs ---
+# --- The same questions as DuckDB SQL over the input tables (as views), used by the tests ---
 
 # The site x time grid, filled with an ASOF join (an independent method).
 SITE_GRID_CTE = """

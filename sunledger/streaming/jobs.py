@@ -202,7 +202,7 @@ def read_error_by_horizon(spark: SparkSession, state_path: str) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB, tables registered as views) used to test the jobs ---
+# --- The same questions as DuckDB SQL over the input tables (as views), used by the tests ---
 
 # Final state of the upserted actuals table after every reading has arrived.
 ACTUALS_UPSERT_SQL = """

@@ -1,4 +1,4 @@
-"""The blended backtest chain against DuckDB reference SQL, plus hand-computed blend rules."""
+"""The blended backtest chain against the same question in DuckDB SQL, plus hand-computed blend rules."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Forecast scoring against DuckDB reference SQL, plus hand-computed cases."""
+"""Forecast scoring against the same question in DuckDB SQL, plus hand-computed cases."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""The hourly model chain against DuckDB reference SQL, plus hand-computed cases."""
+"""The hourly model chain against the same question in DuckDB SQL, plus hand-computed cases."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""National actuals and profiles against DuckDB reference SQL."""
+"""National actuals and profiles against the same question in DuckDB SQL."""
 
 import pytest
 

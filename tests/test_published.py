@@ -1,4 +1,4 @@
-"""Audits of published backtests against DuckDB reference SQL, and the set operations."""
+"""Audits of published backtests against the same question in DuckDB SQL, and the set operations."""
 
 import datetime as dt
 

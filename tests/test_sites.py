@@ -1,4 +1,4 @@
-"""The site cube and fleet profiles against DuckDB reference SQL (ASOF join)."""
+"""The site cube and fleet profiles against the same question in DuckDB SQL (ASOF join)."""
 
 import pytest
 
