@@ -99,8 +99,12 @@ def write_published_backtests(published: DataFrame, root: str) -> None:
 
 
 def write_published_csv(published: DataFrame, path: str) -> None:
-    """Headed gzipped CSV ordered by init then horizon; refuses to overwrite."""
-    write_csv(published, path, order_by=[INIT, "end_datetime_utc"], gzip=True, mode="errorifexists")
+    """Headed gzipped CSV ordered by init then horizon.
+
+    The output replaces an earlier run's output at ``path``; it never writes
+    to the tables it was built from, so the job can always be rerun.
+    """
+    write_csv(published, path, order_by=[INIT, "end_datetime_utc"], gzip=True, mode="overwrite")
 
 
 def backtest_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
