@@ -1,10 +1,11 @@
 """Blending an intraday model into a day-ahead model, and publishing the result.
 
 The blend works on ONE ROW PER RUN (backtest, init time).  National raw
-cells are shuffled once, by run; inside that partitioning each cell is
-resolved to its latest non-null value for both model kinds and all
-quantiles, and the run's cells are gathered into a map keyed by horizon
-(bounded by horizons x quantiles of one model run, never by data volume).
+cells are resolved to their latest non-null value for both model kinds and
+all quantiles in one aggregation that combines map-side (repeated and
+re-run deliveries collapse before the shuffle), and each run's resolved
+cells are gathered into a map keyed by horizon (bounded by horizons x
+quantiles of one model run, never by data volume).
 Everything after that is run-level:
 
 * the backtest's base (horizon, quantile) pairs come from a narrow
@@ -104,8 +105,10 @@ def series_blend_cells(base: DataFrame, overlay: DataFrame, keys: Sequence[str])
 def resolve_runs(cells: DataFrame, keys: Sequence[str] = ("backtest_id",)) -> DataFrame:
     """One row per run: a map horizon -> resolved cell, and whether the base has the run.
 
-    The cells are shuffled once by run; the per-cell and per-run
-    aggregations both run inside that partitioning.  Each map value holds
+    The per-cell aggregation combines map-side, so repeated deliveries of a
+    run file collapse before any shuffle (even a group of copies holding a
+    large share of the rows); only resolved cells, at most horizons x
+    quantiles per run, are then gathered by run.  Each map value holds
     ``base_q``, ``overlay_q`` (latest non-null value of each role) and
     ``in_base_q`` (the base has a cell there at all) per quantile.
     """
@@ -119,7 +122,7 @@ def resolve_runs(cells: DataFrame, keys: Sequence[str] = ("backtest_id",)) -> Da
         aggs.append(latest_value(condition=is_base & (q_col == q)).alias(f"base_{q}"))
         aggs.append(latest_value(condition=is_overlay & (q_col == q)).alias(f"overlay_{q}"))
         aggs.append(F.bool_or(is_base & (q_col == q)).alias(f"in_base_{q}"))
-    per_cell = cells.repartition(*run).groupBy(*run, "horizon_mins").agg(*aggs)
+    per_cell = cells.groupBy(*run, "horizon_mins").agg(*aggs)
     value_fields = [f"{kind}_{q}" for q in QUANTILES for kind in ("base", "overlay", "in_base")]
     in_base_any = F.col("in_base_pred") | F.col("in_base_p10") | F.col("in_base_p90")
     return per_cell.groupBy(*run).agg(
