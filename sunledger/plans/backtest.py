@@ -83,10 +83,12 @@ def write_published_backtests(published: DataFrame, root: str) -> None:
 
     Each backtest is a partition folder; a rerun (or a restart after a
     failure) replaces exactly the backtests it produces, so output is never
-    duplicated and the raw input is never touched.
+    duplicated and the raw input is never touched.  Rows are range-partitioned
+    on (backtest, init), so a large backtest is written by many tasks whose
+    part files follow init order.
     """
     (
-        published.repartition("backtest_id")
+        published.repartitionByRange("backtest_id", INIT)
         .sortWithinPartitions("backtest_id", INIT, "end_datetime_utc")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -20,10 +20,14 @@ INIT_TIME_ALIASES = ("init_time_utc", "forecast_init_time")
 
 
 def write_cube(df: DataFrame, path: str, time_column: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` partitioned by the UTC date of ``time_column``."""
+    """Write ``df`` partitioned by the UTC date of ``time_column``.
+
+    Rows are range-partitioned on (date, time) first: each task writes few
+    date folders, and a date holding many rows is split over several tasks.
+    """
     (
         df.withColumn("date", F.to_date(F.col(time_column)))
-        .repartition("date")
+        .repartitionByRange("date", time_column)
         .write.mode(mode)
         .partitionBy("date")
         .parquet(path)
