@@ -149,39 +149,34 @@ def shifted_run_mae(
 ) -> DataFrame:
     """MAE of the actual at each run's init against the forecast made 2h runs earlier.
 
-    Runs are numbered 1..n per file in init order (repeated runs once).  For
+    Runs are numbered per file in init order (repeated runs once).  For
     horizon h and run i > 2h, the forecast is run (i - 2h)'s value for the
     period ending h hours after its own init.  Positions, not times, define
-    the offset, so gaps misalign it on purpose.  Only run-level rows go
-    through the numbering window.
+    the offset, so gaps misalign it on purpose.  Each offset is a constant,
+    so one window over the run list (one row per run) gives every source run
+    with ``lag``; every file gets a row per horizon, NULL when nothing pairs.
     """
     rows = published.distinct()
-    runs = rows.select("source_file", INIT).distinct()
-    runs = runs.withColumn("run", F.row_number().over(Window.partitionBy("source_file").orderBy(INIT)))
-    hh = hours_between(INIT, "end_datetime_utc")
-    wanted = F.array(*[F.lit(float(h)) for h in horizons])
-    src = (
-        rows.select("source_file", INIT, hh.alias("hh"), "generation_mw")
-        .filter(F.array_contains(wanted, F.col("hh")))
-        .join(runs, ["source_file", INIT])
-        .select(
-            "source_file",
-            F.col("hh").cast("int").alias("horizon_hours"),
-            (F.col("run") + 2 * F.col("hh").cast("int")).alias("run"),
-            "generation_mw",
-        )
+    order = Window.partitionBy("source_file").orderBy(INIT)
+    runs = published.select("source_file", INIT).distinct()
+    sources = F.array(
+        *[F.struct(F.lit(int(h)).alias("h"), F.lag(INIT, 2 * int(h)).over(order).alias("src")) for h in horizons]
     )
-    targets = runs.select("source_file", "run", F.col(INIT).alias("target_init"))
-    scored = (
-        src.join(targets, ["source_file", "run"])
-        .join(actual_generation(actuals, "target_init"), "target_init")
-        .groupBy("source_file", "horizon_hours")
-        .agg(F.avg(F.abs(F.col("generation_mw") - F.col("actual_mw"))).alias("mae"))
+    with_sources = runs.select("source_file", F.col(INIT).alias("target_init"), sources.alias("_sources"))
+    pairs = with_sources.select("source_file", "target_init", F.explode("_sources").alias("p")).select(
+        "source_file",
+        "target_init",
+        F.col("p.h").alias("horizon_hours"),
+        F.col("p.src").alias(INIT),
+        F.timestamp_add("HOUR", F.col("p.h"), F.col("p.src")).alias("end_datetime_utc"),
+    )
+    forecasts = rows.select("source_file", INIT, "end_datetime_utc", "generation_mw")
+    scored = pairs.join(forecasts, ["source_file", INIT, "end_datetime_utc"], "left").join(
+        actual_generation(actuals, "target_init"), "target_init", "left"
     )
-    files = rows.select("source_file").distinct().select(
-        "source_file", F.explode(F.array(*[F.lit(int(h)) for h in horizons])).alias("horizon_hours")
+    return scored.groupBy("source_file", "horizon_hours").agg(
+        F.avg(F.abs(F.col("generation_mw") - F.col("actual_mw"))).alias("mae")
     )
-    return files.join(scored, ["source_file", "horizon_hours"], "left")
 
 
 def forecast_overlay(

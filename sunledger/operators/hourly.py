@@ -73,8 +73,10 @@ def interpolate_half_hours(series: DataFrame) -> DataFrame:
 
     Only pairs h, h + 60 min that are both present give a midpoint; a NULL
     neighbour gives a NULL midpoint; nothing is added outside the first and
-    last hourly horizon.  The window is partitioned by run, matching the
-    partitioning of :func:`assemble_hourly`, so no extra shuffle is needed.
+    last hourly horizon.  One pass: each row emits itself and, when the next
+    row of its run and quantile is one hour later, the midpoint.  The window
+    is partitioned by run, matching the partitioning of :func:`assemble_hourly`,
+    so no extra shuffle is needed.
     """
     order = Window.partitionBy(*RUN).orderBy("quantile", "horizon_mins")
     nxt = F.lead(F.struct("quantile", "horizon_mins", "value")).over(order)
@@ -82,13 +84,15 @@ def interpolate_half_hours(series: DataFrame) -> DataFrame:
     pair = (F.col("_next.quantile") == F.col("quantile")) & (
         F.col("_next.horizon_mins") == F.col("horizon_mins") + 60
     )
-    mids = with_next.filter(pair).select(
-        *RUN,
-        (F.col("horizon_mins") + 30).alias("horizon_mins"),
-        "quantile",
-        ((F.col("value") + F.col("_next.value")) / F.lit(2.0)).alias("value"),
+    own = F.struct(F.col("horizon_mins").alias("h"), F.col("value").alias("v"))
+    mid = F.struct(
+        (F.col("horizon_mins") + 30).alias("h"),
+        ((F.col("value") + F.col("_next.value")) / F.lit(2.0)).alias("v"),
+    )
+    rows = F.when(pair, F.array(own, mid)).otherwise(F.array(own))
+    return with_next.select(*RUN, "quantile", F.explode(rows).alias("_r")).select(
+        *RUN, F.col("_r.h").alias("horizon_mins"), "quantile", F.col("_r.v").alias("value")
     )
-    return series.unionByName(mids)
 
 
 def denormalise(series: DataFrame, actuals: DataFrame, night_floor: float = NIGHT_FLOOR) -> DataFrame:

@@ -156,6 +156,36 @@ def extreme_periods(
     )
 
 
+def extreme_periods_of(series: DataFrame, ts: str, month_metric: Column, hour_metric: Column) -> DataFrame:
+    """Best and worst month by the mean of ``month_metric`` and the peak hour by the mean of ``hour_metric``.
+
+    One pass: a grouping-sets aggregation yields the month means and the hour
+    means together, and one final aggregation picks the extremes (ties go to
+    the smallest month or hour; periods whose mean is NULL are not ranked).
+    """
+    t = F.col(ts)
+    keyed = series.select(F.month(t).alias("month"), F.hour(t).alias("hour"), month_metric.alias("_mm"), hour_metric.alias("_hm"))
+    means = keyed.groupingSets([["month"], ["hour"]], "month", "hour").agg(
+        F.avg("_mm").alias("_m"), F.avg("_hm").alias("_h"), F.grouping("hour").alias("_by_month")
+    )
+    by_month = F.col("_by_month") == 1
+    by_hour = F.col("_by_month") == 0
+
+    def pick(key: str, metric: str, scope: Column, highest: bool, kind: str) -> Column:
+        m, k = F.col(metric), F.col(key)
+        rank = F.struct(m if highest else -m, -k)
+        best = F.max_by(F.struct(k.alias("period"), m.alias("value")), F.when(scope & m.isNotNull(), rank))
+        return F.struct(F.lit(kind).alias("kind"), best["period"].cast("int").alias("period"), best["value"].cast("double").alias("value"))
+
+    return means.agg(
+        F.array(
+            pick("month", "_m", by_month, True, "best_month"),
+            pick("month", "_m", by_month, False, "worst_month"),
+            pick("hour", "_h", by_hour, True, "peak_hour"),
+        ).alias("_x")
+    ).select(F.inline("_x"))
+
+
 # --- the site x time cube -------------------------------------------------
 
 

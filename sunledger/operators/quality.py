@@ -148,30 +148,36 @@ def run_trace(published: DataFrame, source_file: str, init: dt.datetime) -> Data
     ).orderBy("end_datetime_utc")
 
 
-def quality_report(published: DataFrame, lo_hours: float = 0, hi_hours: float = 48) -> DataFrame:
-    """One line per file: rows, inits, gaps, missing cells, repeated rows, odd horizons."""
+def quality_report(published: DataFrame, lo_hours: float = 0, hi_hours: float = 48, step_minutes: int = 30) -> DataFrame:
+    """One line per file: rows, inits, gaps, missing cells, repeated rows, odd horizons.
+
+    A single chain over one scan: exact copies are counted map-side
+    (distinct rows with their multiplicity), reduced to one row per run,
+    the gap test runs over that run list, and a last aggregation per file
+    sums it all up.
+    """
     hh = hours_between(INIT, "end_datetime_utc")
     odd = hh.isNull() | (hh < F.lit(float(lo_hours))) | (hh > F.lit(float(hi_hours)))
-    base = published.groupBy(FILE).agg(
-        F.count("*").alias("rows"),
-        F.count_distinct(INIT).alias("init_times"),
-        F.sum(null_count(published)).cast("bigint").alias("missing_cells"),
-        F.count_if(odd).alias("odd_horizon_rows"),
+    distinct_rows = published.groupBy(*published.columns).agg(F.count("*").alias("_n")).select(
+        FILE, INIT, "_n", (null_count(published) * F.col("_n")).alias("_missing"),
+        F.when(odd, F.col("_n")).otherwise(0).alias("_odd"),
     )
-    distinct_rows = published.distinct().groupBy(FILE).agg(F.count("*").alias("_distinct"))
-    gaps = find_gaps(published).groupBy(FILE).agg(F.count("*").alias("gaps"))
-    return (
-        base.join(distinct_rows, FILE)
-        .join(gaps, FILE, "left")
-        .select(
-            FILE,
-            "rows",
-            "init_times",
-            F.coalesce("gaps", F.lit(0)).cast("bigint").alias("gaps"),
-            "missing_cells",
-            (F.col("rows") - F.col("_distinct")).alias("repeated_rows"),
-            "odd_horizon_rows",
-        )
+    per_run = distinct_rows.groupBy(FILE, INIT).agg(
+        F.sum("_n").alias("_rows"),
+        F.count("*").alias("_distinct"),
+        F.sum("_missing").alias("_missing"),
+        F.sum("_odd").alias("_odd"),
+    )
+    nxt = F.lead(INIT).over(Window.partitionBy(FILE).orderBy(INIT))
+    gap = minutes_between(INIT, nxt)
+    per_run = per_run.withColumn("_gap", (gap.isNotNull() & (gap != step_minutes)).cast("int"))
+    return per_run.groupBy(FILE).agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.count("*").alias("init_times"),
+        F.sum("_gap").cast("bigint").alias("gaps"),
+        F.sum("_missing").cast("bigint").alias("missing_cells"),
+        (F.sum("_rows") - F.sum("_distinct")).cast("bigint").alias("repeated_rows"),
+        F.sum("_odd").cast("bigint").alias("odd_horizon_rows"),
     )
 
 

@@ -15,7 +15,7 @@ from sunledger.operators import runs as rn
 from sunledger.operators import setops
 from sunledger.functions.time import add_minutes
 from sunledger.plans.national import latest_national_readings
-from sunledger.session import use_utc
+from sunledger.session import materialize, use_utc
 from sunledger.sources.files import write_csv
 from sunledger.sources.tables import read_table
 
@@ -82,10 +82,14 @@ def build_spliced_backtest(
     """
     use_utc(spark)
     runs = read_table(spark, data_dir, "model_runs")
-    base = prepare_hourly_model(spark, data_dir).withColumnRenamed("value_mw", "value")
-    overlay = rn.select_series(
-        runs.filter(F.col("model_kind") == "intraday"), site=0, keys=("model_kind",)
-    ).drop("model_kind")
+    # Both inputs feed several branches (history, blend, horizon lists), so
+    # each is computed once and read back from the shared checkpoint folder.
+    base = materialize(prepare_hourly_model(spark, data_dir).withColumnRenamed("value_mw", "value"))
+    overlay = materialize(
+        rn.select_series(runs.filter(F.col("model_kind") == "intraday"), site=0, keys=("model_kind",)).drop(
+            "model_kind"
+        )
+    )
     if cutover is None:
         cutover = overlay.agg(F.min("init_time_utc")).first()[0]
         if cutover is None:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sunledger.functions.measures import utilisation
 from sunledger.operators import actuals as act
 from sunledger.operators import profile as prof
 from sunledger.session import use_utc
@@ -75,11 +77,11 @@ def daylight_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_extreme_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best and worst month by utilisation and the peak hour by generation."""
-    return prof.extreme_periods(
-        monthly_generation_profile(spark, data_dir),
-        hourly_generation_profile(spark, data_dir),
-        month_metric="mean_utilisation",
-        hour_metric="mean_generation_mw",
+    return prof.extreme_periods_of(
+        national_table(spark, data_dir),
+        "end_datetime_utc",
+        month_metric=utilisation("generation_mw", "capacity_mwp"),
+        hour_metric=F.col("generation_mw"),
     )
 
 

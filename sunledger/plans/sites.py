@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sunledger.operators import actuals as act
 from sunledger.operators import profile as prof
@@ -85,13 +86,8 @@ def fleet_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_extreme_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best and worst month and the peak hour of mean fleet generation."""
-    fleet = fleet_total_series(spark, data_dir)
-    return prof.extreme_periods(
-        prof.fleet_profile(fleet, "month"),
-        prof.fleet_profile(fleet, "hour"),
-        month_metric="mean_fleet_generation_mw",
-        hour_metric="mean_fleet_generation_mw",
-    )
+    metric = F.col("fleet_generation_mw")
+    return prof.extreme_periods_of(fleet_total_series(spark, data_dir), "datetime_gmt", metric, metric)
 
 
 def approx_site_generation_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

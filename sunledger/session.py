@@ -38,6 +38,7 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
     }
     conf.update(extra_conf or {})
@@ -72,3 +73,20 @@ def shared_work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{shared_work_root(spark)}/sunledger/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` that several branches of a plan consume.
+
+    Writes ``df`` once to the shared checkpoint folder (a reliable checkpoint:
+    it survives the loss of the executors that computed it) and returns a
+    DataFrame reading it back.  Without a checkpoint folder the plan is
+    returned unchanged and Spark recomputes the shared part per branch.
+    """
+    try:
+        shared_work_root(df.sparkSession)
+    except RuntimeError:
+        return df
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(shared_work_root(df.sparkSession))
+    return df.checkpoint(eager=True)
