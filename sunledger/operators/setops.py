@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 INIT = "forecasting_creation_datetime_utc"
@@ -49,43 +49,30 @@ def concat_disjoint(a: DataFrame, b: DataFrame, init: str = INIT, report_limit:
     return a.unionByName(b)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    cond: Column | None = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return left.join(right, cond, "inner")
-
-
 def merge_variants(a: DataFrame, b: DataFrame, init: str = INIT) -> DataFrame:
     """Append two variants, dropping runs of ``b`` identical to ``a``'s run at the same init.
 
-    A run is the set of its distinct rows (nulls equal).  Identity is decided
-    by counting: the runs are equal when both have the same number of
-    distinct rows and all of them match null-safely, so no run is ever
-    gathered into a list.  Returns ``variant`` ('a' or 'b') and the run rows.
+    A run is the set of its distinct rows (nulls equal).  One chain: the
+    tagged rows of both variants are grouped on every column (grouping
+    treats nulls as equal), which also removes exact repeats; a window over
+    each init's rows (one run from each side) compares the sets by counting
+    -- equal when both hold the same number of rows and every row is in
+    both.  Returns ``variant`` ('a' or 'b') and the run rows.
     """
     cols = [init, *RUN_VALUE_COLUMNS]
-    ra = a.select(*cols).distinct()
-    rb = b.select(*cols).distinct()
-    na = ra.groupBy(init).agg(F.count("*").alias("_na"))
-    nb = rb.groupBy(init).agg(F.count("*").alias("_nb"))
-    matched = (
-        _null_safe_join(ra.alias("x"), rb.alias("y"), cols)
-        .select(F.col(f"x.{init}").alias(init))
-        .groupBy(init)
-        .agg(F.count("*").alias("_nm"))
-    )
-    identical = (
-        na.join(nb, init)
-        .join(matched, init)
-        .filter((F.col("_na") == F.col("_nb")) & (F.col("_nb") == F.col("_nm")))
-        .select(init)
+    tagged = a.select(*cols, F.lit("a").alias("_v")).unionByName(b.select(*cols, F.lit("b").alias("_v")))
+    rows = tagged.groupBy(*cols).agg(
+        F.bool_or(F.col("_v") == "a").alias("_in_a"), F.bool_or(F.col("_v") == "b").alias("_in_b")
     )
-    kept_b = rb.join(identical, init, "left_anti")
-    return ra.select(F.lit("a").alias("variant"), *cols).unionByName(
-        kept_b.select(F.lit("b").alias("variant"), *cols)
+    run = Window.partitionBy(init)
+    n_a = F.sum(F.col("_in_a").cast("int")).over(run)
+    n_b = F.sum(F.col("_in_b").cast("int")).over(run)
+    n_both = F.sum((F.col("_in_a") & F.col("_in_b")).cast("int")).over(run)
+    flagged = rows.withColumn("_same", (n_a == n_b) & (n_b == n_both))
+    variants = F.array(
+        F.when(F.col("_in_a"), F.lit("a")), F.when(F.col("_in_b") & ~F.col("_same"), F.lit("b"))
     )
+    return flagged.select(F.explode(F.filter(variants, lambda v: v.isNotNull())).alias("variant"), *cols)
 
 
 def splice_history(history: DataFrame, blended: DataFrame, cutover: dt.datetime, init: str = "init_time_utc") -> DataFrame:
