@@ -277,3 +277,27 @@ def test_time_range_and_quantile_helpers(spark):
     assert convert_label_style("p10 7.0 Hour Forecast", "compact") == "p10 7 Hour Forecast"
     assert convert_label_style("7 Hour Forecast", "decimal") == "7.0 Hour Forecast"
     assert convert_label_style("Init Time", "decimal") == "Init Time"
+
+
+def test_blend_lies_between_its_inputs(spark, data_root):
+    # on real runs: every weighted cell with both inputs present lies between base and overlay
+    raw = spark.read.parquet(f"{data_root}/sf0.01/model_runs.parquet")
+    cells = bl.raw_blend_cells(raw)
+    runs = bl.resolve_runs(cells)
+    blended = bl.explode_runs(bl.blend_runs(runs, bl.base_pairs(cells), refill_zero_horizon=False))
+    inputs = runs.select("backtest_id", "init_time_utc", F.explode("cells").alias("horizon_mins", "c"))
+    joined = blended.join(inputs, ["backtest_id", "init_time_utc", "horizon_mins"]).filter(
+        F.col("horizon_mins").isin(420, 450, 480) & F.col("c.base_pred").isNotNull() & F.col("c.overlay_pred").isNotNull()
+    )
+    lo = F.least("c.base_pred", "c.overlay_pred")
+    hi = F.greatest("c.base_pred", "c.overlay_pred")
+    assert joined.count() > 0
+    assert joined.filter((F.col("pred") < lo - 1e-9) | (F.col("pred") > hi + 1e-9)).count() == 0
+
+
+def test_mae_bounds_mbe(spark, data_root):
+    from sunledger.plans import evaluation
+
+    for scale in ("sf0.01", "odd"):
+        scores = evaluation.compare_models_by_horizon(spark, f"{data_root}/{scale}")
+        assert scores.filter(F.col("mae") < F.abs("mbe") - 1e-9).count() == 0
