@@ -60,3 +60,44 @@ def test_incomplete_runs_are_dropped(spark):
     shards = spark.createDataFrame(rows, "shard_file string, init_text string, pred double, p10 double, p90 double")
     out = hr.assemble_hourly(shards).orderBy("horizon_mins").collect()
     assert [(r["init_time_utc"].hour, r["horizon_mins"], r["value"]) for r in out] == [(0, 0, 0.1), (0, 60, 0.2)]
+
+
+def test_spliced_product_history_and_blend(spark, data_root):
+    # history rows are the hourly model as it is; blended rows follow the blend rule against the
+    # pooled intraday series (checked cell by cell away from horizon 0, which the refill may change)
+    from sunledger.operators import runs as rn
+
+    data_dir = f"{data_root}/sf0.01"
+    cutover = dt.datetime(2019, 1, 15, 12, tzinfo=dt.timezone.utc)
+    spliced = h.build_spliced_backtest(spark, data_dir, cutover=cutover)
+    hourly = h.prepare_hourly_model(spark, data_dir).filter(F.col("quantile") == "pred")
+    intraday = rn.select_series(
+        spark.read.parquet(f"{data_dir}/model_runs.parquet").filter(F.col("model_kind") == "intraday"),
+        keys=("model_kind",),
+    ).filter(F.col("quantile") == "pred")
+    rows = spliced.select(
+        "experiment",
+        F.col("forecasting_creation_datetime_utc").alias("init_time_utc"),
+        ((F.unix_seconds("end_datetime_utc") - F.unix_seconds("forecasting_creation_datetime_utc")) / 60)
+        .cast("int").alias("horizon_mins"),
+        "generation_mw",
+    )
+    cmp = rows.join(hourly, ["experiment", "init_time_utc", "horizon_mins"]).join(
+        intraday.select("init_time_utc", "horizon_mins", F.col("value").alias("ov")),
+        ["init_time_utc", "horizon_mins"],
+        "left",
+    )
+    before = cmp.filter(F.col("init_time_utc") < F.lit(cutover))
+    assert before.count() > 0
+    assert before.filter(~F.col("generation_mw").eqNullSafe(F.col("value_mw"))).count() == 0
+    after = cmp.filter((F.col("init_time_utc") >= F.lit(cutover)) & (F.col("horizon_mins") > 0))
+    w = F.when(F.col("horizon_mins") == 420, 0.75).when(F.col("horizon_mins") == 450, 0.5).when(
+        F.col("horizon_mins") == 480, 0.25
+    )
+    expected = (
+        F.when(F.col("ov").isNull(), F.col("value_mw"))
+        .when(w.isNotNull(), w * F.col("ov") + (1 - w) * F.col("value_mw"))
+        .otherwise(F.col("ov"))
+    )
+    assert after.count() > 0
+    assert after.filter(F.abs(F.col("generation_mw") - expected) > 1e-6).count() == 0
