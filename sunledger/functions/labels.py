@@ -95,12 +95,18 @@ def shard_year(shard_file: Column | str) -> Column:
     return F.regexp_extract(_col(shard_file), _SHARD_PATTERN, 2).cast("int")
 
 
+def parse_label_text(label: str) -> tuple[str, int] | None:
+    """(quantile, horizon minutes) of a wide column name, or None if it is not a forecast label."""
+    m = re.fullmatch(_LABEL_PATTERN.strip("^$"), label)
+    if not m:
+        return None
+    return (m.group(1) or "pred", round(float(m.group(2)) * 60))
+
+
 def convert_label_style(label: str, style: str) -> str:
     """Rewrite a wide column label in another style ('decimal' ``7.0`` or 'compact' ``7``).
 
     Labels that are not forecast labels are returned unchanged.
     """
-    m = re.fullmatch(r"(?:(p10|p90) )?([0-9]+(?:\.[0-9]+)?) Hour Forecast", label)
-    if not m:
-        return label
-    return format_label(m.group(1) or "pred", round(float(m.group(2)) * 60), style)
+    parsed = parse_label_text(label)
+    return label if parsed is None else format_label(parsed[0], parsed[1], style)

@@ -195,7 +195,9 @@ def blend_audit(
 def export_wide_forecast(spark: SparkSession, data_dir: str, style: str = "decimal") -> DataFrame:
     """National series in the wide layout: one row per (backtest, model kind, init)."""
     series = select_national_series(spark, data_dir)
-    return rs.to_wide(series, keys=["backtest_id", "model_kind"], style=style)
+    cells = rn.series_cells(model_runs(spark, data_dir), site=0)
+    labels = rs.wide_labels(cells, style, value_column="hindcast")
+    return rs.to_wide(series, keys=["backtest_id", "model_kind"], style=style, labels=labels)
 
 
 def write_wide_forecast(wide: DataFrame, path: str) -> None:
