@@ -138,3 +138,16 @@ def align_sites_to_grid(
         "datetime_gmt",
         *[F.when(F.col("found").isNull(), fill).otherwise(F.col(f"found.{c}")).alias(c) for c in MEASURES],
     )
+
+
+def merge_readings(current: DataFrame, arriving: DataFrame, keys: Sequence[str] = ("gsp_id", "datetime_gmt")) -> DataFrame:
+    """Merge newly fetched readings into a readings table; the latest ``updated_gmt`` wins per key.
+
+    Both sides carry ``updated_gmt`` and the three measures.  A revision
+    older than the stored one changes nothing, and merging the same batch
+    twice gives the same table, so a failed merge can simply be rerun.
+    """
+    cols = [*keys, "updated_gmt", *MEASURES]
+    return latest_revision(
+        current.select(*cols).unionByName(arriving.select(*cols)), keys=list(keys), value_columns=list(MEASURES)
+    )

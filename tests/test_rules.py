@@ -301,3 +301,15 @@ def test_mae_bounds_mbe(spark, data_root):
     for scale in ("sf0.01", "odd"):
         scores = evaluation.compare_models_by_horizon(spark, f"{data_root}/{scale}")
         assert scores.filter(F.col("mae") < F.abs("mbe") - 1e-9).count() == 0
+
+
+def test_merge_readings_keeps_latest_revision(spark):
+    cur = spark.createDataFrame([(_t(30), 0, 1.0, 10.0, 20.0, _t(100))], READINGS)
+    new = spark.createDataFrame(
+        [(_t(30), 0, 2.0, 10.0, 20.0, _t(50)), (_t(30), 0, 3.0, 10.0, 20.0, _t(200)), (_t(60), 0, None, 10.0, 20.0, _t(10))],
+        READINGS,
+    )
+    merged = act.merge_readings(cur, new)
+    again = act.merge_readings(merged, new)
+    got = sorted((_utc(r["datetime_gmt"]), r["generation_mw"]) for r in again.collect())
+    assert got == [(_t(30), 3.0), (_t(60), None)]
