@@ -62,3 +62,22 @@ def test_overlay_window_matches_sql(spark, data_root):
     for scale in ("sf0.001", "odd"):
         data_dir = f"{data_root}/{scale}"
         assert_same(e.forecast_overlay_window(spark, data_dir), e.FORECAST_OVERLAY_WINDOW_SQL, data_dir)
+
+
+def test_common_inits_and_min_end_options(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from sunledger.plans.national import latest_national_readings
+    from sunledger.plans.published import published
+
+    data_dir = f"{data_root}/sf0.01"
+    pub = published(spark, data_dir)
+    actuals = latest_national_readings(spark, data_dir)
+    common = ev.common_init_times(pub)
+    direct = ev.error_by_horizon(pub.join(common, "forecasting_creation_datetime_utc", "left_semi"), actuals)
+    option = ev.error_by_horizon(pub, actuals, common_inits=True)
+    assert direct.exceptAll(option).count() == 0 and option.exceptAll(direct).count() == 0
+    cut = pub.agg(F.min("end_datetime_utc")).first()[0] + dt.timedelta(hours=12)
+    later = ev.error_by_horizon(pub, actuals, min_end=cut)
+    filtered = ev.error_by_horizon(pub.filter(F.col("end_datetime_utc") >= F.lit(cut)), actuals)
+    assert later.exceptAll(filtered).count() == 0 and filtered.exceptAll(later).count() == 0
