@@ -209,6 +209,22 @@ def import_wide_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.to_long(export_wide_forecast(spark, data_dir), keys=["backtest_id", "model_kind"])
 
 
+# Jobs of this module that take (spark, data_dir) and return a DataFrame.
+JOBS = (
+    "compile_hindcast_cube",
+    "raw_run_inventory",
+    "select_national_series",
+    "merge_and_blend_runs",
+    "format_published_forecast",
+    "build_blended_backtest",
+    "backtest_scorecard",
+    "publish_forecast_version",
+    "blend_audit",
+    "export_wide_forecast",
+    "import_wide_forecast",
+)
+
+
 # --- The same questions as DuckDB SQL over the input tables (as views), used by the tests ---
 
 COMPILE_HINDCAST_CUBE_SQL = """

@@ -52,6 +52,16 @@ def forecast_overlay_window(
     return ev.forecast_overlay(pub, national_table(spark, data_dir), init, span)
 
 
+# Jobs of this module that take (spark, data_dir) and return a DataFrame.
+JOBS = (
+    "forecast_errors",
+    "compare_models_by_horizon",
+    "error_band_summary",
+    "shifted_run_mae",
+    "forecast_overlay_window",
+)
+
+
 # --- The same questions as DuckDB SQL over the input tables (as views), used by the tests ---
 
 

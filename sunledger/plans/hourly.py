@@ -105,6 +105,17 @@ def build_spliced_backtest(
     return bl.publish_runs(spliced, latest_national_readings(spark, data_dir), keys=keys)
 
 
+# Jobs of this module that take (spark, data_dir) and return a DataFrame.
+JOBS = (
+    "assemble_hourly_shards",
+    "interpolate_half_hourly",
+    "denormalise_hourly_forecast",
+    "prepare_hourly_model",
+    "hourly_model_scorecard",
+    "build_spliced_backtest",
+)
+
+
 # --- The same questions as DuckDB SQL over the input tables (as views), used by the tests ---
 
 HOURLY_CTE = """

@@ -85,6 +85,20 @@ def national_extreme_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Jobs of this module that take (spark, data_dir) and return a DataFrame.
+JOBS = (
+    "format_national_actuals",
+    "describe_national_generation",
+    "capacity_growth_rate",
+    "yearly_energy",
+    "yearly_energy_change",
+    "monthly_generation_profile",
+    "hourly_generation_profile",
+    "daylight_hours",
+    "national_extreme_periods",
+)
+
+
 # --- The same questions as DuckDB SQL over the input tables (as views), used by the tests ---
 
 # National readings reduced to the latest revision of each period end.

@@ -162,6 +162,27 @@ def merge_backtest_variants(spark: SparkSession, data_dir: str, a: str | None =
     return setops.merge_variants(_file(pub, a), _file(pub, b))
 
 
+# Jobs of this module that take (spark, data_dir) and return a DataFrame.
+JOBS = (
+    "find_init_gaps",
+    "gap_length_histogram",
+    "rows_per_init_year",
+    "horizon_histogram",
+    "daily_mean_capacity",
+    "daily_row_counts",
+    "nth_init_run",
+    "forecast_integrity_summary",
+    "central_forecast_only",
+    "run_trace",
+    "unexpected_horizon_rows",
+    "null_profile",
+    "published_quality_report",
+    "common_init_times",
+    "concat_disjoint_backtests",
+    "merge_backtest_variants",
+)
+
+
 # --- The same questions as DuckDB SQL over the input tables (as views), used by the tests ---
 
 HOURS_SQL = "(epoch_us(end_datetime_utc) - epoch_us(forecasting_creation_datetime_utc)) / 3600000000.0"

@@ -96,6 +96,24 @@ def approx_site_generation_quartiles(spark: SparkSession, data_dir: str) -> Data
     return prof.approx_quartiles(read_table(spark, data_dir, "site_readings"))
 
 
+# Jobs of this module that take (spark, data_dir) and return a DataFrame.
+JOBS = (
+    "build_site_actuals_grid",
+    "site_cube_summary",
+    "site_summary",
+    "active_site_count",
+    "top_sites_by_generation",
+    "top_site_contribution_share",
+    "fleet_total_series",
+    "fleet_hourly_profile",
+    "fleet_monthly_profile",
+    "fleet_yearly",
+    "fleet_yearly_change",
+    "fleet_extreme_periods",
+    "approx_site_generation_quartiles",
+)
+
+
 # --- The same questions as DuckDB SQL over the input tables (as views), used by the tests ---
 
 # The site x time grid, filled with an ASOF join (an independent method).
