@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.time import add_minutes
@@ -55,6 +55,15 @@ def _time_bounds(readings: DataFrame) -> tuple[dt.datetime, dt.datetime]:
     return row["s"], row["e"]
 
 
+def _slots(first: Column, end: Column, per_chunk: int) -> Column:
+    """Slot indices ``first .. end - 1`` as an array of chunks of at most ``per_chunk`` (no huge arrays)."""
+    chunk = F.sequence(F.floor(first / per_chunk), F.floor((end - 1) / per_chunk))
+    return F.transform(
+        chunk,
+        lambda c: F.sequence(F.greatest(first, c * per_chunk), F.least(end - 1, c * per_chunk + per_chunk - 1)),
+    )
+
+
 def align_sites_to_grid(
     readings: DataFrame,
     sites: Sequence[int] = tuple(range(318)),
@@ -75,12 +84,13 @@ def align_sites_to_grid(
 
     Plan: the readings are reduced to the latest revision (one aggregation,
     combined map-side); which sites have a first or second slot comes from a
-    narrow scan filtered to those two instants; the grid cells are generated
-    in parallel from ``spark.range`` (no cross join) and unioned with the
-    readings; one window per site carries the last reading forward.  After
-    de-duplication a site holds at most one reading per slot, so a window
-    partition is bounded by the grid span, whatever share of the raw rows a
-    site has.  ``start``/``end`` default to the earliest and latest reading.
+    narrow scan filtered to those two instants.  One window per site over the
+    *readings only* (at most one per slot after de-duplication) finds where
+    each reading stops standing; every reading then generates the grid slots
+    it covers, day-sized chunk by chunk, and sites without a first slot
+    generate fill slots.  The grid cells themselves are produced where they
+    are written and never shuffled.  ``start``/``end`` default to the
+    earliest and latest reading time.
     """
     spark: SparkSession = readings.sparkSession
     if start is None or end is None:
@@ -90,6 +100,7 @@ def align_sites_to_grid(
     sites = [int(s) for s in sites]
     step_us = step_minutes * 60_000_000
     n_slots = int((end - start) // dt.timedelta(minutes=step_minutes)) + 1
+    per_day = max(1, (24 * 60) // step_minutes)
     start_lit = F.lit(start).cast("timestamp")
     second_lit = F.lit(start + dt.timedelta(minutes=step_minutes)).cast("timestamp")
     in_scope = readings.filter(F.col("gsp_id").isin(sites))
@@ -106,37 +117,42 @@ def align_sites_to_grid(
         value_columns=list(MEASURES),
     ).join(first_slots, "gsp_id")
     payload = F.struct(*[F.col(c) for c in MEASURES])
-    as_read = F.struct(F.col("datetime_gmt").alias("t"), F.lit(1).alias("kind"), payload.alias("reading"))
-    copied = F.struct(start_lit.alias("t"), F.lit(0).alias("kind"), payload.alias("reading"))
+    as_read = F.struct(F.col("datetime_gmt").alias("t"), payload.alias("reading"))
+    copied = F.struct(start_lit.alias("t"), payload.alias("reading"))
     stands = F.when(
         ~F.col("has_first") & (F.col("datetime_gmt") == second_lit), F.array(as_read, copied)
     ).otherwise(F.array(as_read))
     obs = obs.select("gsp_id", F.explode(stands).alias("o")).select(
-        "gsp_id", F.col("o.t").alias("datetime_gmt"), F.col("o.kind").alias("kind"), F.col("o.reading").alias("reading")
+        "gsp_id", F.col("o.t").alias("t"), F.col("o.reading").alias("reading")
     )
 
-    # The grid itself: sites x slots generated in parallel, one id per cell.
-    site_array = F.array(*[F.lit(s) for s in sites])
-    cell = F.col("id")
-    slot = F.timestamp_micros(F.unix_micros(start_lit) + (cell % n_slots) * F.lit(step_us))
-    grid = spark.range(0, len(sites) * n_slots).select(
-        F.element_at(site_array, F.floor(cell / n_slots).cast("int") + 1).alias("gsp_id"),
-        slot.alias("datetime_gmt"),
-        F.lit(2).alias("kind"),
-        F.lit(None).cast(obs.schema["reading"].dataType).alias("reading"),
-    )
-
-    as_of = Window.partitionBy("gsp_id").orderBy("datetime_gmt", "kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    filled = grid.unionByName(obs).withColumn("found", F.last("reading", ignorenulls=True).over(as_of)).filter(
-        F.col("kind") == 2
-    )
+    # Slot index of a time: the first grid slot at or after it.
+    def slot_at_or_after(ts: Column) -> Column:
+        return F.ceil((F.unix_micros(ts) - F.unix_micros(start_lit)) / F.lit(step_us)).cast("long")
+
+    nxt = F.lead("t").over(Window.partitionBy("gsp_id").orderBy("t"))
+    covered = obs.select(
+        "gsp_id",
+        "reading",
+        slot_at_or_after(F.col("t")).alias("_first"),
+        F.coalesce(slot_at_or_after(nxt), F.lit(n_slots).cast("long")).alias("_end"),
+    ).filter(F.col("_first") < F.col("_end"))
+    live = covered.select("gsp_id", "reading", F.explode(_slots(F.col("_first"), F.col("_end"), per_day)).alias("_c"))
+    live = live.select("gsp_id", "reading", F.explode("_c").alias("_slot"))
+
+    # Sites without a first or second slot (or without readings): fill only.
+    site_list = spark.createDataFrame([(s_,) for s_ in sites], "gsp_id int")
+    dead = site_list.join(first_slots, "gsp_id", "left_anti")
+    none = F.lit(None).cast(obs.schema["reading"].dataType)
+    filler = dead.select("gsp_id", none.alias("reading"), F.explode(_slots(F.lit(0).cast("long"), F.lit(n_slots).cast("long"), per_day)).alias("_c"))
+    filler = filler.select("gsp_id", "reading", F.explode("_c").alias("_slot"))
+
+    cells = live.unionByName(filler)
     fill = F.lit(float(fill_value)).cast("double")
-    return filled.select(
+    return cells.select(
         F.col("gsp_id").cast("int").alias("gsp_id"),
-        "datetime_gmt",
-        *[F.when(F.col("found").isNull(), fill).otherwise(F.col(f"found.{c}")).alias(c) for c in MEASURES],
+        F.timestamp_micros(F.unix_micros(start_lit) + F.col("_slot") * F.lit(step_us)).alias("datetime_gmt"),
+        *[F.when(F.col("reading").isNull(), fill).otherwise(F.col(f"reading.{c}")).alias(c) for c in MEASURES],
     )
 
 
