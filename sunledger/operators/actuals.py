@@ -144,7 +144,8 @@ def align_sites_to_grid(
     site_list = spark.createDataFrame([(s_,) for s_ in sites], "gsp_id int")
     dead = site_list.join(first_slots, "gsp_id", "left_anti")
     none = F.lit(None).cast(obs.schema["reading"].dataType)
-    filler = dead.select("gsp_id", none.alias("reading"), F.explode(_slots(F.lit(0).cast("long"), F.lit(n_slots).cast("long"), per_day)).alias("_c"))
+    all_slots = _slots(F.lit(0).cast("long"), F.lit(n_slots).cast("long"), per_day)
+    filler = dead.select("gsp_id", none.alias("reading"), F.explode(all_slots).alias("_c"))
     filler = filler.select("gsp_id", "reading", F.explode("_c").alias("_slot"))
 
     cells = live.unionByName(filler)
@@ -156,7 +157,9 @@ def align_sites_to_grid(
     )
 
 
-def merge_readings(current: DataFrame, arriving: DataFrame, keys: Sequence[str] = ("gsp_id", "datetime_gmt")) -> DataFrame:
+def merge_readings(
+    current: DataFrame, arriving: DataFrame, keys: Sequence[str] = ("gsp_id", "datetime_gmt")
+) -> DataFrame:
     """Merge newly fetched readings into a readings table; the latest ``updated_gmt`` wins per key.
 
     Both sides carry ``updated_gmt`` and the three measures.  A revision

@@ -75,7 +75,9 @@ def _utc_literal(value: dt.datetime) -> Column:
     return F.lit(value).cast("timestamp")
 
 
-def raw_blend_cells(raw: DataFrame, base_kind: str = "day_ahead", overlay_kind: str = "intraday", site: int = 0) -> DataFrame:
+def raw_blend_cells(
+    raw: DataFrame, base_kind: str = "day_ahead", overlay_kind: str = "intraday", site: int = 0
+) -> DataFrame:
     """National cells of the two model kinds with a ``role`` of 'base' or 'overlay'."""
     cells = series_cells(raw, site=site).filter(F.col("model_kind").isin(base_kind, overlay_kind))
     role = F.when(F.col("model_kind") == base_kind, F.lit("base")).otherwise(F.lit("overlay"))
@@ -186,7 +188,8 @@ def blend_runs(
             F.when(p[f"has_{q}"], blend_value(cell[f"base_{q}"], cell[f"overlay_{q}"], w)).alias(q)
             for q in QUANTILES
         ]
-        return F.struct(p["horizon_mins"].alias("horizon_mins"), *[p[f"has_{q}"].alias(f"has_{q}") for q in QUANTILES], *values)
+        flags = [p[f"has_{q}"].alias(f"has_{q}") for q in QUANTILES]
+        return F.struct(p["horizon_mins"].alias("horizon_mins"), *flags, *values)
 
     blended = kept.join(pairs, keys).select(*run, F.transform("pairs", blend_pair).alias("horizons"))
     if not refill_zero_horizon:
@@ -233,7 +236,8 @@ def refill_zero_horizon_from_previous(
 def explode_runs(runs: DataFrame, keys: Sequence[str] = ("backtest_id",)) -> DataFrame:
     """Run-level rows to one row per (run, horizon) with quantiles side by side."""
     run = [*keys, "init_time_utc"]
-    return runs.select(*run, F.explode("horizons").alias("_h")).select(*run, *[F.col(f"_h.{f}").alias(f) for f in HORIZON_FIELDS])
+    exploded = runs.select(*run, F.explode("horizons").alias("_h"))
+    return exploded.select(*run, *[F.col(f"_h.{f}").alias(f) for f in HORIZON_FIELDS])
 
 
 def blended_runs_from_raw(
@@ -292,7 +296,9 @@ def publish_runs(
     return _published_rows(rows, keys, "init_time_utc", period_minutes, anchor)
 
 
-def _published_rows(rows: DataFrame, keys: Sequence[str], init_column: str, period_minutes: int, anchor: str) -> DataFrame:
+def _published_rows(
+    rows: DataFrame, keys: Sequence[str], init_column: str, period_minutes: int, anchor: str
+) -> DataFrame:
     at = add_minutes(init_column, F.col("horizon_mins"))
     if anchor == "end":
         end, start = at, add_minutes(at, -period_minutes)

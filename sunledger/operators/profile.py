@@ -136,7 +136,9 @@ def _extreme(df: DataFrame, key: str, metric: str, kind: str, highest: bool) ->
     k = F.col(key)
     ranked = F.struct(m.alias("m"), (-k).alias("k")) if highest else F.struct((-m).alias("m"), (-k).alias("k"))
     pick = F.max_by(F.struct(k.alias("period"), m.alias("value")), F.when(m.isNotNull(), ranked))
-    return F.struct(F.lit(kind).alias("kind"), pick.getField("period").alias("period"), pick.getField("value").alias("value"))
+    return F.struct(
+        F.lit(kind).alias("kind"), pick.getField("period").alias("period"), pick.getField("value").alias("value")
+    )
 
 
 def extreme_periods(
@@ -164,7 +166,9 @@ def extreme_periods_of(series: DataFrame, ts: str, month_metric: Column, hour_me
     the smallest month or hour; periods whose mean is NULL are not ranked).
     """
     t = F.col(ts)
-    keyed = series.select(F.month(t).alias("month"), F.hour(t).alias("hour"), month_metric.alias("_mm"), hour_metric.alias("_hm"))
+    keyed = series.select(
+        F.month(t).alias("month"), F.hour(t).alias("hour"), month_metric.alias("_mm"), hour_metric.alias("_hm")
+    )
     means = keyed.groupingSets([["month"], ["hour"]], "month", "hour").agg(
         F.avg("_mm").alias("_m"), F.avg("_hm").alias("_h"), F.grouping("hour").alias("_by_month")
     )
@@ -175,7 +179,11 @@ def extreme_periods_of(series: DataFrame, ts: str, month_metric: Column, hour_me
         m, k = F.col(metric), F.col(key)
         rank = F.struct(m if highest else -m, -k)
         best = F.max_by(F.struct(k.alias("period"), m.alias("value")), F.when(scope & m.isNotNull(), rank))
-        return F.struct(F.lit(kind).alias("kind"), best["period"].cast("int").alias("period"), best["value"].cast("double").alias("value"))
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            best["period"].cast("int").alias("period"),
+            best["value"].cast("double").alias("value"),
+        )
 
     return means.agg(
         F.array(
@@ -230,7 +238,9 @@ def top_sites(sites: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def contribution_share(sites: DataFrame, ks: Sequence[int] = (10, 50, 100), exclude_sites: Sequence[int] = ()) -> DataFrame:
+def contribution_share(
+    sites: DataFrame, ks: Sequence[int] = (10, 50, 100), exclude_sites: Sequence[int] = ()
+) -> DataFrame:
     """Percentage of the summed mean generation held by the top k sites, per k.
 
     Ranks one row per site (a site-level window, bounded by the site count).

@@ -119,7 +119,9 @@ def null_profile(df: DataFrame) -> DataFrame:
         F.count("*").alias("_rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"_m{i}") for i, c in enumerate(cols)],
     )
-    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_m{i}").alias("missing")) for i, c in enumerate(cols)])
+    entries = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(f"_m{i}").alias("missing")) for i, c in enumerate(cols)]
+    )
     cells = F.col("_rows") * F.lit(len(cols))
     return counts.select(F.inline(entries), cells.alias("_cells")).select(
         "column_name",
@@ -148,7 +150,9 @@ def run_trace(published: DataFrame, source_file: str, init: dt.datetime) -> Data
     ).orderBy("end_datetime_utc")
 
 
-def quality_report(published: DataFrame, lo_hours: float = 0, hi_hours: float = 48, step_minutes: int = 30) -> DataFrame:
+def quality_report(
+    published: DataFrame, lo_hours: float = 0, hi_hours: float = 48, step_minutes: int = 30
+) -> DataFrame:
     """One line per file: rows, inits, gaps, missing cells, repeated rows, odd horizons.
 
     A single chain over one scan: exact copies are counted map-side

@@ -75,7 +75,9 @@ def merge_variants(a: DataFrame, b: DataFrame, init: str = INIT) -> DataFrame:
     return flagged.select(F.explode(F.filter(variants, lambda v: v.isNotNull())).alias("variant"), *cols)
 
 
-def splice_history(history: DataFrame, blended: DataFrame, cutover: dt.datetime, init: str = "init_time_utc") -> DataFrame:
+def splice_history(
+    history: DataFrame, blended: DataFrame, cutover: dt.datetime, init: str = "init_time_utc"
+) -> DataFrame:
     """``history`` strictly before ``cutover``, ``blended`` from it on."""
     if cutover.tzinfo is None:
         cutover = cutover.replace(tzinfo=dt.timezone.utc)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -75,7 +75,7 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_root(spark)}/sunledger/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` that several branches of a plan consume.
 
     Writes ``df`` once to the shared checkpoint folder (a reliable checkpoint:
