@@ -13,6 +13,7 @@ from sunledger.functions.labels import (
 from sunledger.functions.measures import pct_change, utilisation
 from sunledger.functions.time import (
     add_minutes,
+    calendar_fields,
     hours_between,
     minutes_between,
     month_name,
@@ -22,6 +23,7 @@ from sunledger.functions.time import (
 __all__ = [
     "OUTPUT_LABEL_QUANTILES",
     "add_minutes",
+    "calendar_fields",
     "experiment_of_shard",
     "format_label",
     "hours_between",

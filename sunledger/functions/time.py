@@ -48,3 +48,20 @@ def add_minutes(ts: Column | str, minutes: Column | str | int) -> Column:
 def month_name(ts: Column | str) -> Column:
     """English month name of a timestamp ('January' ...)."""
     return F.date_format(_col(ts), "MMMM")
+
+
+def calendar_fields(ts: Column | str) -> Column:
+    """Struct of the UTC calendar fields of a period end used by the profiles.
+
+    date, hour, month, year, day_of_year, day_name ('Monday' ...), month_name.
+    """
+    t = _col(ts)
+    return F.struct(
+        F.to_date(t).alias("date"),
+        F.hour(t).alias("hour"),
+        F.month(t).alias("month"),
+        F.year(t).alias("year"),
+        F.dayofyear(t).alias("day_of_year"),
+        F.date_format(t, "EEEE").alias("day_name"),
+        F.date_format(t, "MMMM").alias("month_name"),
+    )

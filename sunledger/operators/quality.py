@@ -232,3 +232,12 @@ def raw_inventory(raw: DataFrame, keys=("backtest_id", "model_kind")) -> DataFra
         F.col("off_grid_cells").cast("bigint").alias("off_grid_cells"),
         "sites",
     )
+
+
+def order_forecast(df: DataFrame, init: str = INIT, end: str = "end_datetime_utc") -> DataFrame:
+    """Published rows in init order, then horizon order: for sinks and inspection only.
+
+    A global sort (range-partitioned, so it scales); plans never sort
+    between operators.
+    """
+    return df.orderBy(init, end)

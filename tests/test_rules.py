@@ -313,3 +313,15 @@ def test_merge_readings_keeps_latest_revision(spark):
     again = act.merge_readings(merged, new)
     got = sorted((_utc(r["datetime_gmt"]), r["generation_mw"]) for r in again.collect())
     assert got == [(_t(30), 3.0), (_t(60), None)]
+
+
+def test_calendar_fields_and_ordering(spark):
+    from sunledger.functions.time import calendar_fields
+
+    df = spark.createDataFrame([(dt.datetime(2024, 2, 29, 23, 30, tzinfo=UTC),)], "t timestamp")
+    f = df.select(calendar_fields("t").alias("f")).first()["f"]
+    assert (f["date"], f["hour"], f["month"], f["year"], f["day_of_year"], f["day_name"], f["month_name"]) == (
+        dt.date(2024, 2, 29), 23, 2, 2024, 60, "Thursday", "February"
+    )
+    pub = _published(spark, [(_t(30), _t(90), 1.0), (_t(0), _t(60), 2.0), (_t(0), _t(30), 3.0)])
+    assert [r["generation_mw"] for r in qa.order_forecast(pub).collect()] == [3.0, 2.0, 1.0]
