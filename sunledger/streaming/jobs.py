@@ -12,6 +12,8 @@
 * :func:`error_by_horizon_stream` keeps running error sums per model and
   horizon.  Each micro-batch writes its partial sums under its own batch id
   (overwritten on replay), and the scores are the sum of all partials.
+  :func:`compact_error_state` folds the partials up to a batch into a
+  snapshot, so reads stay small however long the stream runs.
 
 Exact duplicate rows are delivered inside one file (a file written twice
 over), and a file is always read whole within one micro-batch, so
@@ -100,7 +102,9 @@ def _merge_actuals(table_path: str, staging_root: str):
             merged = _resolve_latest(current.drop("date").unionByName(fresh.drop("date")))
         except AnalysisException:
             merged = fresh.drop("date")
-        staged = f"{staging_root}/batch={batch_id}"
+        # One staging folder, rebuilt by every batch (and by a replayed one)
+        # before the table partitions are replaced from it.
+        staged = f"{staging_root}/current"
         merged.withColumn("date", F.to_date("datetime_gmt")).write.mode("overwrite").parquet(staged)
         (
             spark.read.parquet(staged)
@@ -159,7 +163,7 @@ def _score_partials(actuals: DataFrame, partials_root: str):
             F.sum(error).alias("sum_error"),
             F.count(error).alias("n"),
         )
-        partial.write.mode("overwrite").parquet(f"{partials_root}/batch={batch_id}")
+        partial.write.mode("overwrite").parquet(f"{partials_root}/partials/batch={batch_id}")
 
     return score
 
@@ -188,17 +192,62 @@ def error_by_horizon_stream(
     _run(query, timeout_s)
 
 
-def read_error_by_horizon(spark: SparkSession, state_path: str) -> DataFrame:
-    """Running MAE and MBE per model and horizon from the partial sums written so far."""
-    partials = spark.read.parquet(state_path)
-    sums = partials.groupBy("model", "forecast_horizon_hours").agg(
-        F.sum("sum_abs_error").alias("a"), F.sum("sum_error").alias("e"), F.sum("n").alias("n")
+def _latest_snapshot(spark: SparkSession, state_path: str) -> int:
+    """Batch id covered by the newest snapshot, or -1 when there is none."""
+    try:
+        upto = spark.read.parquet(f"{state_path}/snapshots").agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        return -1
+    return -1 if upto is None else int(upto)
+
+
+def _current_partials(spark: SparkSession, state_path: str) -> DataFrame:
+    """The newest snapshot plus the partial sums written after it."""
+    upto = _latest_snapshot(spark, state_path)
+    partials = spark.read.parquet(f"{state_path}/partials").filter(F.col("batch") > upto).drop("batch")
+    if upto >= 0:
+        snapshot = spark.read.parquet(f"{state_path}/snapshots").filter(F.col("upto") == upto).drop("upto")
+        partials = partials.unionByName(snapshot)
+    return partials
+
+
+def _sum_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("model", "forecast_horizon_hours").agg(
+        F.sum("sum_abs_error").alias("sum_abs_error"), F.sum("sum_error").alias("sum_error"), F.sum("n").alias("n")
     )
+
+
+def compact_error_state(spark: SparkSession, state_path: str) -> int:
+    """Fold every partial written so far into a new snapshot; returns the batch it covers.
+
+    Partials are never removed; readers skip those a snapshot covers
+    (partition pruning on the batch id).  Safe while the stream runs: a
+    batch written after the fold is read as a partial.
+    """
+    upto = spark.read.parquet(f"{state_path}/partials").agg(F.max("batch")).first()[0]
+    prev = _latest_snapshot(spark, state_path)
+    if upto is None or int(upto) <= prev:
+        return prev
+    upto = int(upto)
+    fresh = spark.read.parquet(f"{state_path}/partials").filter(
+        (F.col("batch") > prev) & (F.col("batch") <= upto)
+    ).drop("batch")
+    if prev >= 0:
+        fresh = fresh.unionByName(
+            spark.read.parquet(f"{state_path}/snapshots").filter(F.col("upto") == prev).drop("upto")
+        )
+    _sum_partials(fresh).write.mode("overwrite").parquet(f"{state_path}/snapshots/upto={upto}")
+    return upto
+
+
+def read_error_by_horizon(spark: SparkSession, state_path: str) -> DataFrame:
+    """Running MAE and MBE per model and horizon from the snapshot and the partials after it."""
+    sums = _sum_partials(_current_partials(spark, state_path))
     return sums.select(
         "model",
         "forecast_horizon_hours",
-        F.try_divide(F.col("a"), F.col("n")).alias("mae"),
-        F.try_divide(F.col("e"), F.col("n")).alias("mbe"),
+        F.try_divide(F.col("sum_abs_error"), F.col("n")).alias("mae"),
+        F.try_divide(F.col("sum_error"), F.col("n")).alias("mbe"),
     )
 
 

@@ -63,8 +63,13 @@ def test_error_stream_matches_batch_after_replay(spark, data_root, scratch_dir):
         _arrive(pub, f"{scratch_dir}/landing", ["source_file", "forecasting_creation_datetime_utc"], i)
         jobs.error_by_horizon_stream(spark, f"{scratch_dir}/landing", actuals, f"{scratch_dir}/state", ckpt,
                                      timeout_s=300)
+        if i == 0:
+            assert jobs.compact_error_state(spark, f"{scratch_dir}/state") >= 0
     _forget_last_commit(ckpt)
     jobs.error_by_horizon_stream(spark, f"{scratch_dir}/landing", actuals, f"{scratch_dir}/state", ckpt,
                                  timeout_s=300)
     assert_same(jobs.read_error_by_horizon(spark, f"{scratch_dir}/state"),
                 evaluation.COMPARE_MODELS_BY_HORIZON_SQL, data_dir)
+    jobs.compact_error_state(spark, f"{scratch_dir}/state")
+    assert_same(jobs.read_error_by_horizon(spark, f"{scratch_dir}/state"),
+                evaluation.COMPARE_MODELS_BY_HORIZON_SQL, data_dir)
