@@ -215,14 +215,11 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_plans_stay_in_the_jvm(spark, data_root):
+def test_plans_stay_in_the_jvm(spark, data_root, capsys):
     data_dir = f"{data_root}/sf0.001"
     for job in (backtest.build_blended_backtest, backtest.backtest_scorecard):
-        plan = _plan(job(spark, data_dir))
+        job(spark, data_dir).explain(mode="formatted")
+        plan = capsys.readouterr().out
         assert "Python" not in plan and "ArrowEval" not in plan
         assert "PushedFilters: [IsNotNull(gsp_id), EqualTo(gsp_id,0)" in plan or "EqualTo(gsp_id,0)" in plan
 
