@@ -14,6 +14,7 @@ from sunledger.session import build_session
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the named job and write its result; returns the exit code."""
     parser = argparse.ArgumentParser(prog="sunledger")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="print the job names")

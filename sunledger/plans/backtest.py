@@ -29,6 +29,7 @@ INIT = "forecasting_creation_datetime_utc"
 
 
 def model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw model output table, read with its declared schema (session pinned to UTC)."""
     use_utc(spark)
     return read_table(spark, data_dir, "model_runs")
 
@@ -201,6 +202,7 @@ def export_wide_forecast(spark: SparkSession, data_dir: str, style: str = "decim
 
 
 def write_wide_forecast(wide: DataFrame, path: str) -> None:
+    """Gzipped headed CSV of the wide layout, ordered by backtest, model kind and init."""
     write_csv(wide, path, order_by=["backtest_id", "model_kind", "Init Time"], gzip=True, mode="overwrite")
 
 

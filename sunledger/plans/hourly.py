@@ -21,6 +21,7 @@ from sunledger.sources.tables import read_table
 
 
 def shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly shard rows, read with their declared schema (session pinned to UTC)."""
     use_utc(spark)
     return read_table(spark, data_dir, "hourly_shards")
 
@@ -46,6 +47,7 @@ def prepare_hourly_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_hourly_model(df: DataFrame, path: str) -> None:
+    """Gzipped headed CSV of the half-hourly MW table, ordered by experiment, init and horizon."""
     write_csv(df, path, order_by=["experiment", "init_time_utc", "horizon_mins", "quantile"], gzip=True, mode="overwrite")
 
 

@@ -14,6 +14,7 @@ from sunledger.sources.tables import read_table
 
 
 def national_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national actuals table (latest revision per period, start and end), in UTC."""
     use_utc(spark)
     return act.national_actuals(read_table(spark, data_dir, "national_readings"))
 

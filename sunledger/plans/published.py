@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 
 
 def published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published backtests table, read with its declared schema (session pinned to UTC)."""
     use_utc(spark)
     return read_table(spark, data_dir, "published_backtests")
 
@@ -60,6 +61,7 @@ def find_init_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_init_gaps(gaps: DataFrame, path: str) -> None:
+    """Headed CSV of the gap list, ordered by file and init time."""
     write_csv(gaps, path, order_by=["source_file", INIT], gzip=False, mode="overwrite")
 
 
@@ -69,26 +71,32 @@ def gap_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows_per_init_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows (not runs) of each published file per UTC init year, repeats included."""
     return qa.rows_per_init_year(published(spark, data_dir))
 
 
 def horizon_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each published file per horizon in hours, odd horizons included."""
     return qa.horizon_histogram(published(spark, data_dir))
 
 
 def daily_mean_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-weighted mean capacity of each published file per UTC init date."""
     return qa.daily_mean_capacity(published(spark, data_dir))
 
 
 def daily_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each published file per init date over its whole date range, 0 for empty days."""
     return qa.daily_row_counts(published(spark, data_dir))
 
 
 def nth_init_run(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n-th (from 0, default 10) distinct init time of each published file."""
     return qa.nth_init(published(spark, data_dir), n)
 
 
 def forecast_integrity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file: rows, distinct inits, distinct period starts, whether any value is missing."""
     return qa.integrity_summary(published(spark, data_dir))
 
 
@@ -110,14 +118,17 @@ def run_trace(spark: SparkSession, data_dir: str, source_file: str | None = None
 
 
 def unexpected_horizon_rows(spark: SparkSession, data_dir: str, lo_hours: float = 0, hi_hours: float = 48) -> DataFrame:
+    """Published rows whose horizon is outside [lo, hi] hours (default 0-48) or missing."""
     return qa.unexpected_horizons(published(spark, data_dir), lo_hours, hi_hours)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing count of every published column and its share of all cells."""
     return qa.null_profile(published(spark, data_dir))
 
 
 def published_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One quality line per published file: rows, inits, gaps, missing cells, repeats, odd horizons."""
     return qa.quality_report(published(spark, data_dir))
 
 

@@ -8,6 +8,7 @@ from sunledger.schemas import INPUT_TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where input table ``name`` lives under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
