@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 def build_session(
     master: str | None = None,
     app_name: str = "sunledger",
-    shuffle_partitions: int = 200,
+    shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
@@ -25,14 +25,14 @@ def build_session(
     Adaptive execution stays on so that joins against small tables (national
     actuals, per-backtest horizon lists) turn into broadcasts only when their
     measured size is under the threshold, and skewed shuffle partitions are
-    split at run time.
+    split at run time.  ``shuffle_partitions`` is left to the cluster unless
+    given.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = {
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -41,6 +41,8 @@ def build_session(
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
     }
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
