@@ -61,3 +61,26 @@ def test_grid_matches_as_of_rules(spark, readings):
     }
     assert len(cube) == 3 * N_SLOTS
     assert got == expected(clean)
+
+
+inits = st.lists(st.integers(0, 40), min_size=1, max_size=12)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(inits)
+def test_gaps_match_brute_force(spark, steps):
+    # init times on a 15-minute lattice, repeats allowed: gaps are steps between distinct inits != 30 min
+    from sunledger.operators import quality as qa
+    from sunledger.schemas import PUBLISHED_BACKTESTS
+
+    times = [S + dt.timedelta(minutes=15 * k) for k in steps]
+    rows = [("f", t, t, t + dt.timedelta(minutes=30), 1.0, 1.0, None, None) for t in times]
+    pub = spark.createDataFrame(rows, PUBLISHED_BACKTESTS)
+    got = sorted(
+        (r["forecasting_creation_datetime_utc"].replace(tzinfo=UTC), r["gap_mins"]) for r in qa.find_gaps(pub).collect()
+    )
+    distinct = sorted(set(times))
+    want = [
+        (a, int((b - a).total_seconds() // 60)) for a, b in zip(distinct, distinct[1:]) if (b - a) != dt.timedelta(minutes=30)
+    ]
+    assert got == want
