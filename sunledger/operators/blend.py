@@ -12,8 +12,10 @@ Everything after that is run-level:
   partial aggregation (a few hundred rows per backtest) and are joined to
   every base run, so cells a run lacks count as missing;
 * each pair is blended with a higher-order ``transform`` over the run's map;
-* the horizon-0 refill needs only the previous run's 0.5 h values, so the
-  window partitioned by backtest sorts one small struct per run;
+* the horizon-0 refill takes the previous run's 0.5 h values with ``lag``
+  in a window partitioned by backtest over one row per run (a backtest
+  holds at most one run per init time of its window, so the sort is bounded
+  whatever the data volume);
 * capacity at the init time is joined per run (the national actuals are
   bounded by the time span and broadcast when their measured size allows),
   and only then are runs exploded into published rows.
