@@ -322,3 +322,15 @@ def test_calendar_fields_and_ordering(spark):
     )
     pub = _published(spark, [(_t(30), _t(90), 1.0), (_t(0), _t(60), 2.0), (_t(0), _t(30), 3.0)])
     assert [r["generation_mw"] for r in qa.order_forecast(pub).collect()] == [3.0, 2.0, 1.0]
+
+
+def test_extremes_from_profiles_equal_one_pass(spark, data_root):
+    from sunledger.plans import national
+
+    data_dir = f"{data_root}/sf0.01"
+    n = national.national_table(spark, data_dir)
+    from_profiles = prof.extreme_periods(
+        prof.monthly_profile(n), prof.hourly_profile(n), "mean_utilisation", "mean_generation_mw"
+    )
+    one_pass = national.national_extreme_periods(spark, data_dir)
+    assert sorted(map(tuple, from_profiles.collect())) == sorted(map(tuple, one_pass.collect()))
