@@ -103,12 +103,26 @@ def null_count(df: DataFrame, columns=None) -> Column:
 
 
 def integrity_summary(published: DataFrame) -> DataFrame:
-    """Per file: rows, distinct inits, distinct period starts, whether any value is missing."""
-    return published.groupBy(FILE).agg(
-        F.count("*").alias("rows"),
-        F.count_distinct(INIT).alias("init_times"),
-        F.count_distinct("start_datetime_utc").alias("period_starts"),
-        F.bool_or(any_null(published)).alias("has_missing"),
+    """Per file: rows, distinct inits, distinct period starts, whether any value is missing.
+
+    Rows are first reduced to one per (file, init, start) with their count
+    and a missing flag, combining map-side, so repeated rows never travel
+    raw; a grouping-sets pass over that reduced table then yields the
+    distinct inits and the distinct starts together, and one last
+    aggregation per file adds them up.
+    """
+    reduced = published.groupBy(FILE, INIT, "start_datetime_utc").agg(
+        F.count("*").alias("_n"), F.bool_or(any_null(published)).alias("_missing")
+    )
+    sets = reduced.groupingSets([[FILE, INIT], [FILE, "start_datetime_utc"]], FILE, INIT, "start_datetime_utc").agg(
+        F.sum("_n").alias("_n"), F.bool_or("_missing").alias("_missing"), F.grouping(INIT).alias("_by_start")
+    )
+    by_init = F.col("_by_start") == 0
+    return sets.groupBy(FILE).agg(
+        F.sum(F.when(by_init, F.col("_n"))).cast("bigint").alias("rows"),
+        F.count_if(by_init).alias("init_times"),
+        F.count_if(~by_init).alias("period_starts"),
+        F.bool_or("_missing").alias("has_missing"),
     )
 
 
