@@ -42,12 +42,12 @@ def default_file_pair(pub: DataFrame) -> tuple[str, str]:
 
     Reads only the distinct file names (one per published file).
     """
-    files = sorted(r[0] for r in pub.select("source_file").distinct().collect())
+    named = pub.select("source_file", model_of_source_file("source_file").alias("m")).distinct().collect()
+    files = sorted(r["source_file"] for r in named)
     if len(files) < 2:
         raise ValueError("need at least two published files")
     by_model: dict[str, list[str]] = {}
-    models = pub.select("source_file", model_of_source_file("source_file").alias("m")).distinct().collect()
-    for r in sorted(models, key=lambda r: r["source_file"]):
+    for r in sorted(named, key=lambda r: r["source_file"]):
         by_model.setdefault(r["m"], []).append(r["source_file"])
     for model in sorted(by_model):
         if len(by_model[model]) >= 2:
