@@ -117,3 +117,37 @@ def test_approx_quartiles_within_one_percent(spark, data_root):
             assert (values == v).any()
             assert (values < v).sum() <= q * n + 0.01 * n
             assert (values <= v).sum() >= q * n - 0.01 * n
+
+
+def test_concat_writer_fails_without_writing(spark, data_root, scratch_dir):
+    from sunledger.operators import setops
+
+    pub = published.published(spark, f"{data_root}/sf0.001")
+    f = sorted(r[0] for r in pub.select("source_file").distinct().collect())[0]
+    one = pub.filter(F.col("source_file") == f)
+    try:
+        published.write_concat_disjoint(one, one, f"{scratch_dir}/both")
+        raised = False
+    except setops.SharedInitTimesError:
+        raised = True
+    assert raised and not os.path.exists(f"{scratch_dir}/both")
+
+
+def test_job_writers_round_trip(spark, data_root, scratch_dir):
+    from sunledger.plans import hourly
+
+    data_dir = f"{data_root}/sf0.001"
+    gaps = published.find_init_gaps(spark, data_dir)
+    published.write_init_gaps(gaps, f"{scratch_dir}/gaps")
+    assert spark.read.option("header", True).csv(f"{scratch_dir}/gaps").count() == gaps.count()
+    model = hourly.prepare_hourly_model(spark, data_dir)
+    hourly.write_hourly_model(model, f"{scratch_dir}/hourly")
+    assert spark.read.option("header", True).csv(f"{scratch_dir}/hourly").count() == model.count()
+    wide = backtest.export_wide_forecast(spark, data_dir)
+    backtest.write_wide_forecast(wide, f"{scratch_dir}/wide")
+    back = spark.read.option("header", True).csv(f"{scratch_dir}/wide")
+    assert back.count() == wide.count() and len(back.columns) == len(wide.columns)
+    pub = backtest.build_blended_backtest(spark, data_dir)
+    backtest.write_published_csv(pub, f"{scratch_dir}/pub")
+    backtest.write_published_csv(pub, f"{scratch_dir}/pub")
+    assert spark.read.option("header", True).csv(f"{scratch_dir}/pub").count() == pub.count()
