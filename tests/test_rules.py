@@ -334,3 +334,12 @@ def test_extremes_from_profiles_equal_one_pass(spark, data_root):
     )
     one_pass = national.national_extreme_periods(spark, data_dir)
     assert sorted(map(tuple, from_profiles.collect())) == sorted(map(tuple, one_pass.collect()))
+
+
+def test_backtest_filter_reaches_the_scan(spark, data_root, capsys):
+    # a single-backtest job reads only that backtest: the filter passes the refill window and the joins
+    data_dir = f"{data_root}/sf0.001"
+    backtest.blend_audit(spark, data_dir).explain(mode="formatted")
+    plan = capsys.readouterr().out
+    scans = [line for line in plan.splitlines() if "PushedFilters" in line and "gsp_id,0" in line]
+    assert scans and all("EqualTo(backtest_id" in line for line in scans)
