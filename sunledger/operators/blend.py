@@ -282,6 +282,35 @@ def wide_to_series(wide: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame
     )
 
 
+def attach_capacity(df: DataFrame, actuals: DataFrame, init_column: str = "init_time_utc") -> DataFrame:
+    """Add the national ``capacity_mwp`` at each row's init time.
+
+    Inner join: rows whose init has no actual, or whose capacity is NULL,
+    vanish.  The actuals hold one row per period (bounded by the span), so
+    the join is a broadcast whenever their measured size allows.
+    """
+    cap = actuals.select(F.col("datetime_gmt").alias(init_column), "capacity_mwp")
+    return df.join(cap, init_column, "inner").filter(F.col("capacity_mwp").isNotNull())
+
+
+def add_period_bounds(
+    df: DataFrame, init_column: str = "init_time_utc", period_minutes: int = 30, anchor: str = "end"
+) -> DataFrame:
+    """Add ``start_datetime_utc`` and ``end_datetime_utc`` of each row's period.
+
+    ``anchor='end'``: the period ends at init + horizon; ``'start'`` (older
+    products): it starts there.
+    """
+    at = add_minutes(init_column, F.col("horizon_mins"))
+    if anchor == "end":
+        end, start = at, add_minutes(at, -period_minutes)
+    elif anchor == "start":
+        start, end = at, add_minutes(at, period_minutes)
+    else:
+        raise ValueError(f"anchor must be 'end' or 'start', not {anchor!r}")
+    return df.withColumn("start_datetime_utc", start).withColumn("end_datetime_utc", end)
+
+
 def publish_runs(
     runs: DataFrame,
     actuals: DataFrame,
@@ -290,8 +319,7 @@ def publish_runs(
     anchor: str = "end",
 ) -> DataFrame:
     """The published layout from blended runs: capacity is attached per run, then runs explode."""
-    cap = actuals.select(F.col("datetime_gmt").alias("init_time_utc"), "capacity_mwp")
-    with_cap = runs.join(cap, "init_time_utc", "inner").filter(F.col("capacity_mwp").isNotNull())
+    with_cap = attach_capacity(runs, actuals)
     rows = with_cap.select(*keys, "init_time_utc", "capacity_mwp", F.explode("horizons").alias("_h")).select(
         *keys, "init_time_utc", "capacity_mwp", *[F.col(f"_h.{f}").alias(f) for f in HORIZON_FIELDS]
     )
@@ -301,19 +329,13 @@ def publish_runs(
 def _published_rows(
     rows: DataFrame, keys: Sequence[str], init_column: str, period_minutes: int, anchor: str
 ) -> DataFrame:
-    at = add_minutes(init_column, F.col("horizon_mins"))
-    if anchor == "end":
-        end, start = at, add_minutes(at, -period_minutes)
-    elif anchor == "start":
-        start, end = at, add_minutes(at, period_minutes)
-    else:
-        raise ValueError(f"anchor must be 'end' or 'start', not {anchor!r}")
     rows = rows.filter(F.col("pred").isNotNull() | F.col("p10").isNotNull() | F.col("p90").isNotNull())
+    rows = add_period_bounds(rows, init_column, period_minutes, anchor)
     return rows.select(
         *keys,
         F.col(init_column).alias("forecasting_creation_datetime_utc"),
-        start.alias("start_datetime_utc"),
-        end.alias("end_datetime_utc"),
+        "start_datetime_utc",
+        "end_datetime_utc",
         "capacity_mwp",
         *[F.col(q).alias(QUANTILE_COLUMNS[q]) for q in QUANTILES],
     )
@@ -334,6 +356,4 @@ def publish(
     period ends at init + horizon (``anchor='end'``; ``'start'`` makes it
     start there instead).  Rows whose three values are all NULL vanish.
     """
-    cap = actuals.select(F.col("datetime_gmt").alias(init_column), "capacity_mwp")
-    out = wide.join(cap, init_column, "inner").filter(F.col("capacity_mwp").isNotNull())
-    return _published_rows(out, keys, init_column, period_minutes, anchor)
+    return _published_rows(attach_capacity(wide, actuals, init_column), keys, init_column, period_minutes, anchor)

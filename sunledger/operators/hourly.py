@@ -34,6 +34,22 @@ def parse_shards(shards: DataFrame) -> DataFrame:
     )
 
 
+def keep_fold_year(parsed: DataFrame) -> DataFrame:
+    """Rows whose UTC init year is the fold year of their shard file."""
+    return parsed.filter(F.year("init_time_utc") == F.col("fold_year"))
+
+
+def drop_incomplete_runs(long: DataFrame, n_expected: str = "_n_expected") -> DataFrame:
+    """Keep a run only with horizon 0 and a non-null value for every expected (horizon, quantile).
+
+    ``n_expected`` names the column holding the run's expected cell count.
+    A window per run (at most horizons x quantiles rows), no join.
+    """
+    run = Window.partitionBy(*RUN)
+    complete = (F.count("value").over(run) == F.col(n_expected)) & F.bool_or(F.col("horizon_mins") == 0).over(run)
+    return long.withColumn("_complete", complete).filter("_complete").drop(n_expected, "_complete")
+
+
 def assemble_hourly(shards: DataFrame) -> DataFrame:
     """Complete hourly runs in long form (experiment, init, horizon_mins, quantile, value).
 
@@ -49,7 +65,7 @@ def assemble_hourly(shards: DataFrame) -> DataFrame:
         F.bool_or(F.col("p10").isNotNull()).alias("_has_p10"),
         F.bool_or(F.col("p90").isNotNull()).alias("_has_p90"),
     )
-    in_fold = parsed.filter(F.year("init_time_utc") == F.col("fold_year")).join(expected, "experiment")
+    in_fold = keep_fold_year(parsed).join(expected, "experiment")
     wanted = {"pred": F.lit(True), "p10": F.col("_has_p10"), "p90": F.col("_has_p90")}
     entries = F.array(
         *[F.when(wanted[q], F.struct(F.lit(q).alias("quantile"), F.col(q).alias("value"))) for q in QUANTILES]
@@ -61,11 +77,7 @@ def assemble_hourly(shards: DataFrame) -> DataFrame:
         (F.col("_n_h") * n_q).alias("_n_expected"),
         F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"),
     ).select(*RUN, "horizon_mins", "e.quantile", "e.value", "_n_expected")
-    run = Window.partitionBy(*RUN)
-    complete = (F.count("value").over(run) == F.col("_n_expected")) & F.bool_or(
-        F.col("horizon_mins") == 0
-    ).over(run)
-    return long.withColumn("_complete", complete).filter("_complete").drop("_n_expected", "_complete")
+    return drop_incomplete_runs(long)
 
 
 def interpolate_half_hours(series: DataFrame) -> DataFrame:
