@@ -84,3 +84,29 @@ def test_gaps_match_brute_force(spark, steps):
         (a, int((b - a).total_seconds() // 60)) for a, b in zip(distinct, distinct[1:]) if (b - a) != dt.timedelta(minutes=30)
     ]
     assert got == want
+
+
+hourly_values = st.dictionaries(
+    st.integers(0, 8), st.one_of(st.none(), st.integers(0, 9).map(float)), min_size=1, max_size=6
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(hourly_values, hourly_values)
+def test_midpoints_match_brute_force(spark, pred, p10):
+    # random hourly horizons with gaps and missing values, two quantiles of one run
+    from sunledger.operators import hourly as hr
+
+    rows = [("e", S, 60 * h, q, v) for q, vals in (("pred", pred), ("p10", p10)) for h, v in vals.items()]
+    series = spark.createDataFrame(
+        rows, "experiment string, init_time_utc timestamp, horizon_mins int, quantile string, value double"
+    )
+    got = {(r["quantile"], r["horizon_mins"]): r["value"] for r in hr.interpolate_half_hours(series).collect()}
+    want = {}
+    for q, vals in (("pred", pred), ("p10", p10)):
+        for h, v in vals.items():
+            want[(q, 60 * h)] = v
+            if h + 1 in vals:
+                nxt = vals[h + 1]
+                want[(q, 60 * h + 30)] = None if v is None or nxt is None else (v + nxt) / 2
+    assert got == want
