@@ -11,8 +11,8 @@ every piece finds its place from its length and its rank among equal lengths.
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from base64 import b64decode
 from collections import Counter
 
 import numpy as np
@@ -22,51 +22,19 @@ from pyspark.sql import functions as F
 
 from sunledger.llm.common import documents, rank_within, slices, stored
 
-#: A single space between two other characters: tokens never cross it.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+#: How the byte-level vocabulary splits a text before it merges bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class Encoder:
-    """Token ids of whole texts as little-endian 32-bit numbers, remembering the words seen.
+def _encoding(ranks: bytes):
+    """The encoder of a rank file: base64 bytes and their id on each line."""
+    import tiktoken
+
+    pairs = (line.split() for line in ranks.splitlines() if line)
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={b64decode(a): int(b) for a, b in pairs}, special_tokens={})
 
-    The byte-level vocabulary splits texts before it merges bytes, and always at
-    a single space between two other characters, so what lies between such
-    spaces is encoded once and reused.  ``most`` bounds the words remembered.
-    """
 
-    def __init__(self, vocabulary: str, most: int = 500_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.most, self.known = most, {}
-
-    def _fresh(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _split(self, text: str) -> list[str]:
-        words = text.split(" ")
-        new = (w for w in words if w not in self.known)
-        plain = all(w and not w[0].isspace() and not w[-1].isspace() for w in new)
-        return words if plain else _CUT.split(text)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        split = [self._split(text) for text in texts]
-        inner = set().union(*(words[1:-1] for words in split))
-        fresh = [w for w in inner if w not in self.known]
-        if len(self.known) + len(fresh) > self.most:
-            self.known, fresh = {}, list(inner)
-        self.known.update(zip(fresh, self._fresh([" " + w for w in fresh])))
-        # White space at a text's ends may stay on its first and last word, so these are not remembered.
-        first = self._fresh([words[0] for words in split])
-        last = self._fresh([" " + words[-1] if len(words) > 1 else "" for words in split])
-        known = self.known.__getitem__
-        return [a + b"".join(map(known, words[1:-1])) + b for a, words, b in zip(first, split, last)]
-
-
-def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks: bytes, capacity: int, end_id: int = 0) -> DataFrame:
     """Cut (id, text) into pieces of at most ``capacity`` tokens: id, piece, start, length, ids_crc32.
 
     A text's ids are followed by ``end_id``; null is an empty text.  Only longer
@@ -74,19 +42,15 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int =
     """
 
     def pieces(parts):
-        global _encoder
-        if _encoder is None or _encoder[0] != vocabulary:
-            _encoder = vocabulary, Encoder(vocabulary)
-        end = np.array([end_id], "<u4").tobytes()
+        encode = _encoding(ranks).encode_ordinary
         for part in slices(parts, "text"):
             rows = ([], [], [], [], [])
-            texts = [text or "" for text in part["text"].to_pylist()]
-            for doc, ids in zip(part["id"].to_pylist(), _encoder[1].encode(texts)):
-                ids += end
-                n = len(ids) // 4
+            for doc, text in zip(part["id"].to_pylist(), part["text"].to_pylist()):
+                ids = np.array([*encode(text or ""), end_id], "<u4")
+                n = len(ids)
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if n > capacity else [(0, (0, n))]:
-                    for column, value in zip(rows, (doc, i, a, b - a, zlib.crc32(ids[4 * a : 4 * b]))):
+                    for column, value in zip(rows, (doc, i, a, b - a, zlib.crc32(ids[a:b]))):
                         column.append(value)
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(rows, kinds)], names)
@@ -95,9 +59,6 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int =
     return docs.select(F.col("id").cast("long"), "text").mapInArrow(pieces, "id long, piece int, start long, length long, ids_crc32 long")
 
 
-_encoder = None  # of this Python worker, kept between its tasks
-
-
 def _longest(left: np.ndarray, gap: int) -> int:
     fits = np.flatnonzero(left[: gap + 1])
     return int(fits[-1]) if len(fits) else 0
@@ -190,13 +151,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 def packed_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:
     """Where each piece of each document lies in as few sequences of ``capacity`` tokens as can be.
 
-    ``tokenizer`` is the path of a tokenizer file, by default
-    ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    ``tokenizer`` is the path of a rank file, by default
+    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as file:
-        vocabulary = file.read()
-    pieces = stored(token_pieces(docs.select(F.col("doc_id").alias("id"), "text"), vocabulary, capacity), "pieces")
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
+        ranks = file.read()
+    pieces = stored(token_pieces(docs.select(F.col("doc_id").alias("id"), "text"), ranks, capacity), "pieces")
     return pack(pieces, capacity).withColumnRenamed("id", "doc_id")
 
 
