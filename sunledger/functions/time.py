@@ -7,7 +7,9 @@ microseconds so they do not depend on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OFFSET_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
@@ -45,6 +47,18 @@ def add_minutes(ts: Column | str, minutes: Column | str | int) -> Column:
     return F.timestamp_add("MINUTE", amount, _col(ts))
 
 
+def time_span(df: DataFrame, column: str) -> tuple[dt.datetime | None, dt.datetime | None]:
+    """First and last instant of a timestamp column as UTC datetimes.
+
+    Collected timestamps are naive local times of the driver; epoch
+    microseconds are the same everywhere.
+    """
+    found = df.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    first, last = (None if us is None else epoch + dt.timedelta(microseconds=us) for us in found)
+    return first, last
+
+
 def month_name(ts: Column | str) -> Column:
     """English month name of a timestamp ('January' ...)."""
     return F.date_format(_col(ts), "MMMM")

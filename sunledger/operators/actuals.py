@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.time import add_minutes
+from sunledger.functions.time import add_minutes, time_span
 from sunledger.operators.revisions import latest_revision
 
 MEASURES = ("generation_mw", "capacity_mwp", "installedcapacity_mwp")
@@ -50,11 +50,6 @@ def national_actuals(readings: DataFrame, period_minutes: int = PERIOD_MINUTES)
     )
 
 
-def _time_bounds(readings: DataFrame) -> tuple[dt.datetime, dt.datetime]:
-    row = readings.agg(F.min("datetime_gmt").alias("s"), F.max("datetime_gmt").alias("e")).first()
-    return row["s"], row["e"]
-
-
 def _slots(first: Column, end: Column, per_chunk: int) -> Column:
     """Slot indices ``first .. end - 1`` as an array of chunks of at most ``per_chunk`` (no huge arrays)."""
     chunk = F.sequence(F.floor(first / per_chunk), F.floor((end - 1) / per_chunk))
@@ -94,9 +89,12 @@ def align_sites_to_grid(
     """
     spark: SparkSession = readings.sparkSession
     if start is None or end is None:
-        lo, hi = _time_bounds(readings)
+        lo, hi = time_span(readings, "datetime_gmt")
         start = start or lo
         end = end or hi
+    if start is None:
+        start = end = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    start, end = (t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc) for t in (start, end))
     sites = [int(s) for s in sites]
     step_us = step_minutes * 60_000_000
     n_slots = int((end - start) // dt.timedelta(minutes=step_minutes)) + 1

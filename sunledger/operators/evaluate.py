@@ -202,3 +202,30 @@ def forecast_overlay(
         F.lit("actual").alias("series"), "start_datetime_utc", "end_datetime_utc", F.col("generation_mw").alias("value")
     )
     return models.unionByName(actual)
+
+
+def interval_coverage(published: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Share of actuals with p10 <= actual <= p90 per model and horizon, over rows that have all three."""
+    rows = with_model(published.distinct()).join(actual_generation(actuals, "end_datetime_utc"), "end_datetime_utc")
+    low, high, actual = F.col("generation_mw_p10"), F.col("generation_mw_p90"), F.col("actual_mw")
+    inside = F.when(low.isNotNull() & high.isNotNull() & actual.isNotNull(), ((low <= actual) & (actual <= high)).cast("double"))
+    return rows.groupBy("model", hours_between(INIT, "end_datetime_utc").alias("forecast_horizon_hours")).agg(
+        F.avg(inside).alias("coverage"), F.count(inside).alias("rows")
+    )
+
+
+def persistence_skill(published: DataFrame, actuals: DataFrame) -> DataFrame:
+    """MAE per model and horizon beside that of the latest same time of day known at the init."""
+    rows = with_model(published.distinct()).join(actual_generation(actuals, "end_datetime_utc"), "end_datetime_utc")
+    hours = hours_between(INIT, "end_datetime_utc")
+    days = F.greatest(F.lit(1), F.ceil(hours / 24)).cast("int")
+    rows = rows.withColumn("known_at", F.timestamp_add("HOUR", -24 * days, F.col("end_datetime_utc")))
+    rows = rows.join(actual_generation(actuals, "known_at", "naive_mw"), "known_at")
+    rows = rows.filter("generation_mw is not null and actual_mw is not null and naive_mw is not null")
+    scores = rows.groupBy("model", hours.alias("forecast_horizon_hours")).agg(
+        F.avg(F.abs(F.col("generation_mw") - F.col("actual_mw"))).alias("mae"),
+        F.avg(F.abs(F.col("naive_mw") - F.col("actual_mw"))).alias("naive_mae"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    skill = 1 - F.try_divide(F.col("mae"), F.col("naive_mae"))
+    return scores.select("model", "forecast_horizon_hours", "mae", "naive_mae", skill.alias("skill"), "rows")

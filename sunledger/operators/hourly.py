@@ -46,7 +46,8 @@ def drop_incomplete_runs(long: DataFrame, n_expected: str = "_n_expected") -> Da
     A window per run (at most horizons x quantiles rows), no join.
     """
     run = Window.partitionBy(*RUN)
-    complete = (F.count("value").over(run) == F.col(n_expected)) & F.bool_or(F.col("horizon_mins") == 0).over(run)
+    cell = F.when(F.col("value").isNotNull(), F.struct("horizon_mins", "quantile"))
+    complete = (F.size(F.collect_set(cell).over(run)) == F.col(n_expected)) & F.bool_or(F.col("horizon_mins") == 0).over(run)
     return long.withColumn("_complete", complete).filter("_complete").drop(n_expected, "_complete")
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,16 +17,13 @@ RUN_VALUE_COLUMNS = [
     "generation_mw_p90",
 ]
 
-log = logging.getLogger(__name__)
-
 
 class SharedInitTimesError(ValueError):
-    """Two backtests that must be disjoint share init times."""
+    """Two backtests that must be disjoint share init times; ``shared`` holds them all as a DataFrame."""
 
-    def __init__(self, shared: list):
-        self.shared = shared
-        preview = ", ".join(str(s) for s in shared[:10])
-        super().__init__(f"{len(shared)}+ shared init times, e.g. {preview}")
+    def __init__(self, shared: DataFrame, count: int):
+        self.shared, self.count = shared, count
+        super().__init__(f"{count} shared init times")
 
 
 def shared_init_times(a: DataFrame, b: DataFrame, init: str = INIT) -> DataFrame:
@@ -35,20 +31,25 @@ def shared_init_times(a: DataFrame, b: DataFrame, init: str = INIT) -> DataFrame
     return a.select(init).distinct().join(b.select(init).distinct(), init, "inner")
 
 
-def concat_disjoint(a: DataFrame, b: DataFrame, init: str = INIT, report_limit: int = 100) -> DataFrame:
-    """Every row of ``a`` and of ``b``; raises :class:`SharedInitTimesError` if they share an init.
-
-    The check is one distributed semi-join; only up to ``report_limit``
-    shared init times are brought back, for the error report.
-    """
-    shared = shared_init_times(a, b, init)
-    found = [r[init] for r in shared.orderBy(init).limit(report_limit).collect()]
-    if found:
-        log.error("refusing to append: %d+ shared init times, first %s", len(found), found[0])
-        raise SharedInitTimesError(found)
+def concat_disjoint(a: DataFrame, b: DataFrame, init: str = INIT) -> DataFrame:
+    """Every row of ``a`` and of ``b``; raises :class:`SharedInitTimesError` if they share an init."""
+    shared = shared_init_times(a, b, init).orderBy(init)
+    count = shared.count()
+    if count:
+        raise SharedInitTimesError(shared, count)
     return a.unionByName(b)
 
 
+def shared_runs(published: DataFrame, init: str = INIT) -> DataFrame:
+    """Pairs of files with an init time in common, and whether both hold the same set of rows for it."""
+    rows = F.array_sort(F.collect_set(F.struct(*RUN_VALUE_COLUMNS)))
+    runs = published.groupBy("source_file", init).agg(rows.alias("rows"))  # one run: a row for each horizon
+    a, b = (runs.select(F.col("source_file").alias(f"source_file_{x}"), init, F.col("rows").alias(x)) for x in "ab")
+    return a.join(b, init).filter("source_file_a < source_file_b").select(
+        "source_file_a", "source_file_b", init, F.col("a").eqNullSafe(F.col("b")).alias("identical")
+    )
+
+
 def merge_variants(a: DataFrame, b: DataFrame, init: str = INIT) -> DataFrame:
     """Append two variants, dropping runs of ``b`` identical to ``a``'s run at the same init.
 

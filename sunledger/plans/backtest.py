@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.functions.time import hours_between, minutes_between
+from sunledger.functions.time import hours_between, minutes_between, time_span
 from sunledger.operators import blend as bl
 from sunledger.operators import evaluate as ev
 from sunledger.operators import quality as qa
@@ -163,16 +163,15 @@ def blend_audit(
 ) -> DataFrame:
     """One published run beside the intraday and day-ahead values it came from.
 
-    Without arguments: the lowest backtest id and its 11th published init
-    time (or its last one when it has fewer).
+    Without arguments: the lowest backtest id and its earliest published
+    init time.
     """
     pub = build_blended_backtest(spark, data_dir)
     if backtest_id is None:
         backtest_id = model_runs(spark, data_dir).agg(F.min("backtest_id")).first()[0]
     one = pub.filter(F.col("backtest_id") == F.lit(backtest_id))
     if init is None:
-        inits = one.select(INIT).distinct().orderBy(INIT).limit(11).collect()
-        init = inits[-1][0] if inits else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        init = time_span(one, INIT)[0] or dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     if init.tzinfo is None:
         init = init.replace(tzinfo=dt.timezone.utc)
     at = F.lit(init).cast("timestamp")
@@ -371,12 +370,8 @@ FROM one
 BLEND_AUDIT_SQL = f"""
 WITH {BLENDED_CTE},
 b AS (SELECT min(backtest_id) AS id FROM model_runs),
-inits AS (
-    SELECT DISTINCT forecasting_creation_datetime_utc AS init FROM published WHERE backtest_id = (SELECT id FROM b)
-),
 pick AS (
-    SELECT coalesce((SELECT init FROM inits ORDER BY init LIMIT 1 OFFSET 10),
-                    (SELECT max(init) FROM inits)) AS i
+    SELECT min(forecasting_creation_datetime_utc) AS i FROM published WHERE backtest_id = (SELECT id FROM b)
 ),
 run AS (
     SELECT CAST((epoch_us(end_datetime_utc) - epoch_us(forecasting_creation_datetime_utc)) // 60000000 AS INTEGER)

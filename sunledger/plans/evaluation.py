@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.functions.time import time_span
 from sunledger.operators import evaluate as ev
 from sunledger.plans.national import LATEST_NATIONAL_CTE, latest_national_readings, national_table
 from sunledger.plans.published import HOURS_SQL, MODEL_SQL, published
@@ -45,13 +46,20 @@ def forecast_overlay_window(
     """
     pub = published(spark, data_dir)
     if init is None:
-        row = ev.common_init_times(pub).agg(F.min("forecasting_creation_datetime_utc")).first()
-        init = row[0]
-        if init is None:
-            init = pub.agg(F.min("forecasting_creation_datetime_utc")).first()[0]
+        init = time_span(ev.common_init_times(pub), ev.INIT)[0] or time_span(pub, ev.INIT)[0]
     return ev.forecast_overlay(pub, national_table(spark, data_dir), init, span)
 
 
+def forecast_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of actuals inside the p10-p90 band per model and horizon."""
+    return ev.interval_coverage(published(spark, data_dir), latest_national_readings(spark, data_dir))
+
+
+def persistence_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each model gains over repeating the last known day, per horizon."""
+    return ev.persistence_skill(published(spark, data_dir), latest_national_readings(spark, data_dir))
+
+
 # Jobs of this module that take (spark, data_dir) and return a DataFrame.
 JOBS = (
     "forecast_errors",
@@ -59,6 +67,8 @@ JOBS = (
     "error_band_summary",
     "shifted_run_mae",
     "forecast_overlay_window",
+    "forecast_interval_coverage",
+    "persistence_skill",
 )
 
 

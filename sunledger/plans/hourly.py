@@ -13,7 +13,7 @@ from sunledger.operators import evaluate as ev
 from sunledger.operators import hourly as hr
 from sunledger.operators import runs as rn
 from sunledger.operators import setops
-from sunledger.functions.time import add_minutes
+from sunledger.functions.time import add_minutes, time_span
 from sunledger.plans.national import latest_national_readings
 from sunledger.session import materialize, use_utc
 from sunledger.sources.files import write_csv
@@ -47,8 +47,8 @@ def prepare_hourly_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_hourly_model(df: DataFrame, path: str) -> None:
-    """Gzipped headed CSV of the half-hourly MW table, ordered by experiment, init and horizon."""
-    write_csv(df, path, order_by=["experiment", "init_time_utc", "horizon_mins", "quantile"], gzip=True, mode="overwrite")
+    """Gzipped headed CSV of the half-hourly MW table, ordered by init and horizon."""
+    write_csv(df, path, order_by=["init_time_utc", "horizon_mins", "experiment", "quantile"], gzip=True, mode="overwrite")
 
 
 def hourly_model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def build_spliced_backtest(
         )
     )
     if cutover is None:
-        cutover = overlay.agg(F.min("init_time_utc")).first()[0]
+        cutover = time_span(overlay, "init_time_utc")[0]
         if cutover is None:
             cutover = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
     keys = ["experiment"]

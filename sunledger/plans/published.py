@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions.labels import model_of_source_file
+from sunledger.functions.time import time_span
 from sunledger.operators import evaluate as ev
 from sunledger.operators import quality as qa
 from sunledger.operators import setops
@@ -106,14 +107,10 @@ def central_forecast_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_trace(spark: SparkSession, data_dir: str, source_file: str | None = None, init: dt.datetime | None = None) -> DataFrame:
-    """One published run in target order.  Without arguments: the first file's 11th run."""
+    """One published run in target order.  Without arguments: the earliest run of the first file by name."""
     pub = published(spark, data_dir)
-    if source_file is None or init is None:
-        source_file = source_file or sorted(r[0] for r in pub.select("source_file").distinct().collect())[0]
-        row = qa.nth_init(pub.filter(F.col("source_file") == source_file), 10).first()
-        if row is None:
-            row = pub.filter(F.col("source_file") == source_file).agg(F.min(INIT).alias(INIT)).first()
-        init = row[INIT]
+    source_file = source_file or pub.agg(F.min("source_file")).first()[0]
+    init = init or time_span(_file(pub, source_file), INIT)[0]
     return qa.run_trace(pub, source_file, init)
 
 
@@ -142,19 +139,11 @@ def _file(pub: DataFrame, name: str) -> DataFrame:
 
 
 def concat_disjoint_backtests(spark: SparkSession, data_dir: str, a: str | None = None, b: str | None = None) -> DataFrame:
-    """Rows of files ``a`` and ``b``, or no rows when they share an init time.
-
-    The shared init times are logged; use :func:`write_concat_disjoint` to
-    fail the job instead.
-    """
+    """Rows of files ``a`` and ``b``; raises :class:`setops.SharedInitTimesError` when they share an init time."""
     pub = published(spark, data_dir).select(*PUBLISHED_ROW)
     if a is None or b is None:
         a, b = default_file_pair(pub)
-    try:
-        return setops.concat_disjoint(_file(pub, a), _file(pub, b))
-    except setops.SharedInitTimesError as err:
-        log.error("%s and %s share init times: %s", a, b, err)
-        return pub.limit(0)
+    return setops.concat_disjoint(_file(pub, a), _file(pub, b))
 
 
 def write_concat_disjoint(a: DataFrame, b: DataFrame, path: str) -> None:
@@ -164,15 +153,33 @@ def write_concat_disjoint(a: DataFrame, b: DataFrame, path: str) -> None:
 
 
 def merge_backtest_variants(spark: SparkSession, data_dir: str, a: str | None = None, b: str | None = None) -> DataFrame:
-    """Variants ``a`` then ``b``, dropping runs of ``b`` identical to ``a``'s."""
+    """Variants ``a`` then ``b``, dropping runs of ``b`` identical to ``a``'s.
+
+    How many init times the two share is logged; :func:`shared_init_report`
+    lists them all.
+    """
     pub = published(spark, data_dir)
     if a is None or b is None:
         a, b = default_file_pair(pub)
     n_shared = setops.shared_init_times(_file(pub, a), _file(pub, b)).count()
-    log.info("variants %s and %s share %d init times", a, b, n_shared)
+    log.warning("variants %s and %s share %d init times", a, b, n_shared)
     return setops.merge_variants(_file(pub, a), _file(pub, b))
 
 
+def shared_init_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every init time that two published files share, and whether their runs agree."""
+    return setops.shared_runs(published(spark, data_dir))
+
+
+def latest_forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each file and period, the last forecast made before the period began."""
+    made = published(spark, data_dir).select(*PUBLISHED_ROW).filter(F.col(INIT) <= F.col("start_datetime_utc"))
+    period = ["source_file", "start_datetime_utc", "end_datetime_utc"]
+    values = [c for c in PUBLISHED_ROW if c not in period]
+    last = made.groupBy(*period).agg(F.max(F.struct(*values)).alias("last"))
+    return last.select("*", "last.*").select(*PUBLISHED_ROW)
+
+
 # Jobs of this module that take (spark, data_dir) and return a DataFrame.
 JOBS = (
     "find_init_gaps",
@@ -191,6 +198,8 @@ JOBS = (
     "common_init_times",
     "concat_disjoint_backtests",
     "merge_backtest_variants",
+    "shared_init_report",
+    "latest_forecast_series",
 )
 
 
@@ -366,12 +375,9 @@ SELECT 'b', * FROM db WHERE forecasting_creation_datetime_utc NOT IN (SELECT ini
 
 RUN_TRACE_SQL = f"""
 WITH f AS (SELECT min(source_file) AS source_file FROM published_backtests),
-inits AS (
-    SELECT DISTINCT forecasting_creation_datetime_utc AS init FROM published_backtests
-    WHERE source_file = (SELECT source_file FROM f)
-),
 pick AS (
-    SELECT coalesce((SELECT init FROM inits ORDER BY init LIMIT 1 OFFSET 10), (SELECT min(init) FROM inits)) AS init
+    SELECT min(forecasting_creation_datetime_utc) AS init FROM published_backtests
+    WHERE source_file = (SELECT source_file FROM f)
 )
 SELECT DISTINCT end_datetime_utc, {HOURS_SQL} AS horizon_hours, generation_mw, generation_mw_p10, generation_mw_p90
 FROM published_backtests

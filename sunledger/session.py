@@ -59,17 +59,11 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_work_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Raises when the cluster names none: restartable jobs need a folder every
-    executor and a restarted driver can reach.
+    Without one, a folder below ``spark.sql.warehouse.dir``, which every
+    executor and a restarted driver can reach as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; restartable jobs need a shared folder"
-        )
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work").rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
@@ -82,13 +76,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Writes ``df`` once to the shared checkpoint folder (a reliable checkpoint:
     it survives the loss of the executors that computed it) and returns a
-    DataFrame reading it back.  Without a checkpoint folder the plan is
-    returned unchanged and Spark recomputes the shared part per branch.
+    DataFrame reading it back.
     """
-    try:
-        shared_work_root(df.sparkSession)
-    except RuntimeError:
-        return df
     if not df.sparkSession.sparkContext.getCheckpointDir():
         df.sparkSession.sparkContext.setCheckpointDir(shared_work_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reaches."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)

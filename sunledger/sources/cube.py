@@ -29,6 +29,7 @@ def write_cube(df: DataFrame, path: str, time_column: str, mode: str = "errorife
         df.withColumn("date", F.to_date(F.col(time_column)))
         .repartitionByRange("date", time_column)
         .write.mode(mode)
+        .option("partitionOverwriteMode", "static")
         .partitionBy("date")
         .parquet(path)
     )

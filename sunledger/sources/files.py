@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -27,21 +27,23 @@ def read_csv(
     schema: T.StructType,
     timestamp_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Read headed CSV (plain or ``.gz``) with a declared schema.
+    """Read the columns of ``schema`` from headed CSV (plain or ``.gz``), matched by header name.
 
+    Raises when a column is missing or the files' headers differ; a value that
+    does not fit its type is null.
     Timestamp columns are read as text and parsed with :func:`to_utc`, so
     naive text is UTC and an explicit offset is honoured.
     """
-    text_schema = T.StructType(
-        [
-            T.StructField(f.name, T.StringType(), True) if f.name in timestamp_columns else f
+    df = spark.read.option("header", True).option("enforceSchema", False).csv(path)
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return df.select(
+        *[
+            (to_utc(f.name) if f.name in timestamp_columns else F.col(f.name).try_cast(f.dataType)).alias(f.name)
             for f in schema.fields
         ]
     )
-    df = spark.read.schema(text_schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
-    for name in timestamp_columns:
-        df = df.withColumn(name, to_utc(name))
-    return df
 
 
 def write_csv(
@@ -64,34 +66,26 @@ def write_csv(
     writer.option("timestampFormat", "yyyy-MM-dd HH:mm:ssXXX").csv(path)
 
 
-# Hourly shard file columns: unnamed init time, then the three quantiles.
-SHARD_FILE_SCHEMA = T.StructType(
-    [
-        T.StructField("init_text", T.StringType(), True),
-        T.StructField("pred", T.DoubleType(), True),
-        T.StructField("p10", T.DoubleType(), True),
-        T.StructField("p90", T.DoubleType(), True),
-    ]
-)
-
-
 def read_horizon_shards(spark: SparkSession, root: str) -> DataFrame:
     """Read every ``Backtest_test_horizon_<h>_year_<y>.csv`` below ``root``.
 
     Returns the ``hourly_shards`` layout (shard_file, init_text, pred, p10,
-    p90).  Absent files are simply not matched; a file without quantile
-    columns yields NULL quantiles.  Horizon and fold year are later parsed
-    from ``shard_file``.
+    p90).  The first column is the init time and has no name; the others are
+    found by their name in each file's own header, and one that a file lacks is
+    null.  Horizon and fold year are later parsed from ``shard_file``.
     """
-    pattern = f"{root.rstrip('/')}/*/Backtest_test_horizon_*_year_*.csv"
-    df = (
-        spark.read.schema(SHARD_FILE_SCHEMA)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .csv(pattern)
+    lines = spark.read.text(f"{root.rstrip('/')}/*/Backtest_test_horizon_*_year_*.csv").select(
+        F.col("_metadata.file_path").alias("shard_file"), F.split("value", ",").alias("cells")
     )
-    return df.select(
-        F.col("_metadata.file_path").alias("shard_file"), "init_text", "pred", "p10", "p90"
+    is_header = F.col("cells")[0] == ""
+    headers = lines.filter(is_header).select("shard_file", F.col("cells").alias("names"))  # one row per file
+
+    def named(name: str) -> Column:
+        at = F.array_position("names", name).cast("int")
+        return F.when(at > 0, F.get("cells", at - 1)).try_cast("double").alias(name)
+
+    return lines.filter(~is_header).join(headers, "shard_file").select(
+        "shard_file", F.col("cells")[0].alias("init_text"), named("pred"), named("p10"), named("p90")
     )
 
 

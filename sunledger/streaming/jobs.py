@@ -15,15 +15,14 @@
   :func:`compact_error_state` folds the partials up to a batch into a
   snapshot, so reads stay small however long the stream runs.
 
-Exact duplicate rows are delivered inside one file (a file written twice
-over), and a file is always read whole within one micro-batch, so
-de-duplicating inside the batch removes them without keeping per-row state
-across batches.
+Copies of published rows may come in later files, so the scores keep the keys
+of the rows seen as streaming state (in the checkpoint, one entry for each
+file, init time and period end).  For a long history, set the session's state
+store provider to RocksDB, which keeps that state on disk.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ from sunledger.functions.time import hours_between
 from sunledger.operators.revisions import latest_revision
 from sunledger.operators.runs import compile_runs
 from sunledger.schemas import MODEL_RUNS, PUBLISHED_BACKTESTS, READINGS
-from sunledger.session import use_utc
+from sunledger.session import materialize, path_exists, use_utc
 from sunledger.sources.cube import read_cube
 
 
@@ -95,25 +94,34 @@ def _resolve_latest(df: DataFrame) -> DataFrame:
 def _merge_actuals(table_path: str, staging_root: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = _resolve_latest(batch).withColumn("date", F.to_date("datetime_gmt"))
-        touched = fresh.select("date").distinct()
-        try:
-            current = spark.read.parquet(table_path).join(touched, "date", "left_semi")
-            merged = _resolve_latest(current.drop("date").unionByName(fresh.drop("date")))
-        except AnalysisException:
+        # Two slots in turn: a batch's merged dates stay until the next but one
+        # is staged.  A replayed batch that was staged completely is applied
+        # again and not merged anew, as the table may be half replaced by then.
+        slot = f"{staging_root}/slot-{batch_id % 2}"
+        staged = f"{slot}/batch={batch_id}"
+        if not (path_exists(spark, f"{slot}/_SUCCESS") and path_exists(spark, staged)):
+            fresh = materialize(_resolve_latest(batch).withColumn("date", F.to_date("datetime_gmt")))
             merged = fresh.drop("date")
-        # One staging folder, rebuilt by every batch (and by a replayed one)
-        # before the table partitions are replaced from it.
-        staged = f"{staging_root}/current"
-        merged.withColumn("date", F.to_date("datetime_gmt")).write.mode("overwrite").parquet(staged)
-        (
-            spark.read.parquet(staged)
-            .repartition("date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(table_path)
-        )
+            if path_exists(spark, table_path):
+                current = spark.read.parquet(table_path).join(fresh.select("date").distinct(), "date", "left_semi")
+                merged = _resolve_latest(current.drop("date").unionByName(merged))
+            (
+                merged.withColumn("date", F.to_date("datetime_gmt"))
+                .withColumn("batch", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
+                .partitionBy("batch")
+                .parquet(slot)
+            )
+        if path_exists(spark, staged):
+            (
+                spark.read.parquet(staged)
+                .repartition("date")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("date")
+                .parquet(table_path)
+            )
 
     return merge
 
@@ -149,7 +157,7 @@ def read_actuals_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def _score_partials(actuals: DataFrame, partials_root: str):
     def score(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct().withColumn("model", model_of_source_file("source_file"))
+        rows = batch.withColumn("model", model_of_source_file("source_file"))
         joined = rows.join(
             actuals.select(F.col("datetime_gmt").alias("end_datetime_utc"), F.col("generation_mw").alias("_actual")),
             "end_datetime_utc",
@@ -184,7 +192,8 @@ def error_by_horizon_stream(
     use_utc(spark)
     rows = spark.readStream.schema(PUBLISHED_BACKTESTS).parquet(published_landing)
     query = (
-        rows.writeStream.foreachBatch(_score_partials(actuals, state_path))
+        rows.dropDuplicates(["source_file", "forecasting_creation_datetime_utc", "end_datetime_utc"])
+        .writeStream.foreachBatch(_score_partials(actuals, state_path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -194,10 +203,9 @@ def error_by_horizon_stream(
 
 def _latest_snapshot(spark: SparkSession, state_path: str) -> int:
     """Batch id covered by the newest snapshot, or -1 when there is none."""
-    try:
-        upto = spark.read.parquet(f"{state_path}/snapshots").agg(F.max("upto")).first()[0]
-    except AnalysisException:
+    if not path_exists(spark, f"{state_path}/snapshots"):
         return -1
+    upto = spark.read.parquet(f"{state_path}/snapshots").agg(F.max("upto")).first()[0]
     return -1 if upto is None else int(upto)
 
 

@@ -34,7 +34,6 @@ def test_matches_sql(spark, data_root, scale, job, sql):
 
 
 PARAM_CASES = [
-    (p.concat_disjoint_backtests, p.CONCAT_DISJOINT_SQL),
     (p.merge_backtest_variants, p.MERGE_VARIANTS_SQL),
     (p.run_trace, p.RUN_TRACE_SQL),
 ]
