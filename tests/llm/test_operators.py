@@ -149,7 +149,7 @@ def test_secrets_by_pattern_and_by_model(spark):
     assert [(s["start"], s["end"]) for s in found[0]["assign"]] == [(2, 25)]
     assert found[1]["assign"] == [] and [s["value"] for s in found[2]["random"]] == [digest]
     assert found[3]["random"] == [] and found[4]["hex"] == []
-    assert len(secret_scan.pair_ratios(*secret_scan.labelled_strings(docs.limit(0)))) == 67 * 67
+    assert len(secret_scan.pair_ratios(*secret_scan.labelled_strings(docs.limit(0)))) == (len(secret_scan.ALPHABET) + 1) ** 2
 
 
 def test_language_scores(spark):
