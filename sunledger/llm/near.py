@@ -6,7 +6,9 @@ weighted sampling draws ``rows * bands`` runs from it, so that two documents
 draw the same run with a probability equal to their weighted Jaccard
 similarity.  Documents that agree on all rows of a band share a bucket.  In
 each bucket the most widely shared document leads, the others are compared with
-it exactly, and further leaders follow for as long as links are found.
+it exactly, and further leaders follow for as long as links are found.  What
+is left in a bucket then is compared pair by pair, but for pairs that cannot be
+similar by their distances from the first leader or by the runs they share.
 """
 
 from __future__ import annotations
@@ -90,8 +92,8 @@ def _signer(bands: int, rows: int):
     return sign
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, rarity, least: float) -> DataFrame:
-    """The pairs (a, b) whose texts have a weighted Jaccard similarity of ``least`` or more."""
+def _similarity(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
+    """The pairs (a, b) with the weighted Jaccard similarity of their texts."""
 
     def compare(parts):
         for part in slices(slices(parts, "left"), "right"):
@@ -100,11 +102,54 @@ def _similar(pairs: DataFrame, texts: DataFrame, rarity, least: float) -> DataFr
             total = sum(np.bincount(text, weight, minlength=len(part)) for text, _, weight in sides)
             _, i, j = np.intersect1d(*keys, assume_unique=True, return_indices=True)
             shared = np.bincount(sides[0][0][i], np.minimum(sides[0][2][i], sides[1][2][j]), minlength=len(part))
-            keep = pa.array((total > 0) & (shared >= least * (total - shared) - 1e-9))
-            yield part.select(["a", "b"]).filter(keep)
+            score = shared / np.maximum(total - shared, 1e-9)
+            yield pa.RecordBatch.from_arrays([part["a"], part["b"], pa.array(score)], ["a", "b", "similarity"])
 
     left, right = (texts.select(F.col("node").alias(n), F.col("text").alias(side)) for n, side in (("a", "left"), ("b", "right")))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long, similarity double")
+
+
+def _own_weights(texts: DataFrame, rarity) -> DataFrame:
+    """(_own, own): the weight of the runs that each text shares with none of the others."""
+
+    def runs(parts):
+        for part in slices(parts, "text"):
+            text, run, weight = weighted_runs(part["text"], rarity.value)
+            yield pa.RecordBatch.from_arrays([part["node"].take(pa.array(text)), pa.array(run.view(np.int64)), pa.array(weight)], ["node", "run", "weight"])
+
+    found = texts.select("node", "text").mapInArrow(runs, "node long, run long, weight double")
+    single = found.groupBy("run").agg(F.count(F.lit(1)).alias("texts"), F.max("node").alias("_own"), F.max("weight").alias("weight")).filter("texts = 1")
+    return single.groupBy("_own").agg(F.sum("weight").alias("own"))
+
+
+def _undecided(members: DataFrame, leaders: DataFrame, scores: DataFrame, label: DataFrame, texts: DataFrame, rarity, least: float) -> DataFrame:
+    """The pairs (a, b) that share a bucket but no class and may be similar.
+
+    One minus the similarity is a metric: texts within ``1 - least`` of each
+    other differ by no more in their distance from the bucket's leader.  And two
+    texts share at most what either has in common with any other text.
+    """
+    reach = 1 - least + 1e-6
+    classes = label.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
+    heads = leaders.join(classes, F.col("leader") == F.col("_n"), "left")
+    heads = heads.select("band", "bucket", "leader", F.coalesce("_l", "leader").alias("head"))
+    placed = members.join(classes, F.col("node") == F.col("_n"), "left").join(heads, ["band", "bucket"])
+    placed = placed.withColumns({"a": F.least("node", "leader"), "b": F.greatest("node", "leader"), "class": F.coalesce("_l", "node")})
+    away = 1 - F.coalesce("similarity", F.lit(1.0))  # the leader itself has no score
+    placed = placed.join(scores, ["a", "b"], "left").select("band", "bucket", "node", "weight", "class", "head", away.alias("away"))
+    placed = stored(placed.withColumn("ring", F.floor(F.col("away") / reach)), "placed")
+    mixed = placed.join(placed.filter("class != head").select("band", "bucket").distinct(), ["band", "bucket"], "left_semi")
+    own = _own_weights(texts.join(mixed.select("node").distinct(), "node", "left_semi"), rarity)
+    common = F.col("weight") - F.coalesce("own", F.lit(0.0)) + 1e-6
+    mixed = mixed.join(own, F.col("node") == F.col("_own"), "left").withColumn("common", common).filter(F.col("common") >= least * F.col("weight"))
+    mixed = stored(mixed.drop("_own", "own"), "mixed")
+    # One of two classes is not the leader's, so it is enough to start from the texts outside that.
+    apart = mixed.filter("class != head").withColumn("ring", F.explode(F.sequence(F.col("ring") - 1, F.col("ring") + 1)))
+    apart = apart.select("band", "bucket", "ring", *[F.col(c).alias(f"_{c}") for c in ("node", "weight", "class", "away", "common")])
+    shared = F.least("common", "_common")
+    near = (F.abs(F.col("away") - F.col("_away")) <= reach) & (shared >= least * (F.col("weight") + F.col("_weight") - shared))
+    pairs = mixed.join(apart, ["band", "bucket", "ring"]).filter((F.col("class") != F.col("_class")) & near)
+    return pairs.select(F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8, bands: int = 10, rows: int = 3) -> DataFrame:
@@ -120,24 +165,33 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, bands: int = 10, rows:
     def signatures(parts):
         sign = _signer(bands, rows)
         for part in slices(parts, "text"):
-            text, found = sign(*weighted_runs(part["text"], rarity.value))
+            runs = weighted_runs(part["text"], rarity.value)
+            text, found = sign(*runs)
             lists = pa.array([None] * len(part), pa.list_(pa.int64())).to_pylist()
             for t, row in zip(text, found.view(np.int64).tolist()):
                 lists[t] = row
-            yield pa.RecordBatch.from_arrays([part["id"], part["copy"], pa.array(lists, pa.list_(pa.int64()))], ["id", "copy", "bands"])
+            weight = pa.array(np.bincount(runs[0], runs[2], minlength=len(part)))
+            columns = [part["id"], part["copy"], pa.array(lists, pa.list_(pa.int64())), weight]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "copy", "bands", "weight"])
 
     known = docs.filter(F.col("id").isNotNull()).select(F.col("id").cast("long"), "text", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("copy"))
-    signed = stored(known.mapInArrow(signatures, "id long, copy string, bands array<long>"), "signatures")
-    texts = signed.groupBy("copy").agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
+    signed = stored(known.mapInArrow(signatures, "id long, copy string, bands array<long>, weight double"), "signatures")
+    texts = signed.groupBy("copy").agg(F.min("id").alias("node"), F.first("bands").alias("bands"), F.first("weight").alias("weight"))
     copies = signed.join(texts.select("copy", "node"), "copy").filter("id != node").select(F.col("node").alias("a"), F.col("id").alias("b"))
-    buckets = texts.select("node", F.posexplode("bands").alias("band", "bucket"))
+    buckets = texts.select("node", "weight", F.posexplode("bands").alias("band", "bucket"))
     held = buckets.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     members = stored(buckets.join(held, ["band", "bucket"]).withColumn("led", F.lit(False)), "members")
     shared = members.groupBy("node").agg(F.sum("size").alias("shared"))
     members = stored(members.join(shared, "node"), "members")
     candidates = stored(known.join(shared, F.col("id") == F.col("node"), "left_semi").select(F.col("id").alias("node"), "text").dropDuplicates(["node"]), "candidates")
-    links, tested = stored(copies, "links"), None
+    links, tested, first = stored(copies, "links"), None, None
     label = components(links)
+
+    def compared(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        fresh = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
+        scores = stored(_similarity(stored(fresh, "pairs"), candidates, rarity), "scores")
+        return scores, scores.filter(F.col("similarity") >= least - 1e-9).select("a", "b")
+
     while True:
         # Every bucket gets a new leader; those that are not yet in its class are compared with it.
         leaders = members.filter("not led").groupBy("band", "bucket").agg(F.max_by("node", F.struct("shared", -F.col("node"))).alias("leader"))
@@ -146,15 +200,17 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, bands: int = 10, rows:
         yours = label.select(F.col("node").alias("_m"), F.col("label").alias("_k"))
         apart = F.coalesce("_l", "node") != F.coalesce("_k", "leader")
         pairs = led.join(mine, F.col("node") == F.col("_n"), "left").join(yours, F.col("leader") == F.col("_m"), "left").filter(apart)
-        pairs = pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        found = stored(_similar(pairs, candidates, rarity, least), "links")
+        scores, found = compared(pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
+        first = first or (members, leaders, scores)
+        tested = scores.select("a", "b") if tested is None else tested.unionByName(scores.select("a", "b"))
         if found.isEmpty():
             break
-        tested = pairs if tested is None else tested.unionByName(pairs)
         links = links.unionByName(found)
         label = components(links)
         members = stored(led.withColumn("led", F.col("led") | (F.col("node") == F.col("leader"))).drop("leader"), "members")
+    _, found = compared(_undecided(*first, label, candidates, rarity, least))
+    if not found.isEmpty():
+        label = components(links.unionByName(found))
     return docs.select("id").join(label, F.col("id") == F.col("node"), "left").select("id", F.coalesce("label", "id").alias("class_id"))
 
 

@@ -126,6 +126,18 @@ def test_near_copies_share_a_class(spark):
     assert near.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_near_copies_that_differ_from_every_leader_are_linked(spark):
+    # Each pair of copies is too far from the first text, which leads the only bucket they share.
+    base = prose(1, 400)
+    texts = [base]
+    for i in range(5):
+        edited = [f"edit{i}x{j}" if j % 35 == 5 * i + 2 else word for j, word in enumerate(base)]
+        texts += [edited, edited[:-1] + ["end"]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], DOCS)
+    found = {r["id"]: r["class_id"] for r in near.near_duplicates(docs, bands=1, rows=1).collect()}
+    assert found == {i: i - (i % 2 == 0 and i > 0) for i in range(11)}
+
+
 def test_repeated_passages_are_exact(spark):
     passage = prose(1, 60)
     texts = [prose(2, 30) + passage + prose(3, 40), passage + prose(4, 80), prose(5, 70) + passage[:45], prose(6, 200), []]
