@@ -168,3 +168,20 @@ def merge_readings(
     return latest_revision(
         current.select(*cols).unionByName(arriving.select(*cols)), keys=list(keys), value_columns=list(MEASURES)
     )
+
+
+def reading_changes(current: DataFrame, arriving: DataFrame, merged: DataFrame) -> DataFrame:
+    """What merging did to each period of ``arriving``: 'added', 'revised' or 'unchanged', with both values.
+
+    A period is revised when any of the three measures differs; null equals null.
+    """
+    old = current.select("datetime_gmt", F.struct(*MEASURES).alias("old"))
+    new = merged.select("datetime_gmt", F.struct(*MEASURES).alias("new"))
+    both = arriving.select("datetime_gmt").distinct().join(new, "datetime_gmt").join(old, "datetime_gmt", "left")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("old") != F.col("new"), "revised").otherwise("unchanged")
+    return both.select(
+        F.col("datetime_gmt").alias("end_datetime_utc"),
+        change.alias("change"),
+        F.col("old.generation_mw").alias("old_generation_mw"),
+        F.col("new.generation_mw").alias("new_generation_mw"),
+    )

@@ -17,7 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.labels import model_of_source_file
-from sunledger.functions.time import hours_between
+from sunledger.functions.time import add_minutes, hours_between, minutes_between
+from sunledger.operators.revisions import latest_revision
+from sunledger.operators.runs import latest_value, on_grid, series_cells
+from sunledger.session import materialize
 
 INIT = "forecasting_creation_datetime_utc"
 # Horizon bands (lower bound exclusive or open, upper bound inclusive), in hours.
@@ -229,3 +232,63 @@ def persistence_skill(published: DataFrame, actuals: DataFrame) -> DataFrame:
     )
     skill = 1 - F.try_divide(F.col("mae"), F.col("naive_mae"))
     return scores.select("model", "forecast_horizon_hours", "mae", "naive_mae", skill.alias("skill"), "rows")
+
+
+def blend_weights(raw: DataFrame, actuals: DataFrame, overlay_kind: str = "intraday", base_kind: str = "day_ahead") -> DataFrame:
+    """The overlay share in [0, 1] with the least squared error, per backtest and horizon.
+
+    Only runs and horizons count that have both central forecasts and an
+    observed value.  The share is null where the two forecasts never differ;
+    the blend is then the overlay.  The samples are stored once, as the errors
+    at the fitted share need a second pass.
+    """
+    kind = F.col("model_kind")
+    cells = series_cells(raw, labels={"forecast_mw": "pred"}).groupBy("backtest_id", "init_time_utc", "horizon_mins")
+    both = cells.agg(
+        latest_value(condition=kind == overlay_kind).alias("overlay"), latest_value(condition=kind == base_kind).alias("base")
+    ).withColumn("end_datetime_utc", add_minutes("init_time_utc", F.col("horizon_mins")))
+    samples = both.join(actual_generation(actuals, "end_datetime_utc"), "end_datetime_utc")
+    samples = materialize(samples.dropna(subset=["overlay", "base", "actual_mw"]))
+    keys = ["backtest_id", "horizon_mins"]
+    apart = F.col("overlay") - F.col("base")
+    best = F.try_divide(F.sum(apart * (F.col("actual_mw") - F.col("base"))), F.sum(apart * apart))
+    # greatest and least skip nulls, which would turn "no best share" into a bound.
+    fitted = samples.groupBy(*keys).agg(best.alias("_w")).select(
+        *keys, F.when(F.col("_w").isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), "_w"))).alias("intraday_weight")
+    )
+    share = F.coalesce("intraday_weight", F.lit(1.0))
+
+    def rmse(forecast: Column) -> Column:
+        return F.sqrt(F.avg(F.pow(forecast - F.col("actual_mw"), 2)))
+
+    scored = samples.join(fitted, keys).groupBy(*keys, "intraday_weight").agg(
+        F.round(rmse(F.col("overlay")), 6).alias("rmse_intraday"),
+        F.round(rmse(F.col("base")), 6).alias("rmse_day_ahead"),
+        F.round(rmse(share * F.col("overlay") + (1 - share) * F.col("base")), 6).alias("rmse_blend"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    return scored.withColumn("rmse_blend", F.least("rmse_blend", "rmse_intraday", "rmse_day_ahead"))
+
+
+def site_scores(raw: DataFrame, readings: DataFrame) -> DataFrame:
+    """MAE and MBE of each site's central forecast per backtest, model kind and horizon.
+
+    ``mae_pct`` relates the MAE to the mean capacity of the scored periods.  A
+    horizon without a complete pair has 0 rows and null scores.
+    """
+    run = ["backtest_id", "model_kind", "init_time_utc", "target_datetime_utc", "gsp_id"]
+    cells = raw.filter((F.col("output_label") == "forecast_mw") & on_grid(F.col("init_time_utc"), F.col("target_datetime_utc")))
+    forecasts = cells.groupBy(*run).agg(latest_value().alias("forecast"))
+    observed = latest_revision(readings, ["gsp_id", "datetime_gmt"], value_columns=["generation_mw", "capacity_mwp"])
+    pairs = forecasts.join(observed.withColumnRenamed("datetime_gmt", "target_datetime_utc"), ["gsp_id", "target_datetime_utc"])
+    error = F.col("forecast") - F.col("generation_mw")
+    scores = pairs.withColumn("error", error).groupBy(
+        "backtest_id", "model_kind", "gsp_id", minutes_between("init_time_utc", "target_datetime_utc").alias("horizon_mins")
+    ).agg(
+        F.avg(F.abs("error")).alias("mae"),
+        F.avg("error").alias("mbe"),
+        F.avg(F.when(F.col("error").isNotNull(), F.col("capacity_mwp"))).alias("capacity"),
+        F.count("error").alias("rows"),
+    )
+    share = F.try_divide(100 * F.col("mae"), F.col("capacity"))
+    return scores.select("backtest_id", "model_kind", "gsp_id", "horizon_mins", "mae", "mbe", share.alias("mae_pct"), "rows")

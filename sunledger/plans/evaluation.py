@@ -11,6 +11,8 @@ from sunledger.functions.time import time_span
 from sunledger.operators import evaluate as ev
 from sunledger.plans.national import LATEST_NATIONAL_CTE, latest_national_readings, national_table
 from sunledger.plans.published import HOURS_SQL, MODEL_SQL, published
+from sunledger.session import use_utc
+from sunledger.sources.tables import read_table
 
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +62,18 @@ def persistence_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.persistence_skill(published(spark, data_dir), latest_national_readings(spark, data_dir))
 
 
+def fit_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intraday share that would have blended best, per backtest and horizon."""
+    actuals = latest_national_readings(spark, data_dir)
+    return ev.blend_weights(read_table(spark, data_dir, "model_runs"), actuals)
+
+
+def site_forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of every site's raw forecasts against its own observed generation."""
+    use_utc(spark)
+    return ev.site_scores(read_table(spark, data_dir, "model_runs"), read_table(spark, data_dir, "site_readings"))
+
+
 # Jobs of this module that take (spark, data_dir) and return a DataFrame.
 JOBS = (
     "forecast_errors",
@@ -69,6 +83,8 @@ JOBS = (
     "forecast_overlay_window",
     "forecast_interval_coverage",
     "persistence_skill",
+    "fit_blend_weights",
+    "site_forecast_scorecard",
 )
 
 
@@ -147,3 +163,55 @@ UNION ALL
 SELECT 'actual', start_datetime_utc, end_datetime_utc, generation_mw FROM national, pick
 WHERE start_datetime_utc >= pick.i AND end_datetime_utc <= pick.i + INTERVAL 1 DAY
 """
+
+FIT_BLEND_WEIGHTS_SQL = f"""
+WITH {LATEST_NATIONAL_CTE},
+cells AS (
+    SELECT backtest_id, init_time_utc AS init, target_datetime_utc AS target,
+           arg_max(hindcast, written_at) FILTER (WHERE model_kind = 'intraday' AND hindcast IS NOT NULL) AS o,
+           arg_max(hindcast, written_at) FILTER (WHERE model_kind = 'day_ahead' AND hindcast IS NOT NULL) AS b
+    FROM model_runs
+    WHERE gsp_id = 0 AND output_label = 'forecast_mw' AND target_datetime_utc >= init_time_utc
+      AND date_diff('minute', init_time_utc, target_datetime_utc) % 30 = 0
+    GROUP BY ALL
+),
+s AS (
+    SELECT backtest_id, CAST(date_diff('minute', init, target) AS INTEGER) AS horizon_mins, o, b, a.generation_mw AS y
+    FROM cells JOIN latest_national a ON a.datetime_gmt = target
+    WHERE o IS NOT NULL AND b IS NOT NULL AND a.generation_mw IS NOT NULL
+),
+w AS (
+    SELECT backtest_id, horizon_mins,
+           CASE WHEN sum((o - b) ** 2) > 0 THEN greatest(0, least(1, sum((o - b) * (y - b)) / sum((o - b) ** 2))) END AS w
+    FROM s GROUP BY ALL
+)
+SELECT backtest_id, horizon_mins, w AS intraday_weight, round(sqrt(avg((o - y) ** 2)), 6) AS rmse_intraday,
+       round(sqrt(avg((b - y) ** 2)), 6) AS rmse_day_ahead,
+       round(sqrt(avg((coalesce(w, 1) * o + (1 - coalesce(w, 1)) * b - y) ** 2)), 6) AS rmse_blend, count(*) AS rows
+FROM s JOIN w USING (backtest_id, horizon_mins)
+GROUP BY backtest_id, horizon_mins, w
+"""
+
+SITE_FORECAST_SCORECARD_SQL = """
+WITH f AS (
+    SELECT backtest_id, model_kind, gsp_id, init_time_utc AS init, target_datetime_utc AS target,
+           arg_max(hindcast, written_at) FILTER (WHERE hindcast IS NOT NULL) AS forecast
+    FROM model_runs
+    WHERE output_label = 'forecast_mw' AND target_datetime_utc >= init_time_utc
+      AND date_diff('minute', init_time_utc, target_datetime_utc) % 30 = 0
+    GROUP BY ALL
+),
+a AS (
+    SELECT gsp_id, datetime_gmt, generation_mw, capacity_mwp
+    FROM (SELECT *, row_number() OVER (PARTITION BY gsp_id, datetime_gmt ORDER BY updated_gmt DESC) AS rn FROM site_readings)
+    WHERE rn = 1
+),
+p AS (
+    SELECT backtest_id, model_kind, f.gsp_id, CAST(date_diff('minute', init, target) AS INTEGER) AS horizon_mins,
+           forecast - generation_mw AS e, capacity_mwp
+    FROM f JOIN a ON a.gsp_id = f.gsp_id AND a.datetime_gmt = f.target
+)
+SELECT backtest_id, model_kind, gsp_id, horizon_mins, avg(abs(e)) AS mae, avg(e) AS mbe,
+       100 * avg(abs(e)) / nullif(avg(capacity_mwp) FILTER (WHERE e IS NOT NULL), 0) AS mae_pct, count(e) AS rows
+FROM p GROUP BY ALL
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.measures import utilisation
 from sunledger.operators import actuals as act
 from sunledger.operators import profile as prof
-from sunledger.session import use_utc
+from sunledger.session import complete_versions, use_utc
 from sunledger.sources.files import write_csv
 from sunledger.sources.tables import read_table
 
@@ -35,6 +35,28 @@ def write_national_actuals(df: DataFrame, path: str, gzip: bool = False) -> None
     write_csv(df, path, order_by=["end_datetime_utc"], gzip=gzip, mode="overwrite")
 
 
+def refresh_national_actuals(spark: SparkSession, table: str, fetch: DataFrame) -> DataFrame:
+    """Merge newly fetched readings into the kept table at ``table``; returns what changed, per fetched period.
+
+    The table holds the latest reading of each period with its ``updated_gmt``.
+    Every merge writes a whole new version beside the earlier ones (one row per
+    period, so a version is small), and only a finished version is read, so a
+    merge that was stopped can simply be run again.
+    """
+    use_utc(spark)
+    versions = complete_versions(spark, table)
+    current = spark.read.parquet(f"{table}/version={versions[-1]}") if versions else fetch.limit(0)
+    target = f"{table}/version={versions[-1] + 1 if versions else 0}"
+    act.merge_readings(current, fetch, keys=["datetime_gmt"]).write.mode("overwrite").parquet(target)
+    return act.reading_changes(current, fetch, spark.read.parquet(target))
+
+
+def kept_national_actuals(spark: SparkSession, table: str) -> DataFrame:
+    """The actuals table in its published layout, from the newest finished version at ``table``."""
+    use_utc(spark)
+    return act.national_actuals(spark.read.parquet(f"{table}/version={complete_versions(spark, table)[-1]}"))
+
+
 def describe_national_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Span, counts and descriptive statistics of national generation and utilisation."""
     return prof.describe_generation(national_table(spark, data_dir))

@@ -14,7 +14,8 @@ from sunledger.operators import evaluate as ev
 from sunledger.operators import quality as qa
 from sunledger.operators import setops
 from sunledger.session import use_utc
-from sunledger.sources.files import write_csv
+from sunledger.sources.cube import read_versioned, write_versioned
+from sunledger.sources.files import read_forecast_files, write_csv
 from sunledger.sources.tables import read_table
 
 INIT = "forecasting_creation_datetime_utc"
@@ -124,6 +125,16 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.null_profile(published(spark, data_dir))
 
 
+def load_forecast_archive(spark: SparkSession, files: str, archive: str) -> DataFrame:
+    """Load the versioned forecast files in the folder ``files`` into the table ``archive``; returns that table.
+
+    The table is partitioned by version, so loading a version again replaces it alone.
+    """
+    use_utc(spark)
+    write_versioned(read_forecast_files(spark, files), archive)
+    return read_versioned(spark, archive)
+
+
 def published_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One quality line per published file: rows, inits, gaps, missing cells, repeats, odd horizons."""
     return qa.quality_report(published(spark, data_dir))

@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 
 from sunledger.functions.time import to_utc
 from sunledger.schemas import PUBLISHED_BACKTESTS
+from sunledger.sources.cube import VERSION_COLUMNS
 
 
 def read_csv(
@@ -89,6 +90,38 @@ def read_horizon_shards(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_forecast_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every versioned forecast file (``.csv`` or ``.csv.gz``) in ``root``, with its version as columns.
+
+    Files may order their columns differently; each is read by its own header.
+    The quantiles may be absent and are then null.  Raises when a file lacks
+    another column or has no header.
+    """
+    names = [f.name for f in PUBLISHED_BACKTESTS.fields if f.name != "source_file"]
+    required = [n for n in names if not n.endswith(("_p10", "_p90"))]
+    lines = spark.read.text(f"{root.rstrip('/')}/*.csv*").select(
+        F.col("_metadata.file_name").alias("file"), F.transform(F.split("value", ","), lambda c: F.trim(F.btrim(c, F.lit('"')))).alias("cells")
+    )
+    is_header = F.arrays_overlap("cells", F.array(*map(F.lit, names)))
+    headers = lines.filter(is_header).select("file", F.col("cells").alias("names")).distinct()
+    lacking = F.array_except(F.array(*map(F.lit, required)), F.coalesce("names", F.array().cast("array<string>")))
+    files = lines.select("file").distinct().join(headers, "file", "left").select("file", "names", lacking.alias("lacking"))
+    wrong = files.filter(F.size("lacking") > 0).orderBy("file").first()
+    if wrong:
+        raise ValueError(f"{wrong['file']} has no column {', '.join(wrong['lacking'])}")
+
+    def named(field: T.StructField) -> Column:
+        at = F.array_position("names", field.name).cast("int")
+        text = F.nullif(F.when(at > 0, F.get("cells", at - 1)), F.lit(""))
+        is_time = isinstance(field.dataType, T.TimestampType)
+        return (to_utc(text) if is_time else text.try_cast(field.dataType)).alias(field.name)
+
+    stem = F.regexp_replace("file", r"\.csv(\.gz)?$", "")
+    version = [F.regexp_extract(stem, f"(?:^|__){c}=(.*?)(?:__|$)", 1).alias(c) for c in VERSION_COLUMNS]
+    fields = [PUBLISHED_BACKTESTS[n] for n in names]
+    return lines.filter(~is_header).join(headers, "file").select(*version, *map(named, fields))
+
+
 def load_models(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Load named published forecast versions into one table with a ``model`` column.
 

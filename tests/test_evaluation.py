@@ -7,6 +7,7 @@ from pyspark.sql import Row
 
 from sunledger.operators import evaluate as ev
 from sunledger.plans import evaluation as e
+from sunledger.schemas import MODEL_RUNS, READINGS
 from tests.oracle import assert_same
 
 CASES = [
@@ -14,6 +15,8 @@ CASES = [
     (e.compare_models_by_horizon, e.COMPARE_MODELS_BY_HORIZON_SQL),
     (e.error_band_summary, e.ERROR_BAND_SUMMARY_SQL),
     (e.shifted_run_mae, e.SHIFTED_RUN_MAE_SQL),
+    (e.fit_blend_weights, e.FIT_BLEND_WEIGHTS_SQL),
+    (e.site_forecast_scorecard, e.SITE_FORECAST_SCORECARD_SQL),
 ]
 
 
@@ -81,3 +84,27 @@ def test_common_inits_and_min_end_options(spark, data_root):
     later = ev.error_by_horizon(pub, actuals, min_end=cut)
     filtered = ev.error_by_horizon(pub.filter(F.col("end_datetime_utc") >= F.lit(cut)), actuals)
     assert later.exceptAll(filtered).count() == 0 and filtered.exceptAll(later).count() == 0
+
+
+def _cell(kind, value, written=0, site=0, horizon=60):
+    end = _ts(0) + dt.timedelta(minutes=horizon)
+    return (1, kind, _ts(0), end, site, "forecast_mw", value, f"{kind}-{written}", _ts(5, written))
+
+
+def test_best_share_of_the_overlay(spark):
+    # At 1 h: 10 and 20 against 12, so 0.8 of the overlay is exact; a repeated row changes nothing.
+    # At 2 h the two agree: no best share.
+    cells = [_cell("intraday", 10.0), _cell("intraday", 10.0), _cell("day_ahead", 20.0)]
+    cells += [_cell(kind, 5.0, horizon=120) for kind in ("intraday", "day_ahead")] + [_cell("intraday", 1.0, horizon=180)]
+    actuals = spark.createDataFrame([(_ts(h), 12.0) for h in (1, 2, 3)], "datetime_gmt timestamp, generation_mw double")
+    rows = sorted(tuple(r) for r in ev.blend_weights(spark.createDataFrame(cells, MODEL_RUNS), actuals).collect())
+    assert rows == [(1, 60, pytest.approx(0.8), 2.0, 8.0, 0.0, 1), (1, 120, None, 7.0, 7.0, 7.0, 1)]
+
+
+def test_site_scores_by_hand(spark):
+    # The later non-null value counts; site 8 has a reading without generation; site 9 has no capacity.
+    cells = [_cell("intraday", 10.0, 0, 7), _cell("intraday", 14.0, 1, 7), _cell("intraday", None, 2, 7)]
+    cells += [_cell("intraday", 3.0, 0, 8), _cell("intraday", 3.0, 0, 9), _cell("intraday", 3.0, 0, 10), _cell("intraday", 9.0, 0, 7, 75)]
+    seen = [(_ts(1), 7, 1.0, 50.0, 50.0, _ts(2)), (_ts(1), 7, 16.0, 40.0, 50.0, _ts(3)), (_ts(1), 8, None, 5.0, 5.0, _ts(2)), (_ts(1), 9, 1.0, 0.0, 5.0, _ts(2))]
+    rows = ev.site_scores(spark.createDataFrame(cells, MODEL_RUNS), spark.createDataFrame(seen, READINGS)).collect()
+    assert sorted(tuple(r)[2:] for r in rows) == [(7, 60, 2.0, -2.0, 5.0, 1), (8, 60, None, None, None, 0), (9, 60, 2.0, 2.0, None, 1)]
