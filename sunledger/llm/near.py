@@ -8,7 +8,7 @@ similarity.  Documents that agree on all rows of a band share a bucket.  In
 each bucket the most widely shared document leads, the others are compared with
 it exactly, and further leaders follow for as long as links are found.  What
 is left in a bucket then is compared pair by pair, but for pairs that cannot be
-similar by their distances from the first leader or by the runs they share.
+similar by their distances from the first leader or by their profiles.
 """
 
 from __future__ import annotations
@@ -109,25 +109,26 @@ def _similarity(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long, similarity double")
 
 
-def _own_weights(texts: DataFrame, rarity) -> DataFrame:
-    """(_own, own): the weight of the runs that each text shares with none of the others."""
+def _profiles(texts: DataFrame, rarity, groups: int = 128) -> DataFrame:
+    """(node, profile): the weight of each text's runs, summed by groups of run hashes."""
 
-    def runs(parts):
+    def profile(parts):
         for part in slices(parts, "text"):
             text, run, weight = weighted_runs(part["text"], rarity.value)
-            yield pa.RecordBatch.from_arrays([part["node"].take(pa.array(text)), pa.array(run.view(np.int64)), pa.array(weight)], ["node", "run", "weight"])
+            sums = np.bincount(text * groups + (run % np.uint64(groups)).astype(np.int64), weight, minlength=len(part) * groups)
+            offsets = pa.array(np.arange(len(part) + 1, dtype=np.int32) * groups)
+            yield pa.RecordBatch.from_arrays([part["node"], pa.ListArray.from_arrays(offsets, pa.array(sums))], ["node", "profile"])
 
-    found = texts.select("node", "text").mapInArrow(runs, "node long, run long, weight double")
-    single = found.groupBy("run").agg(F.count(F.lit(1)).alias("texts"), F.max("node").alias("_own"), F.max("weight").alias("weight")).filter("texts = 1")
-    return single.groupBy("_own").agg(F.sum("weight").alias("own"))
+    return texts.select("node", "text").mapInArrow(profile, "node long, profile array<double>")
 
 
 def _undecided(members: DataFrame, leaders: DataFrame, scores: DataFrame, label: DataFrame, texts: DataFrame, rarity, least: float) -> DataFrame:
     """The pairs (a, b) that share a bucket but no class and may be similar.
 
     One minus the similarity is a metric: texts within ``1 - least`` of each
-    other differ by no more in their distance from the bucket's leader.  And two
-    texts share at most what either has in common with any other text.
+    other differ by no more in their distance from the bucket's leader.  And the
+    weight that only one of two texts holds is at least the difference of their
+    profiles, which bounds their similarity from above.
     """
     reach = 1 - least + 1e-6
     classes = label.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
@@ -139,15 +140,13 @@ def _undecided(members: DataFrame, leaders: DataFrame, scores: DataFrame, label:
     placed = placed.join(scores, ["a", "b"], "left").select("band", "bucket", "node", "weight", "class", "head", away.alias("away"))
     placed = stored(placed.withColumn("ring", F.floor(F.col("away") / reach)), "placed")
     mixed = placed.join(placed.filter("class != head").select("band", "bucket").distinct(), ["band", "bucket"], "left_semi")
-    own = _own_weights(texts.join(mixed.select("node").distinct(), "node", "left_semi"), rarity)
-    common = F.col("weight") - F.coalesce("own", F.lit(0.0)) + 1e-6
-    mixed = mixed.join(own, F.col("node") == F.col("_own"), "left").withColumn("common", common).filter(F.col("common") >= least * F.col("weight"))
-    mixed = stored(mixed.drop("_own", "own"), "mixed")
+    profiles = _profiles(texts.join(mixed.select("node").distinct(), "node", "left_semi"), rarity)
+    mixed = stored(mixed.join(profiles, "node"), "mixed")
     # One of two classes is not the leader's, so it is enough to start from the texts outside that.
     apart = mixed.filter("class != head").withColumn("ring", F.explode(F.sequence(F.col("ring") - 1, F.col("ring") + 1)))
-    apart = apart.select("band", "bucket", "ring", *[F.col(c).alias(f"_{c}") for c in ("node", "weight", "class", "away", "common")])
-    shared = F.least("common", "_common")
-    near = (F.abs(F.col("away") - F.col("_away")) <= reach) & (shared >= least * (F.col("weight") + F.col("_weight") - shared))
+    apart = apart.select("band", "bucket", "ring", *[F.col(c).alias(f"_{c}") for c in ("node", "weight", "class", "away", "profile")])
+    differ = F.aggregate(F.zip_with("profile", "_profile", lambda x, y: F.abs(x - y)), F.lit(0.0), lambda x, y: x + y)
+    near = (F.abs(F.col("away") - F.col("_away")) <= reach) & (differ <= reach / (2 - reach) * (F.col("weight") + F.col("_weight")))
     pairs = mixed.join(apart, ["band", "bucket", "ring"]).filter((F.col("class") != F.col("_class")) & near)
     return pairs.select(F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b")).distinct()
 
