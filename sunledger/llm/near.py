@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm.common import documents, mix, shingles, slices, stored, words_of
-from sunledger.llm.graph import components
+from sunledger.llm.graph import components, joined_classes
 
 _DRAWS = 1 << 14
 _WORD_BITS = 18
@@ -183,8 +183,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, bands: int = 10, rows:
     shared = members.groupBy("node").agg(F.sum("size").alias("shared"))
     members = stored(members.join(shared, "node"), "members")
     candidates = stored(known.join(shared, F.col("id") == F.col("node"), "left_semi").select(F.col("id").alias("node"), "text").dropDuplicates(["node"]), "candidates")
-    links, tested, first = stored(copies, "links"), None, None
-    label = components(links)
+    label, tested, first = components(copies), None, None
 
     def compared(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
         fresh = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
@@ -204,12 +203,11 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, bands: int = 10, rows:
         tested = scores.select("a", "b") if tested is None else tested.unionByName(scores.select("a", "b"))
         if found.isEmpty():
             break
-        links = links.unionByName(found)
-        label = components(links)
+        label = joined_classes(label, found)
         members = stored(led.withColumn("led", F.col("led") | (F.col("node") == F.col("leader"))).drop("leader"), "members")
     _, found = compared(_undecided(*first, label, candidates, rarity, least))
     if not found.isEmpty():
-        label = components(links.unionByName(found))
+        label = joined_classes(label, found)
     return docs.select("id").join(label, F.col("id") == F.col("node"), "left").select("id", F.coalesce("label", "id").alias("class_id"))
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sunledger.llm import language, lines, mixing, near, neighbours, packing, quality, repeats, secret_scan, topk
+from sunledger.llm import graph, language, lines, mixing, near, neighbours, packing, quality, repeats, secret_scan, topk
 
 DOCS = "id long, text string"
 
@@ -138,6 +138,20 @@ def test_near_copies_that_differ_from_every_leader_are_linked(spark):
     assert found == {i: i - (i % 2 == 0 and i > 0) for i in range(11)}
 
 
+def test_classes_joined_in_steps_equal_those_of_all_links(spark):
+    dice = random.Random(3)
+    links = [tuple(dice.sample(range(200), 2)) for _ in range(150)]
+    tables = [spark.createDataFrame(part, "a long, b long") for part in (links[:60], links[60:110], links[110:], links[:5])]
+    label = graph.components(tables[0])
+    for table in tables[1:]:
+        label = graph.joined_classes(label, table)
+    smallest = {node: node for link in links for node in link}
+    for _ in smallest:
+        for a, b in links:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    assert sorted(map(tuple, label.collect())) == sorted(smallest.items())
+
+
 def test_repeated_passages_are_exact(spark):
     passage = prose(1, 60)
     texts = [prose(2, 30) + passage + prose(3, 40), passage + prose(4, 80), prose(5, 70) + passage[:45], prose(6, 200), []]
