@@ -12,10 +12,9 @@ Everything after that is run-level:
   partial aggregation (a few hundred rows per backtest) and are joined to
   every base run, so cells a run lacks count as missing;
 * each pair is blended with a higher-order ``transform`` over the run's map;
-* the horizon-0 refill takes the previous run's 0.5 h values with ``lag``
-  in a window partitioned by backtest over one row per run (a backtest
-  holds at most one run per init time of its window, so the sort is bounded
-  whatever the data volume);
+* for the horizon-0 refill each run sends its 0.5 h values to the run that
+  follows it; only the list of init times is ordered per backtest, never the
+  runs' values;
 * capacity at the init time is joined per run (the national actuals are
   bounded by the time span and broadcast when their measured size allows),
   and only then are runs exploded into published rows.
@@ -196,7 +195,7 @@ def blend_runs(
     blended = kept.join(pairs, keys).select(*run, F.transform("pairs", blend_pair).alias("horizons"))
     if not refill_zero_horizon:
         return blended
-    return refill_zero_horizon_from_previous(blended, keys, contiguous_only=contiguous_only)
+    return refill_zero_horizon_from_previous(blended, keys, contiguous_only, inits=kept)
 
 
 def refill_zero_horizon_from_previous(
@@ -204,6 +203,7 @@ def refill_zero_horizon_from_previous(
     keys: Sequence[str] = ("backtest_id",),
     contiguous_only: bool = False,
     overwrite: bool = False,
+    inits: DataFrame | None = None,
 ) -> DataFrame:
     """Horizon 0 takes the previous run's 0.5 h value, per quantile, when non-null.
 
@@ -211,15 +211,30 @@ def refill_zero_horizon_from_previous(
     gap), unless ``contiguous_only``, which requires the previous run to be
     exactly 30 minutes earlier.  With ``overwrite`` a missing previous value
     also replaces horizon 0 (only the first run keeps its own).  The window
-    is partitioned by series and sorts one row per run; a series holds at
-    most one run per init time of its backtest window.
+    orders init times alone; each run then sends its 0.5 h values to the run
+    that follows, so a long series is spread over all tasks.  ``inits`` may
+    give the series keys and init times of ``runs`` where they are cheaper to
+    get.
     """
     keys = list(keys)
     run = [*keys, "init_time_utc"]
     half = F.try_element_at(F.filter("horizons", lambda e: e["horizon_mins"] == 30), F.lit(1))
     order = Window.partitionBy(*keys).orderBy("init_time_utc")
-    prev_fields = [F.col("init_time_utc").alias("_init"), *[half.getField(q).alias(q) for q in QUANTILES]]
-    with_prev = runs.withColumn("_prev", F.lag(F.struct(*prev_fields)).over(order))
+    following = (runs if inits is None else inits).select(*run, F.lead("init_time_utc").over(order).alias("_next"))
+    values = F.struct(F.col("init_time_utc").alias("_init"), *[half.getField(q).alias(q) for q in QUANTILES])
+    with_prev = (
+        runs.join(following, run, "left")
+        .withColumn("_sent", F.explode(F.array(F.lit(False), F.lit(True))))
+        .filter("not _sent or _next is not null")
+        .select(
+            *keys,
+            F.when(F.col("_sent"), F.col("_next")).otherwise(F.col("init_time_utc")).alias("init_time_utc"),
+            F.when(~F.col("_sent"), F.col("horizons")).alias("horizons"),
+            F.when(F.col("_sent"), values).alias("_prev"),
+        )
+        .groupBy(*run)
+        .agg(F.first("horizons", True).alias("horizons"), F.first("_prev", True).alias("_prev"))
+    )
     has_prev = F.col("_prev").isNotNull()
     if contiguous_only:
         has_prev = has_prev & (F.col("_prev._init") == add_minutes("init_time_utc", -30))
