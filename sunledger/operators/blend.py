@@ -160,6 +160,7 @@ def blend_runs(
     init_range: tuple[dt.datetime | None, dt.datetime | None] = DEFAULT_INIT_RANGE,
     refill_zero_horizon: bool = True,
     contiguous_only: bool = False,
+    base_inits: DataFrame | None = None,
 ) -> DataFrame:
     """Blended runs: one row per kept base run with an array ``horizons``.
 
@@ -172,15 +173,20 @@ def blend_runs(
     3. per series and quantile, in init order over the kept runs, horizon 0
        takes the previous run's blended 0.5 h value when that is non-null,
        whatever the gap between the runs; the first run keeps its own.
+
+    ``base_inits`` may give the series keys and init times of all base runs
+    where they are cheaper to get than from ``runs``.
     """
     keys = list(keys)
     run = [*keys, "init_time_utc"]
-    kept = runs.filter("is_base_run")
     lo, hi = init_range
+    inside = F.lit(True)
     if lo is not None:
-        kept = kept.filter(F.col("init_time_utc") >= _utc_literal(lo))
+        inside = inside & (F.col("init_time_utc") >= _utc_literal(lo))
     if hi is not None:
-        kept = kept.filter(F.col("init_time_utc") < _utc_literal(hi))
+        inside = inside & (F.col("init_time_utc") < _utc_literal(hi))
+    kept = runs.filter("is_base_run").filter(inside)
+    inits = kept if base_inits is None else base_inits.filter(inside)
 
     def blend_pair(p: Column) -> Column:
         cell = F.col("cells")[p["horizon_mins"]]
@@ -195,7 +201,7 @@ def blend_runs(
     blended = kept.join(pairs, keys).select(*run, F.transform("pairs", blend_pair).alias("horizons"))
     if not refill_zero_horizon:
         return blended
-    return refill_zero_horizon_from_previous(blended, keys, contiguous_only, inits=kept)
+    return refill_zero_horizon_from_previous(blended, keys, contiguous_only, inits=inits)
 
 
 def refill_zero_horizon_from_previous(
@@ -268,8 +274,10 @@ def blended_runs_from_raw(
 ) -> DataFrame:
     """Each backtest's overlay (intraday) model blended into its base (day-ahead) model, per run."""
     cells = raw_blend_cells(raw, base_kind, overlay_kind, site)
+    base_inits = cells.filter("role = 'base'").select(*RUN_KEYS).distinct()
     return blend_runs(
-        resolve_runs(cells), base_pairs(cells), ["backtest_id"], weights, init_range, refill_zero_horizon
+        resolve_runs(cells), base_pairs(cells), ["backtest_id"], weights, init_range, refill_zero_horizon,
+        base_inits=base_inits,
     )
 
 
