@@ -192,6 +192,15 @@ def test_language_scores(spark):
     assert language.score_texts(docs.limit(0)).count() == 0
 
 
+def test_language_scores_follow_the_order_of_words(spark):
+    words = prose(1, 40)
+    texts = [" ".join(words[i % 7 :]) for i in range(40)] + [" ".join(words), " ".join(random.Random(2).sample(words, 40))]
+    docs = spark.createDataFrame([(i, t, i < 40) for i, t in enumerate(texts)], "id long, text string, train boolean")
+    rows = {r["id"]: r for r in language.score_texts(docs).collect()}
+    assert rows[40]["base_score"] == pytest.approx(rows[41]["base_score"])
+    assert rows[40]["score"] > rows[41]["score"] + 20
+
+
 def test_sources_meet_their_targets(spark):
     rows = [(i, None if i % 9 == 0 else f"s{i % 4}", 1 + i * 37 % 211) for i in range(400)] + [(400, "s1", 0), (401, "alone", 5)]
     sized = spark.createDataFrame(rows, "id long, source string, size long")
