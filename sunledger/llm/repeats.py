@@ -7,6 +7,11 @@ positions.  Positions whose seed stands nowhere else are dropped; the others
 are sorted by the words that follow (and once more by those before), and each
 is compared with its neighbour: the match is extended to the right and to the
 left, and counts if it has ``least`` words.
+
+The text that shares most words on both sides together need not be a neighbour
+in either order.  But neighbours share the most on the side they are sorted by.
+Where these two lengths allow a longer match than was found, all passages of
+``least`` words around the position are grouped by their hashes.
 """
 
 from __future__ import annotations
@@ -50,12 +55,20 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.cumprod((a == b) & (a != 0), axis=1).sum(axis=1)
 
 
-_FIELDS = ["id", "start", "end", "place", "at", "after", "before"]
-_SCHEMA = "id long, start long, end long, place long, at long, after binary, before binary"
+_FIELDS = ["id", "start", "end", "place", "at", "after", "before", "near"]
+_SCHEMA = "id long, start long, end long, place long, at long, after binary, before binary, near long"
+
+
+def _batch(**columns) -> pa.RecordBatch:
+    n, kinds = len(columns["id"]), {"after": pa.binary(), "before": pa.binary()}
+    return pa.RecordBatch.from_arrays([pa.array(columns[c], kinds.get(c, pa.int64())) if c in columns else pa.nulls(n, kinds.get(c, pa.int64())) for c in _FIELDS], _FIELDS)
 
 
-def _compare(parts, least: int, borders: bool):
-    """Matches between neighbouring rows; with ``borders``, also the first and last row of the partition."""
+def _compare(parts, least: int, side: str, borders: bool):
+    """Matches between neighbouring rows, and how many words each row shares with a neighbour on one side (``near``).
+
+    With ``borders``, also the first and last row of the partition.
+    """
     last, first, partition = None, None, TaskContext.get().partitionId()
     for part in parts:
         if not len(part):
@@ -72,23 +85,53 @@ def _compare(parts, least: int, borders: bool):
         right, left = _common(after[1:], after[:-1]), _common(before[1:], before[:-1])
         hit = np.flatnonzero((right > 0) & (right + left >= least))
         both = [np.concatenate([x[hit], x[hit + 1]]) for x in (ids, at)]
-        right, left = np.tile(right[hit], 2), np.tile(left[hit], 2)
-        none = pa.nulls(len(both[0]), pa.int64()), pa.nulls(len(both[0]), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1] - left), pa.array(both[1] + right), none[0], none[0], none[1], none[1]], _FIELDS)
+        yield _batch(id=both[0], start=both[1] - np.tile(left[hit], 2), end=both[1] + np.tile(right[hit], 2))
+        shared = right if side == "after" else np.where(right > 0, left, 0)
+        near = np.maximum(np.append(shared, 0), np.append(0, shared))
+        yield _batch(id=ids, at=at, near=near)
     if borders and last is not None:
-        none = pa.nulls(2, pa.int64())
         ends = [np.concatenate(x) for x in zip(first, last)]
-        place = pa.array([2 * partition, 2 * partition + 1])
-        yield pa.RecordBatch.from_arrays([pa.array(ends[0]), none, none, place, pa.array(ends[1]), *(pa.array([x.tobytes() for x in e], pa.binary()) for e in ends[2:])], _FIELDS)
+        after, before = ([x.tobytes() for x in e] for e in ends[2:])
+        yield _batch(id=ends[0], place=[2 * partition, 2 * partition + 1], at=ends[1], after=after, before=before)
 
 
-def _matches(suffixes: DataFrame, order: list[str], least: int) -> DataFrame:
-    """(id, start, end) of the matches between neighbours in the order given, across partitions too."""
-    ordered = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = stored(ordered.mapInArrow(lambda parts: _compare(parts, least, True), _SCHEMA), "matches")
+def _matches(suffixes: DataFrame, side: str, order: list[str], least: int) -> tuple[DataFrame, DataFrame]:
+    """Of neighbours in the order given, across partitions too: matches (id, start, end), and the most words shared on ``side`` (id, at, side)."""
+    ordered = suffixes.select("id", "at", "seed", "after", "before").repartitionByRange(*order).sortWithinPartitions(*order)
+    found = stored(ordered.mapInArrow(lambda parts: _compare(parts, least, side, True), _SCHEMA), "matches")
     borders = found.filter(F.col("place").isNotNull()).coalesce(1).sortWithinPartitions("place")  # two rows of each partition
-    across = borders.mapInArrow(lambda parts: _compare(parts, least, False), _SCHEMA)
-    return found.filter(F.col("place").isNull()).unionByName(across).select("id", "start", "end")
+    across = borders.mapInArrow(lambda parts: _compare(parts, least, side, False), _SCHEMA)
+    found = found.filter(F.col("place").isNull()).unionByName(across)
+    near = found.filter(F.col("near").isNotNull()).groupBy("id", "at").agg(F.max("near").alias(f"most_{side}"))
+    return found.filter(F.col("start").isNotNull()).select("id", "start", "end"), near
+
+
+def _grouped(suffixes: DataFrame, spans: DataFrame, reach: DataFrame, least: int, seed: int) -> DataFrame:
+    """(id, start, end) of passages of ``least`` words that repeat around positions whose longest match is not among ``spans``."""
+    reach = stored(reach.filter(F.col("most_after") + F.col("most_before") >= least), "reach")
+    whole = reach.select("id", "at", (F.col("at") - F.col("most_before")).alias("start"), (F.col("at") + F.col("most_after")).alias("end"))
+    missed = stored(whole.join(spans, ["id", "start", "end"], "left_anti").select("id", "at"), "missed")
+    seeds = stored(suffixes.select("id", "at", "seed").join(missed, ["id", "at"]).select("seed").distinct(), "seeds")
+    # The other places of a passage have the same seed.
+    around = suffixes.join(seeds, "seed", "left_semi").join(reach, ["id", "at"])
+    power = np.cumprod(np.full(least, 0x9E3779B97F4A7C15, np.uint64))
+
+    def passages(parts):
+        for batch in parts:
+            for part in [batch.slice(i, 2048) for i in range(0, len(batch), 2048)]:
+                after, before = (np.frombuffer(b"".join(part[c].to_pylist()), ">u4").reshape(len(part), -1) for c in ("after", "before"))
+                words = mix(np.concatenate([before[:, ::-1], after], axis=1).astype(np.uint64))
+                left, right = part["most_before"].to_numpy(), part["most_after"].to_numpy()
+                for back in range(least - seed + 1):
+                    row = np.flatnonzero((left >= back) & (right >= least - back))
+                    key = mix(words[row, least - back : 2 * least - back] @ power).view(np.int64)
+                    own = [part[c].take(pa.array(row)) for c in ("id", "of")]
+                    yield pa.RecordBatch.from_arrays([pa.array(key), *own, pa.array(part["at"].to_numpy()[row] - back)], ["key", "id", "of", "start"])
+
+    columns = around.select("id", "of", "at", "after", "before", "most_after", "most_before")
+    found = stored(columns.mapInArrow(passages, "key long, id long, of long, start long").distinct(), "passages")
+    repeated = found.groupBy("key").count().filter("count > 1")
+    return found.join(repeated, "key", "left_semi").select("id", "start", (F.col("start") + least).alias("end"))
 
 
 def repeated_passages(docs: DataFrame, least: int = 50, seed: int = 8) -> DataFrame:
@@ -121,14 +164,18 @@ def repeated_passages(docs: DataFrame, least: int = 50, seed: int = 8) -> DataFr
             before = np.where(here[:, None] - step > words.first[text][:, None], wide[here[:, None] - step - 1 + least], 0)
             packed = [pa.array([row.tobytes() for row in x.astype(">u4")], pa.binary()) for x in (after, before)]
             seeds = pa.array(after[:, :seed].astype(np.uint64) @ np.arange(1, 2 * seed, 2, dtype=np.uint64)).cast(pa.int64())
-            yield pa.RecordBatch.from_arrays([part["id"].take(pa.array(text)), pa.array(at), seeds, *packed], ["id", "at", "seed", "after", "before"])
+            yield pa.RecordBatch.from_arrays([*(part[c].take(pa.array(text)) for c in ("id", "of")), pa.array(at), seeds, *packed], names)
 
     chosen = stored(docs.mapInArrow(anchors, "id long, of long, seed long, at long").distinct(), "anchors")
     shared = chosen.groupBy("seed").count().filter("count > 1").select("seed")
     kept = chosen.join(shared, "seed", "left_semi").groupBy("id", "of").agg(F.collect_list("at").alias("ats"))
-    texts = docs.dropDuplicates(["id", "of"]).join(kept, ["id", "of"]).select("id", "text", "ats")
-    suffixes = stored(texts.mapInArrow(contexts, "id long, at long, seed long, after binary, before binary"), "suffixes")
-    spans = _matches(suffixes, ["after", "before", "id"], least).unionByName(_matches(suffixes, ["seed", "before", "after", "id"], least))
+    texts = docs.dropDuplicates(["id", "of"]).join(kept, ["id", "of"]).select("id", "of", "text", "ats")
+    names = ["id", "of", "at", "seed", "after", "before"]
+    suffixes = stored(texts.mapInArrow(contexts, "id long, of long, at long, seed long, after binary, before binary"), "suffixes")
+    right, most_after = _matches(suffixes, "after", ["after", "before", "id"], least)
+    left, most_before = _matches(suffixes, "before", ["seed", "before", "after", "id"], least)
+    spans = right.unionByName(left).distinct()
+    spans = spans.unionByName(_grouped(suffixes, spans, most_after.join(most_before, ["id", "at"]), least, seed))
     inside = Window.partitionBy("id").orderBy("start", "end")
     reached = F.max("end").over(inside.rowsBetween(Window.unboundedPreceding, -1))
     return (

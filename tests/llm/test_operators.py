@@ -161,6 +161,18 @@ def test_repeated_passages_are_exact(spark):
     assert repeats.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_whose_parts_are_frequent_are_found(spark):
+    # Two texts share x, y and z.  Many others share only x and y or only y and z.  The seeds are
+    # chosen so that these sort between the two texts, by the words after y and by those before.
+    x, y, z = (prose(i, 20) for i in (5, 6, 7))
+    texts = [prose(i, 30) + x + y + z + prose(i, 30)[:1] for i in (1950, 1409)]
+    for i in range(20, 60):
+        texts += [prose(i, 30) + x + y + prose(i + 100, 30), prose(i + 200, 30) + y + z + prose(i + 300, 30)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], DOCS)
+    found = sorted(tuple(r) for r in repeats.repeated_passages(docs).select("id", "start", "end").collect())
+    assert found == [(0, 30, 90), (1, 30, 90)]
+
+
 def test_secrets_by_pattern_and_by_model(spark):
     # None of these is a real credential.
     digest = "f3Kq9ZxW7pLm2VtR8bNc4HjY6sDg1QaE"
