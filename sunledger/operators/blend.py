@@ -8,9 +8,9 @@ cells are gathered into a map keyed by horizon (bounded by horizons x
 quantiles of one model run, never by data volume).
 Everything after that is run-level:
 
-* the backtest's base (horizon, quantile) pairs come from a narrow
-  partial aggregation (a few hundred rows per backtest) and are joined to
-  every base run, so cells a run lacks count as missing;
+* the backtest's (horizon, quantile) pairs, of either model, come from a
+  narrow partial aggregation (a few hundred rows per backtest) and are joined
+  to every base run, so cells a run lacks count as missing;
 * each pair is blended with a higher-order ``transform`` over the run's map;
 * for the horizon-0 refill each run sends its 0.5 h values to the run that
   follows it; only the list of init times is ordered per backtest, never the
@@ -28,6 +28,7 @@ case                                   weighted horizon    other horizon
 both values present                    w*overlay+(1-w)*b   overlay
 overlay missing                        base                base
 base value missing, base run present   NULL                overlay
+pair that the base has in no run       overlay             overlay
 init time only in the overlay          dropped             dropped
 =====================================  ==================  ===============
 """
@@ -134,22 +135,23 @@ def resolve_runs(cells: DataFrame, keys: Sequence[str] = ("backtest_id",)) -> Da
     )
 
 
-def base_pairs(cells: DataFrame, keys: Sequence[str] = ("backtest_id",)) -> DataFrame:
-    """Per series, the sorted (horizon, quantile presence) list its whole base holds.
+def series_pairs(cells: DataFrame, keys: Sequence[str] = ("backtest_id",)) -> DataFrame:
+    """Per series, the sorted list of horizons with the quantiles that any run holds there.
 
-    A narrow partial aggregation to one row per series and horizon, then
-    one row per series; bounded by the model's horizons, not by run count.
+    ``has_q`` tells whether base or overlay holds the pair, ``base_q`` whether
+    the base does.  A narrow partial aggregation to one row per series and
+    horizon, then one row per series; bounded by the models' horizons, not by
+    run count.
     """
     keys = list(keys)
-    q_col = F.col("quantile")
-    per_h = (
-        cells.filter(F.col("role") == "base")
-        .groupBy(*keys, "horizon_mins")
-        .agg(*[F.bool_or(q_col == q).alias(f"has_{q}") for q in QUANTILES])
-    )
-    return per_h.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("horizon_mins", *[f"has_{q}" for q in QUANTILES]))).alias("pairs")
-    )
+    is_base = F.col("role") == "base"
+    flags = []
+    for q in QUANTILES:
+        here = F.col("quantile") == q
+        flags += [F.bool_or(here).alias(f"has_{q}"), F.bool_or(is_base & here).alias(f"base_{q}")]
+    per_h = cells.groupBy(*keys, "horizon_mins").agg(*flags)
+    fields = [f"{kind}_{q}" for q in QUANTILES for kind in ("has", "base")]
+    return per_h.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("horizon_mins", *fields))).alias("pairs"))
 
 
 def blend_runs(
@@ -164,12 +166,12 @@ def blend_runs(
 ) -> DataFrame:
     """Blended runs: one row per kept base run with an array ``horizons``.
 
-    Each element holds ``horizon_mins``, ``has_q`` (the (horizon, q) pair is
-    in the series' base) and the blended value ``q`` per quantile (NULL where
-    the run lacks the base cell).  Steps:
+    Each element holds ``horizon_mins``, ``has_q`` (base or overlay has the
+    (horizon, q) pair in some run) and the blended value ``q`` per quantile
+    (NULL where the run lacks the cells).  Steps:
 
     1. base runs limited to ``init_range`` (half-open);
-    2. every base pair of the series, blended with the overlay (module table);
+    2. every pair of the series, blended with the overlay (module table);
     3. per series and quantile, in init order over the kept runs, horizon 0
        takes the previous run's blended 0.5 h value when that is non-null,
        whatever the gap between the runs; the first run keeps its own.
@@ -192,7 +194,8 @@ def blend_runs(
         cell = F.col("cells")[p["horizon_mins"]]
         w = _weight(p["horizon_mins"], weights)
         values = [
-            F.when(p[f"has_{q}"], blend_value(cell[f"base_{q}"], cell[f"overlay_{q}"], w)).alias(q)
+            F.when(p[f"base_{q}"], blend_value(cell[f"base_{q}"], cell[f"overlay_{q}"], w))
+            .when(p[f"has_{q}"], cell[f"overlay_{q}"]).alias(q)
             for q in QUANTILES
         ]
         flags = [p[f"has_{q}"].alias(f"has_{q}") for q in QUANTILES]
@@ -276,7 +279,7 @@ def blended_runs_from_raw(
     cells = raw_blend_cells(raw, base_kind, overlay_kind, site)
     base_inits = cells.filter("role = 'base'").select(*RUN_KEYS).distinct()
     return blend_runs(
-        resolve_runs(cells), base_pairs(cells), ["backtest_id"], weights, init_range, refill_zero_horizon,
+        resolve_runs(cells), series_pairs(cells), ["backtest_id"], weights, init_range, refill_zero_horizon,
         base_inits=base_inits,
     )
 
@@ -296,7 +299,7 @@ def blend_runs_wide(
 
 
 def wide_to_series(wide: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
-    """One row per (keys, horizon, quantile) pair the base holds."""
+    """One row per (keys, horizon, quantile) pair that the series holds."""
     entries = F.array(
         *[F.when(F.col(f"has_{q}"), F.struct(F.lit(q).alias("quantile"), F.col(q).alias("value"))) for q in QUANTILES]
     )

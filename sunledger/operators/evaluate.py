@@ -188,16 +188,17 @@ def forecast_overlay(
     init: dt.datetime,
     span: dt.timedelta = dt.timedelta(days=1),
 ) -> DataFrame:
-    """Each model's run at ``init`` beside the actuals over ``[init, init + span]``.
+    """Each model's whole run at ``init`` beside the actuals over ``[init, init + span]``.
 
-    ``national`` is the national actuals table (start, end, measures).  A
-    period is inside when it starts at or after ``init`` and ends at or
-    before ``init + span``, compared as instants.
+    ``national`` is the national actuals table (start, end, measures).  An
+    observed period is inside when it starts at or after ``init`` and ends at
+    or before ``init + span``, compared as instants; forecasts are kept
+    whatever their period.
     """
     lo = _ts(init)
     hi = _ts(init + span)
     inside = (F.col("start_datetime_utc") >= lo) & (F.col("end_datetime_utc") <= hi)
-    pub = with_model(published.filter((F.col(INIT) == lo) & inside))
+    pub = with_model(published.filter(F.col(INIT) == lo))
     models = pub.drop("source_file").distinct().select(
         F.col("model").alias("series"), "start_datetime_utc", "end_datetime_utc", F.col("generation_mw").alias("value")
     )

@@ -65,7 +65,7 @@ def blended_runs(
 
 
 def merge_and_blend_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blended national series: one row per kept base run x base (horizon, quantile)."""
+    """Blended national series: one row per kept base run x (horizon, quantile) of either model."""
     return bl.wide_to_series(bl.explode_runs(blended_runs(spark, data_dir)), keys=bl.RUN_KEYS)
 
 
@@ -289,8 +289,13 @@ runs AS (
     SELECT DISTINCT backtest_id, init_time_utc FROM base
     WHERE init_time_utc >= TIMESTAMPTZ '2019-01-01 00:00:00+00' AND init_time_utc < TIMESTAMPTZ '2024-01-01 00:00:00+00'
 ),
-pairs AS (SELECT DISTINCT backtest_id, horizon_mins, quantile FROM base),
-grid AS (SELECT r.backtest_id, r.init_time_utc, p.horizon_mins, p.quantile FROM runs r JOIN pairs p USING (backtest_id)),
+pairs AS (
+    SELECT backtest_id, horizon_mins, quantile, bool_or(model_kind = 'day_ahead') AS in_base
+    FROM series WHERE model_kind IN ('day_ahead', 'intraday') GROUP BY ALL
+),
+grid AS (
+    SELECT r.backtest_id, r.init_time_utc, p.horizon_mins, p.quantile, p.in_base FROM runs r JOIN pairs p USING (backtest_id)
+),
 mixed AS (
     SELECT g.*, b.value AS bv, o.value AS ov,
            CASE g.horizon_mins WHEN 420 THEN 0.75 WHEN 450 THEN 0.5 WHEN 480 THEN 0.25 END AS w
@@ -300,7 +305,7 @@ mixed AS (
 ),
 blended AS (
     SELECT backtest_id, init_time_utc, horizon_mins, quantile,
-           CASE WHEN ov IS NULL THEN bv WHEN w IS NOT NULL THEN w * ov + (1 - w) * bv ELSE ov END AS value
+           CASE WHEN NOT in_base THEN ov WHEN ov IS NULL THEN bv WHEN w IS NOT NULL THEN w * ov + (1 - w) * bv ELSE ov END AS value
     FROM mixed
 ),
 prev AS (

@@ -155,8 +155,7 @@ runs AS (
     SELECT DISTINCT {MODEL_SQL} AS series, forecasting_creation_datetime_utc, start_datetime_utc, end_datetime_utc,
            capacity_mwp, generation_mw, generation_mw_p10, generation_mw_p90
     FROM published_backtests, pick
-    WHERE forecasting_creation_datetime_utc = pick.i AND start_datetime_utc >= pick.i
-      AND end_datetime_utc <= pick.i + INTERVAL 1 DAY
+    WHERE forecasting_creation_datetime_utc = pick.i
 )
 SELECT series, start_datetime_utc, end_datetime_utc, generation_mw AS value FROM runs
 UNION ALL

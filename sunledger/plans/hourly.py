@@ -99,7 +99,7 @@ def build_spliced_backtest(
     keys = ["experiment"]
     cells = bl.series_blend_cells(base, overlay, keys)
     runs = bl.resolve_runs(cells, keys)
-    pairs = bl.base_pairs(cells, keys)
+    pairs = bl.series_pairs(cells, keys)
     blended = bl.blend_runs(runs, pairs, keys, weights, (cutover, None))
     base_only = bl.resolve_runs(cells.filter(F.col("role") == "base"), keys)
     history = bl.blend_runs(base_only, pairs, keys, {}, (None, cutover), refill_zero_horizon=False)

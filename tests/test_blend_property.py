@@ -22,7 +22,8 @@ backtest = st.lists(st.tuples(st.integers(0, 6), run), min_size=1, max_size=4, u
 def expected(runs):
     """The rules, written out directly for one backtest and the central quantile."""
     base_runs = sorted(i for i, cells in runs if any(b != "absent" for b, _ in cells.values()))
-    pairs = sorted({h for _, cells in runs for h, (b, _) in cells.items() if b != "absent"})
+    base_pairs = {h for _, cells in runs for h, (b, _) in cells.items() if b != "absent"}
+    pairs = sorted({h for _, cells in runs for h, cell in cells.items() if cell != ("absent", "absent")})
     by_init = dict(runs)
     out = {}
     for i in base_runs:
@@ -31,7 +32,9 @@ def expected(runs):
             b = None if b == "absent" else b
             o = None if o == "absent" else o
             w = WEIGHTS.get(h)
-            if o is None:
+            if h not in base_pairs:
+                v = o
+            elif o is None:
                 v = b
             elif w is not None:
                 v = None if b is None else w * o + (1 - w) * b

@@ -7,7 +7,7 @@ from pyspark.sql import Row
 
 from sunledger.operators import evaluate as ev
 from sunledger.plans import evaluation as e
-from sunledger.schemas import MODEL_RUNS, READINGS
+from sunledger.schemas import MODEL_RUNS, PUBLISHED_BACKTESTS, READINGS
 from tests.oracle import assert_same
 
 CASES = [
@@ -67,6 +67,17 @@ def test_overlay_window_matches_sql(spark, data_root):
         assert_same(e.forecast_overlay_window(spark, data_dir), e.FORECAST_OVERLAY_WINDOW_SQL, data_dir)
 
 
+def test_overlay_span_limits_the_actuals_only(spark):
+    f = "forecast_v=1__model_name_1=m__model_version_1=1__start_date=a__end_date=b.csv"
+    run = [(f, _ts(0), _ts(h - 1), _ts(h), 9.0, float(h), None, None) for h in (1, 2, 5)]
+    actuals = spark.createDataFrame(
+        [(_ts(h - 1), _ts(h), 50.0 + h) for h in (1, 2, 3)],
+        "start_datetime_utc timestamp, end_datetime_utc timestamp, generation_mw double",
+    )
+    rows = ev.forecast_overlay(spark.createDataFrame(run, PUBLISHED_BACKTESTS), actuals, _ts(0), dt.timedelta(hours=2)).collect()
+    assert sorted((r["series"], r["value"]) for r in rows) == [("actual", 51.0), ("actual", 52.0), ("m 1", 1.0), ("m 1", 2.0), ("m 1", 5.0)]
+
+
 def test_common_inits_and_min_end_options(spark, data_root):
     from pyspark.sql import functions as F
 

@@ -71,6 +71,13 @@ def test_blend_absent_base_cell_counts_as_missing(spark):
     assert out[(_t(30), 390)] == 300.0 and out[(_t(30), 420)] == 100.0 and out[(T0, 420)] is None
 
 
+def test_blend_keeps_pairs_that_only_the_overlay_has(spark):
+    # The base has no 7 h cell in any run: the overlay stands there unweighted, and missing where a run lacks it.
+    cells = [("day_ahead", 0, 390, 100.0), ("day_ahead", 30, 390, 100.0), ("intraday", 0, 420, 300.0)]
+    out = _blend(spark, cells)
+    assert out == {(T0, 390): 100.0, (T0, 420): 300.0, (_t(30), 390): 100.0, (_t(30), 420): None}
+
+
 def test_zero_horizon_refill(spark):
     # runs at 00:00, 00:30, 02:00 with 0.5 h values 1, 2, 3 and no own 0 h value
     cells = []
@@ -232,7 +239,7 @@ def test_zero_horizon_refill_variants(spark):
     raw = _raw(spark, cells)
     plain = bl.blend_runs_wide(raw, init_range=(None, None), refill_zero_horizon=False)
     runs = bl.resolve_runs(bl.raw_blend_cells(raw))
-    pairs = bl.base_pairs(bl.raw_blend_cells(raw))
+    pairs = bl.series_pairs(bl.raw_blend_cells(raw))
     unrefilled = bl.blend_runs(runs, pairs, init_range=(None, None), refill_zero_horizon=False)
 
     def zero(df):
@@ -249,7 +256,7 @@ def test_zero_horizon_overwrite_takes_missing_values(spark):
     cells = [("day_ahead", 0, 0, 5.0), ("day_ahead", 0, 30, None), ("day_ahead", 30, 0, 7.0), ("day_ahead", 30, 30, 1.0)]
     raw = _raw(spark, cells)
     cells_df = bl.raw_blend_cells(raw)
-    unrefilled = bl.blend_runs(bl.resolve_runs(cells_df), bl.base_pairs(cells_df), init_range=(None, None),
+    unrefilled = bl.blend_runs(bl.resolve_runs(cells_df), bl.series_pairs(cells_df), init_range=(None, None),
                                refill_zero_horizon=False)
     keep = bl.explode_runs(bl.refill_zero_horizon_from_previous(unrefilled)).filter("horizon_mins = 0")
     over = bl.explode_runs(bl.refill_zero_horizon_from_previous(unrefilled, overwrite=True)).filter("horizon_mins = 0")
@@ -281,7 +288,7 @@ def test_blend_lies_between_its_inputs(spark, data_root):
     raw = spark.read.parquet(f"{data_root}/sf0.01/model_runs.parquet")
     cells = bl.raw_blend_cells(raw)
     runs = bl.resolve_runs(cells)
-    blended = bl.explode_runs(bl.blend_runs(runs, bl.base_pairs(cells), refill_zero_horizon=False))
+    blended = bl.explode_runs(bl.blend_runs(runs, bl.series_pairs(cells), refill_zero_horizon=False))
     inputs = runs.select("backtest_id", "init_time_utc", F.explode("cells").alias("horizon_mins", "c"))
     joined = blended.join(inputs, ["backtest_id", "init_time_utc", "horizon_mins"]).filter(
         F.col("horizon_mins").isin(420, 450, 480) & F.col("c.base_pred").isNotNull() & F.col("c.overlay_pred").isNotNull()
