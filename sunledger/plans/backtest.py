@@ -19,6 +19,7 @@ from sunledger.operators import evaluate as ev
 from sunledger.operators import quality as qa
 from sunledger.operators import reshape as rs
 from sunledger.operators import runs as rn
+from sunledger.operators import sites as si
 from sunledger.plans.national import latest_national_readings
 from sunledger.session import use_utc
 from sunledger.sources import cube as cube_io
@@ -210,6 +211,11 @@ def import_wide_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.to_long(export_wide_forecast(spark, data_dir), keys=["backtest_id", "model_kind"])
 
 
+def reconcile_site_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site forecasts changed as little as possible so that each run adds up to its national forecast."""
+    return si.reconcile_to_total(model_runs(spark, data_dir))
+
+
 # Jobs of this module that take (spark, data_dir) and return a DataFrame.
 JOBS = (
     "compile_hindcast_cube",
@@ -223,6 +229,7 @@ JOBS = (
     "blend_audit",
     "export_wide_forecast",
     "import_wide_forecast",
+    "reconcile_site_forecasts",
 )
 
 
@@ -394,3 +401,31 @@ src AS (
 SELECT run.horizon_mins, run.published_mw, src.intraday_mw, src.day_ahead_mw
 FROM run LEFT JOIN src USING (horizon_mins)
 """
+
+RECONCILE_SITE_FORECASTS_SQL = """
+WITH f AS (
+    SELECT backtest_id, model_kind, init_time_utc, gsp_id,
+           CAST(date_diff('minute', init_time_utc, target_datetime_utc) AS INTEGER) AS horizon_mins,
+           arg_max(hindcast, written_at) FILTER (WHERE hindcast IS NOT NULL) AS f
+    FROM model_runs
+    WHERE output_label = 'forecast_mw' AND target_datetime_utc >= init_time_utc
+      AND date_diff('minute', init_time_utc, target_datetime_utc) % 30 = 0
+    GROUP BY ALL
+),
+sized AS (
+    SELECT * FROM (SELECT *, max(f) OVER (PARTITION BY backtest_id, model_kind, gsp_id) AS size FROM f) WHERE f IS NOT NULL AND size > 0
+),
+placed AS (
+    SELECT s.*, greatest(n.f, 0) * sum(s.size) OVER cell / n.size AS total,
+           sum(s.f) OVER upto AS sum_f, sum(s.size) OVER upto AS sum_size
+    FROM sized s JOIN sized n USING (backtest_id, model_kind, init_time_utc, horizon_mins)
+    WHERE s.gsp_id <> 0 AND n.gsp_id = 0
+    WINDOW cell AS (PARTITION BY s.backtest_id, s.model_kind, s.init_time_utc, s.horizon_mins),
+           upto AS (PARTITION BY s.backtest_id, s.model_kind, s.init_time_utc, s.horizon_mins ORDER BY s.f / s.size DESC, s.gsp_id
+                    ROWS UNBOUNDED PRECEDING)
+)
+SELECT backtest_id, model_kind, init_time_utc, horizon_mins, gsp_id, f AS site_mw,
+       round(greatest(0, f + size * min((total - sum_f) / sum_size) OVER (
+           PARTITION BY backtest_id, model_kind, init_time_utc, horizon_mins)), 6) AS reconciled_mw
+FROM placed
+"""

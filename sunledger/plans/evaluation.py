@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions.time import time_span
+from sunledger.operators import analogues, intervals
 from sunledger.operators import evaluate as ev
+from sunledger.operators.revisions import readings_as_known as as_known
 from sunledger.plans.national import LATEST_NATIONAL_CTE, latest_national_readings, national_table
 from sunledger.plans.published import HOURS_SQL, MODEL_SQL, published
-from sunledger.session import use_utc
+from sunledger.session import materialize, report, use_utc
 from sunledger.sources.tables import read_table
 
 
@@ -74,6 +76,37 @@ def site_forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.site_scores(read_table(spark, data_dir, "model_runs"), read_table(spark, data_dir, "site_readings"))
 
 
+def readings_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each init time, the past week's national actuals as they were known then."""
+    inits = published(spark, data_dir).select(F.col(ev.INIT).alias("init_time_utc")).distinct()
+    return as_known(inits, read_table(spark, data_dir, "national_readings"))
+
+
+def model_difference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The difference of two models' errors with a 95 % interval, for every pair."""
+    return intervals.difference_intervals(published(spark, data_dir), latest_national_readings(spark, data_dir))
+
+
+def calibrated_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published rows with p10 and p90 corrected by what other dates teach.
+
+    Each model's quantile loss before and after is reported as a table, whose
+    path is logged.
+    """
+    pub = published(spark, data_dir)
+    actuals = latest_national_readings(spark, data_dir)
+    calibrated = materialize(intervals.calibrate_bands(pub, actuals))
+    before = intervals.band_losses(pub, actuals).withColumnRenamed("loss", "loss_before")
+    after = intervals.band_losses(calibrated, actuals).select("model", F.col("loss").alias("loss_after"))
+    report(before.join(after, "model"), "quantile losses")
+    return calibrated
+
+
+def similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three past days most like the coming day that each run forecasts."""
+    return analogues.similar_days(published(spark, data_dir), latest_national_readings(spark, data_dir))
+
+
 # Jobs of this module that take (spark, data_dir) and return a DataFrame.
 JOBS = (
     "forecast_errors",
@@ -85,6 +118,10 @@ JOBS = (
     "persistence_skill",
     "fit_blend_weights",
     "site_forecast_scorecard",
+    "readings_as_known",
+    "model_difference_intervals",
+    "calibrated_quantiles",
+    "similar_days",
 )
 
 
@@ -214,3 +251,39 @@ SELECT backtest_id, model_kind, gsp_id, horizon_mins, avg(abs(e)) AS mae, avg(e)
        100 * avg(abs(e)) / nullif(avg(capacity_mwp) FILTER (WHERE e IS NOT NULL), 0) AS mae_pct, count(e) AS rows
 FROM p GROUP BY ALL
 """
+
+READINGS_AS_KNOWN_SQL = """
+WITH inits AS (SELECT DISTINCT forecasting_creation_datetime_utc AS i FROM published_backtests),
+r AS (SELECT DISTINCT * FROM national_readings),
+known AS (
+    SELECT i, r.*, row_number() OVER (PARTITION BY i, datetime_gmt ORDER BY updated_gmt DESC) AS rn,
+    FROM inits JOIN r ON datetime_gmt <= i AND datetime_gmt > i - INTERVAL 7 DAY AND updated_gmt <= i
+),
+final AS (
+    SELECT datetime_gmt, generation_mw AS last_mw
+    FROM (SELECT *, row_number() OVER (PARTITION BY datetime_gmt ORDER BY updated_gmt DESC) AS rn FROM r) WHERE rn = 1
+)
+SELECT i AS init_time_utc, datetime_gmt AS end_datetime_utc, generation_mw, capacity_mwp, updated_gmt,
+       generation_mw IS DISTINCT FROM last_mw AS revised_later
+FROM known JOIN final USING (datetime_gmt) WHERE rn = 1
+"""
+
+SIMILAR_DAYS_SQL = f"""
+WITH {LATEST_NATIONAL_CTE},
+seen AS (SELECT datetime_gmt AS t, 100 * generation_mw / nullif(capacity_mwp, 0) AS u FROM latest_national),
+f AS (
+    SELECT DISTINCT source_file, forecasting_creation_datetime_utc AS i, end_datetime_utc AS e, 100 * generation_mw / nullif(capacity_mwp, 0) AS u
+    FROM published_backtests
+    WHERE end_datetime_utc > forecasting_creation_datetime_utc AND end_datetime_utc <= forecasting_creation_datetime_utc + INTERVAL 1 DAY
+      AND date_diff('minute', forecasting_creation_datetime_utc, end_datetime_utc) % 30 = 0
+),
+apart AS (
+    SELECT source_file, i, CAST(date_diff('day', seen.t, e) AS INTEGER) AS days_back, sqrt(avg((f.u - seen.u) ** 2)) AS distance
+    FROM f JOIN seen ON seen.t < e AND (epoch_us(e) - epoch_us(seen.t)) % 86400000000 = 0
+    WHERE f.u IS NOT NULL AND seen.u IS NOT NULL
+    GROUP BY ALL HAVING count(*) >= 40
+)
+SELECT source_file, i AS forecasting_creation_datetime_utc,
+       CAST(row_number() OVER (PARTITION BY source_file, i ORDER BY round(distance, 9), days_back) AS INTEGER) AS rank, days_back, distance
+FROM apart QUALIFY rank <= 3
+"""

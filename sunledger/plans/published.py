@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,8 @@ from sunledger.functions.time import time_span
 from sunledger.operators import evaluate as ev
 from sunledger.operators import quality as qa
 from sunledger.operators import setops
-from sunledger.session import use_utc
+from sunledger.operators import runfill
+from sunledger.session import new_work_dir, report, use_utc
 from sunledger.sources.cube import read_versioned, write_versioned
 from sunledger.sources.files import read_forecast_files, write_csv
 from sunledger.sources.tables import read_table
@@ -29,7 +29,6 @@ PUBLISHED_ROW = [
     "generation_mw_p10",
     "generation_mw_p90",
 ]
-log = logging.getLogger(__name__)
 
 
 def published(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,14 +165,13 @@ def write_concat_disjoint(a: DataFrame, b: DataFrame, path: str) -> None:
 def merge_backtest_variants(spark: SparkSession, data_dir: str, a: str | None = None, b: str | None = None) -> DataFrame:
     """Variants ``a`` then ``b``, dropping runs of ``b`` identical to ``a``'s.
 
-    How many init times the two share is logged; :func:`shared_init_report`
-    lists them all.
+    The init times that the two share are reported as a table, whose path is
+    logged.
     """
     pub = published(spark, data_dir)
     if a is None or b is None:
         a, b = default_file_pair(pub)
-    n_shared = setops.shared_init_times(_file(pub, a), _file(pub, b)).count()
-    log.warning("variants %s and %s share %d init times", a, b, n_shared)
+    report(setops.shared_init_times(_file(pub, a), _file(pub, b)), "shared init times")
     return setops.merge_variants(_file(pub, a), _file(pub, b))
 
 
@@ -191,6 +189,22 @@ def latest_forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return last.select("*", "last.*").select(*PUBLISHED_ROW)
 
 
+def fill_missing_runs(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Each published backtest completed to one run every half hour, from the run before a missing one.
+
+    Written to ``path`` (a new work folder by default) in order of file, init
+    time and horizon, and read back.  Missing runs that stay empty are reported
+    as a table, whose path is logged.
+    """
+    pub = published(spark, data_dir).select(*PUBLISHED_ROW)
+    path = path or new_work_dir(spark, "completed-backtests")
+    order = ["source_file", INIT, "end_datetime_utc"]
+    filled = runfill.fill_missing_runs(pub)
+    filled.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    report(runfill.runs_left_empty(pub), "runs left empty")
+    return spark.read.schema(filled.schema).parquet(path)
+
+
 # Jobs of this module that take (spark, data_dir) and return a DataFrame.
 JOBS = (
     "find_init_gaps",
@@ -211,6 +225,7 @@ JOBS = (
     "merge_backtest_variants",
     "shared_init_report",
     "latest_forecast_series",
+    "fill_missing_runs",
 )
 
 
@@ -394,3 +409,24 @@ SELECT DISTINCT end_datetime_utc, {HOURS_SQL} AS horizon_hours, generation_mw, g
 FROM published_backtests
 WHERE source_file = (SELECT source_file FROM f) AND forecasting_creation_datetime_utc = (SELECT init FROM pick)
 """
+
+FILL_MISSING_RUNS_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM published_backtests),
+runs AS (
+    SELECT source_file, init, min(init) OVER (PARTITION BY source_file) AS first,
+           lead(init) OVER (PARTITION BY source_file ORDER BY init) AS next
+    FROM (SELECT DISTINCT source_file, forecasting_creation_datetime_utc AS init FROM rows)
+),
+marks AS (
+    SELECT m.source_file, m.mark, max(r.init) AS init
+    FROM (SELECT source_file, unnest(generate_series(min(init), max(init), INTERVAL 30 MINUTE)) AS mark FROM runs GROUP BY 1) m
+    JOIN runs r ON r.source_file = m.source_file AND r.init <= m.mark
+    GROUP BY ALL
+)
+SELECT *, CAST(NULL AS TIMESTAMPTZ) AS filled_from FROM rows
+UNION ALL
+SELECT r.source_file, m.mark, r.start_datetime_utc, r.end_datetime_utc, r.capacity_mwp, r.generation_mw,
+       r.generation_mw_p10, r.generation_mw_p90, m.init
+FROM marks m JOIN rows r ON r.source_file = m.source_file AND r.forecasting_creation_datetime_utc = m.init
+WHERE m.init < m.mark AND r.end_datetime_utc >= m.mark
+"""

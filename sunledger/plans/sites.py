@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sunledger.operators import actuals as act
 from sunledger.operators import profile as prof
+from sunledger.operators import sites as si
 from sunledger.session import use_utc
 from sunledger.sources.cube import write_cube
 from sunledger.sources.tables import read_table
@@ -96,6 +97,18 @@ def approx_site_generation_quartiles(spark: SparkSession, data_dir: str) -> Data
     return prof.approx_quartiles(read_table(spark, data_dir, "site_readings"))
 
 
+def site_outage_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each site stood still or sent no readings while the country was generating."""
+    use_utc(spark)
+    return si.outage_spells(read_table(spark, data_dir, "site_readings"), read_table(spark, data_dir, "national_readings"))
+
+
+def capacity_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each site's output level changed against the country's."""
+    use_utc(spark)
+    return si.level_steps(read_table(spark, data_dir, "site_readings"), read_table(spark, data_dir, "national_readings"))
+
+
 # Jobs of this module that take (spark, data_dir) and return a DataFrame.
 JOBS = (
     "build_site_actuals_grid",
@@ -111,6 +124,8 @@ JOBS = (
     "fleet_yearly_change",
     "fleet_extreme_periods",
     "approx_site_generation_quartiles",
+    "site_outage_spells",
+    "capacity_steps",
 )
 
 
@@ -241,3 +256,26 @@ SELECT * FROM (SELECT 'worst_month', k, v FROM m ORDER BY v ASC, k LIMIT 1)
 UNION ALL
 SELECT * FROM (SELECT 'peak_hour', k, v FROM h ORDER BY v DESC, k LIMIT 1)
 """
+
+SITE_OUTAGE_SPELLS_SQL = """
+WITH n AS (
+    SELECT datetime_gmt AS t, generation_mw AS g, installedcapacity_mwp AS c
+    FROM (SELECT *, row_number() OVER (PARTITION BY datetime_gmt ORDER BY updated_gmt DESC) AS rn FROM national_readings)
+    WHERE rn = 1
+),
+lit AS (SELECT t, row_number() OVER (ORDER BY t) AS i FROM n WHERE g > 0 AND g >= 0.01 * c),
+s AS (
+    SELECT gsp_id, datetime_gmt AS t, generation_mw AS g
+    FROM (SELECT *, row_number() OVER (PARTITION BY gsp_id, datetime_gmt ORDER BY updated_gmt DESC) AS rn FROM site_readings WHERE gsp_id <> 0)
+    WHERE rn = 1
+),
+judged AS (
+    SELECT b.gsp_id, lit.t, lit.i, s.g
+    FROM (SELECT gsp_id, min(t) AS lo, max(t) AS hi FROM s GROUP BY 1) b
+    JOIN lit ON lit.t BETWEEN b.lo AND b.hi
+    LEFT JOIN s ON s.gsp_id = b.gsp_id AND s.t = lit.t
+),
+down AS (SELECT *, i - row_number() OVER (PARTITION BY gsp_id ORDER BY i) AS spell FROM judged WHERE g IS NULL OR g <= 0)
+SELECT gsp_id, min(t) AS first_end_utc, max(t) AS last_end_utc, count(*) AS periods, count(*) FILTER (WHERE g IS NULL) AS unread_periods
+FROM down GROUP BY gsp_id, spell
+"""

@@ -9,10 +9,13 @@ read from the session, never under a machine-local temporary folder.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def build_session(
     master: str | None = None,
@@ -83,6 +86,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def report(rows: DataFrame, subject: str) -> DataFrame:
+    """Write what a job reports beside its result as a table of its own, and log where it lies."""
+    path = new_work_dir(rows.sparkSession, subject.replace(" ", "-"))
+    rows.write.parquet(path)
+    log.warning("%s: %s", subject, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in any file system that Spark reaches."""
     jvm = spark.sparkContext._jvm

@@ -17,6 +17,7 @@ CASES = [
     (b.format_published_forecast, b.BLENDED_BACKTEST_SQL),
     (b.build_blended_backtest, b.BLENDED_BACKTEST_SQL),
     (b.backtest_scorecard, b.BACKTEST_SCORECARD_SQL),
+    (b.reconcile_site_forecasts, b.RECONCILE_SITE_FORECASTS_SQL),
 ]
 
 

@@ -17,6 +17,8 @@ CASES = [
     (e.shifted_run_mae, e.SHIFTED_RUN_MAE_SQL),
     (e.fit_blend_weights, e.FIT_BLEND_WEIGHTS_SQL),
     (e.site_forecast_scorecard, e.SITE_FORECAST_SCORECARD_SQL),
+    (e.readings_as_known, e.READINGS_AS_KNOWN_SQL),
+    (e.similar_days, e.SIMILAR_DAYS_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     (p.null_profile, p.NULL_PROFILE_SQL),
     (p.published_quality_report, p.QUALITY_REPORT_SQL),
     (p.common_init_times, p.COMMON_INIT_TIMES_SQL),
+    (p.fill_missing_runs, p.FILL_MISSING_RUNS_SQL),
 ]
 
 

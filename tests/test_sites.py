@@ -18,6 +18,7 @@ CASES = [
     (s.fleet_yearly, s.FLEET_YEARLY_SQL),
     (s.fleet_yearly_change, s.FLEET_YEARLY_CHANGE_SQL),
     (s.fleet_extreme_periods, s.FLEET_EXTREME_PERIODS_SQL),
+    (s.site_outage_spells, s.SITE_OUTAGE_SPELLS_SQL),
 ]
 
 
