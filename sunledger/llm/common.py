@@ -8,6 +8,7 @@ a maximal run of characters other than the six ASCII white-space characters.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,13 +38,28 @@ def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/embeddings.parquet")
 
 
+_written: list[str] = []
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared work folder as Parquet and read it back."""
     path = new_work_dir(df.sparkSession, purpose)
+    _written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def result_only(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end what :func:`stored` wrote within the block, but for its last table."""
+    before = len(_written)
+    yield
+    for path in _written[before:-1]:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    del _written[before:-1]
+
+
 def mix(key: np.ndarray) -> np.ndarray:
     """Spread 64-bit keys evenly over all bits."""
     key = (key ^ (key >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

@@ -10,9 +10,10 @@ every piece finds its place from its length and its rank among equal lengths.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
-from base64 import b64decode
 from collections import Counter
 
 import numpy as np
@@ -26,23 +27,46 @@ from sunledger.llm.common import documents, rank_within, slices, stored
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _encoding(ranks: bytes):
-    """The encoder of a rank file: base64 bytes and their id on each line."""
+#: Runs of characters that the fast encoder can't take: it fails on much white space, and long words slow it down.
+_LONG_RUN = re.compile(r"(?<!\s)\s{5000}|(?<!\S)\S{5000}")
+
+
+def _encoder(tokenizer: str):
+    """A function from a text to its ids, for the byte-level vocabulary of a ``tokenizers`` JSON file.
+
+    ``tiktoken`` gives the same ids several times as fast; only texts with very
+    long runs go to ``tokenizers``.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
+
+    # The file spells bytes as letters: printable ones as themselves, the others from U+0100 on.
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    spelled = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+    found = json.loads(tokenizer)
+    special = {t["content"]: t["id"] for t in found["added_tokens"]}
+    ranks = {bytes(spelled[c] for c in token): i for token, i in found["model"]["vocab"].items() if token not in special}
+    fast = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    careful = Tokenizer.from_str(tokenizer)
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= 5000 and _LONG_RUN.search(text):
+            return careful.encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
 
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+    return encode
 
 
-def token_pieces(docs: DataFrame, ranks: bytes, capacity: int, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Cut (id, text) into pieces of at most ``capacity`` tokens: id, piece, start, length, ids_crc32.
 
-    A text's ids are followed by ``end_id``; null is an empty text.  Only longer
-    texts are cut, and then every piece but the first is full.
+    ``tokenizer`` is the content of a ``tokenizers`` JSON file.  A text's ids
+    are followed by ``end_id``; null is an empty text.  Only longer texts are
+    cut, and then every piece but the first is full.
     """
 
     def pieces(parts):
-        encode = _encoding(ranks).encode_ordinary
+        encode = _encoder(tokenizer)
         for part in slices(parts, "text"):
             rows = ([], [], [], [], [])
             for doc, text in zip(part["id"].to_pylist(), part["text"].to_pylist()):
@@ -151,13 +175,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 def packed_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:
     """Where each piece of each document lies in as few sequences of ``capacity`` tokens as can be.
 
-    ``tokenizer`` is the path of a rank file, by default
-    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    ``tokenizer`` is the path of a ``tokenizers`` JSON file, by default
+    ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    with open(path, "rb") as file:
-        ranks = file.read()
-    pieces = stored(token_pieces(docs.select(F.col("doc_id").alias("id"), "text"), ranks, capacity), "pieces")
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        vocabulary = file.read()
+    pieces = stored(token_pieces(docs.select(F.col("doc_id").alias("id"), "text"), vocabulary, capacity), "pieces")
     return pack(pieces, capacity).withColumnRenamed("id", "doc_id")
 
 

@@ -113,7 +113,7 @@ def labelled_documents(spark: SparkSession, data_dir: str, docs: DataFrame) -> D
     """(id, text, label) of the documents that quality may be learned from: those of id remainder 2 of 4 are held out."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select(F.col("doc_id").alias("_id"), F.col("quality").alias("label"))
     labels = labels.filter(remainder_of_id("_id", 4) != 2)
-    return docs.join(labels, F.col("doc_id") == F.col("_id")).select(F.col("_id").alias("id"), "text", "label")
+    return docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("_id")).select(F.col("_id").alias("id"), "text", "label")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

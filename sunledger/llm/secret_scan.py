@@ -20,27 +20,45 @@ from sunledger.llm.common import documents
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-STRING = r"[A-Za-z0-9+/_=-]{20,}"
+#: Other strings of 12 characters or more.
+STRING = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}+"
+#: The same with assigned values, which match as a whole and so can't be taken for strings of their own.
+STRING_OR_ASSIGN = rf"(?<![A-Za-z0-9+/_=-])(?:[A-Za-z0-9+/_=-]*?{ASSIGN}|[A-Za-z0-9+/_=-]{{12,}}+)"
 #: The characters that the models know; any other counts as position 0.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 
+SPANS = "array<struct<start:int,end:int,value:string>>"
 
-def _found(text: str, pattern: str, value_group: int = 0) -> Column:
-    """All matches as structs of start, end (code points) and value, in order."""
+
+def _found(text: str, pattern: str, value_group: int = 0, block: int = 256) -> Column:
+    """All matches as structs of start, end (code points) and value, in order.
+
+    Positions are summed up in blocks of matches, as every array that grows is
+    copied for each element: a text with many matches still takes little more
+    than its length.
+    """
     gaps = F.split(text, pattern, -1)
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)) if value_group else whole
     pieces = F.arrays_zip(gaps.alias("gap"), whole.alias("whole"), values.alias("value"))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-
     def step(seen: Column, piece: Column) -> Column:
         start = seen["at"] + F.char_length(piece["gap"])
         end = start + F.coalesce(F.char_length(piece["whole"]), F.lit(0))
         span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
         return F.struct(end.alias("at"), F.when(piece["whole"].isNull(), seen["spans"]).otherwise(F.array_append(seen["spans"], span)).alias("spans"))
 
-    walked = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), step)["spans"]
-    return F.when(F.col(text).rlike(pattern), walked).otherwise(none)
+    def walk(done: Column, part: Column) -> Column:
+        start = F.struct(F.element_at(done, -1)["at"].alias("at"), F.array().cast(SPANS).alias("spans"))
+        return F.array_append(done, F.aggregate(part, start, step))
+
+    # The pieces are a value of their own in here: an expression within a function of elements runs for every element.
+    def walked(pieces: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / block).cast("int")), lambda i: F.slice(pieces, i * block + 1, block))
+        first = F.array(F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")))
+        return F.flatten(F.transform(F.aggregate(parts, first, walk), lambda done: done["spans"]))
+
+    found = F.transform(F.array(pieces), walked)[0]
+    return F.when(F.col(text).rlike(pattern), found).otherwise(F.array().cast(SPANS))
 
 
 def _pair_counts(strings: DataFrame) -> dict[tuple[int, int], int]:
@@ -79,22 +97,27 @@ def find_secrets(docs: DataFrame, ratios: list[float], margin: float = 12.0) ->
     none overlapping another span.  Null is an empty text and has no spans.
     """
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
-    place = lambda value, at: F.instr(F.lit(ALPHABET), F.substring(value, at, F.lit(1)))
 
     def ratio(value: Column) -> Column:
-        add = lambda total, at: total + F.get(table, place(value, at - 1) * (len(ALPHABET) + 1) + place(value, at))
-        return F.aggregate(F.sequence(F.lit(2), F.char_length(value)), F.lit(0.0), add)
+        places = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+
+        def add(seen: Column, place: Column) -> Column:
+            pair = F.get(table, seen["last"] * (len(ALPHABET) + 1) + place)
+            return F.struct(place.alias("last"), (seen["sum"] + F.when(seen["last"] < 0, 0.0).otherwise(pair)).alias("sum"))
+
+        return F.aggregate(places, F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum")), add, lambda seen: seen["sum"])
 
-    apart = lambda x: ~F.exists("_known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
+    # A string that holds a match of another pattern is reported there.
+    other = lambda x: ~x["value"].rlike(f"{ACCESS}|{HEX}|{ASSIGN}")
+    strings = F.regexp_extract_all("text", F.lit(STRING), F.lit(0))
+    spans = F.filter(_found("text", STRING_OR_ASSIGN), lambda x: other(x) & (ratio(x["value"]) > margin))
     return (
         docs.withColumn("text", F.coalesce("text", F.lit("")))
         .withColumn("assign", F.filter(_found("text", ASSIGN, 2), lambda x: F.char_length(x["value"]) >= 12))
         .withColumn("access", _found("text", ACCESS))
         .withColumn("hex", _found("text", HEX))
-        .withColumn("_strings", _found("text", STRING))
-        .withColumn("_known", F.concat("assign", "access", "hex"))
-        .withColumn("random", F.filter("_strings", lambda x: apart(x) & (ratio(x["value"]) > margin)))
-        .drop("_strings", "_known")
+        # Few texts hold a string that looks random; only there are places sought.
+        .withColumn("random", F.when(F.exists(strings, lambda v: ratio(v) > margin), spans).otherwise(F.array().cast(SPANS)))
     )
 
 

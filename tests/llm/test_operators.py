@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
+import re
+import time
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sunledger.llm import graph, language, lines, mixing, near, neighbours, packing, quality, repeats, secret_scan, topk
 
@@ -61,13 +65,12 @@ def test_searches_with_few_or_no_candidates(spark, search):
 
 
 def test_packing_round_trip(spark):
-    texts = [None, "", "a b", "x" * 9000, *[" ".join(prose(i, 40 * i)) for i in range(1, 25)], "a b"]
+    texts = [None, "", "a b", "x" * 9000, "end <|endoftext|> next", f"a{' ' * 1_000_000}b", "\n" * 7000, *[" ".join(prose(i, 40 * i)) for i in range(1, 25)], "a b"]
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS).withColumnRenamed("id", "doc_id").withColumn("length", F.lit("clash"))
     rows = packing.packed_documents(docs, capacity=256).collect()
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        encode = packing._encoding(file.read()).encode_ordinary
+    vocabulary = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for i, text in enumerate(texts):
-        ids = np.array([*encode(text or ""), 0], "<u4")
+        ids = np.array([*vocabulary.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         mine = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["piece"])
         assert sum(r["length"] for r in mine) == len(ids) and all(r["length"] == 256 for r in mine[1:])
         assert all(r["ids_crc32"] == zlib.crc32(ids[r["start"] : r["start"] + r["length"]]) for r in mine)
@@ -190,6 +193,40 @@ def test_secrets_by_pattern_and_by_model(spark):
     assert len(secret_scan.pair_ratios(*secret_scan.labelled_strings(docs.limit(0)))) == (len(secret_scan.ALPHABET) + 1) ** 2
 
 
+def _plain_secrets(text):
+    found = []
+    for i, (kind, pattern, group, least) in enumerate([("assign", secret_scan.ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]):
+        found += [(m.start(), i, f"{kind}:{m.start()}:{m.end()}") for m in re.finditer(pattern, text) if len(m[group]) >= least]
+    return ",".join(s for *_, s in sorted(found))
+
+
+def test_secret_spans_equal_the_plain_patterns(spark, tmp_path):
+    # Made-up fragments; none is a real credential.
+    dice = random.Random(6)
+    bits = ["my_", "password", "Token", "api_key", "=", ": ", '"', "'", "AKIA", "ABCDEFGH12345678", "0123456789abcdef", "x.y-", "é", " ", "\n", "words"]
+    texts = ["".join(dice.choices(bits, k=30)) for _ in range(1000)] + [None, "", "deadbeefdeadbeef " * 700, "of the and in that " * 200]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, hex int")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: r for r in secret_scan.secret_spans(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(texts):
+        expected = _plain_secrets(text or "")
+        assert rows[i]["base_sha256"] == hashlib.sha256(expected.encode()).hexdigest(), text
+        assert [rows[i][f"n_{k}"] for k in ("assign", "access", "hex")] == [expected.count(f"{k}:") for k in ("assign", "access", "hex")]
+        spans = [s.split(":") for s in filter(None, rows[i]["spans"].split(","))]
+        extra = [(int(a), int(b)) for kind, a, b in spans if kind == "random"]
+        assert not any(int(a) < end and start < int(b) for start, end in extra for kind, a, b in spans if kind != "random")
+
+
+def test_secrets_in_very_long_texts(spark):
+    dice = random.Random(2)
+    texts = ["".join(dice.choices(secret_scan.ALPHABET[:62], k=1_000_000)), "0123456789abcdef " * 100_000, "password=" * 50_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    started = time.monotonic()
+    found = secret_scan.find_secrets(docs, [0.1] * (len(secret_scan.ALPHABET) + 1) ** 2)
+    counts = {r["id"]: tuple(r)[1:] for r in found.select("id", F.size("hex"), F.size("random"), F.get("hex", F.lit(99_999))["start"]).collect()}
+    assert counts[0][1:] == (1, None) and counts[1] == (100_000, 0, 1_699_983) and time.monotonic() - started < 120
+
+
 def test_language_scores(spark):
     texts = [" ".join(prose(i % 7, 50)) for i in range(40)] + [None, "", "Unseen words here"]
     docs = spark.createDataFrame([(i, t, i % 5 != 1) for i, t in enumerate(texts)], "id long, text string, train boolean")
@@ -236,3 +273,22 @@ def test_sources_meet_their_targets(spark):
         assert abs(sum(r["copies"] * r["size"] for r in mine) - target[source]) <= 5
     assert {r["id"]: r["copies"] for r in found} == {r["id"]: r["copies"] for r in mixing._mix(sized.repartition(3)).collect()}
     assert mixing._mix(sized.limit(0)).count() == 0
+
+
+def test_balanced_rates_meet_the_target_and_follow_size():
+    size, n = np.array([0.0, 1, 10, 500, 20_000]), np.array([3.0, 1e6, 5e4, 900, 7])
+    for part in (0.001, 0.3, 1, 1.5, 1.999):
+        rate = mixing.balanced_rates(size, n, part * (size @ n), 2)
+        assert rate * size @ n == pytest.approx(part * (size @ n)) and rate[0] == pytest.approx(1)
+        assert np.all(np.diff(rate) * (part - 1) >= -1e-9) and np.all((rate >= 0) & (rate <= 2))
+    assert set(mixing.balanced_rates(size, n, 2 * (size @ n), 2)) == {2.0}
+
+
+def test_mixed_documents_keep_their_columns(spark):
+    rows = [(i, f"s{i % 3}", " ".join(prose(i, 5 + i % 40)), i, "x") for i in range(90)] + [(3, "s0", "twice", 1, "y"), (None, None, "no id here", 2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, size int, copies string")
+    found = mixing.mixed_documents(docs)
+    assert found.columns == docs.columns and {tuple(r) for r in found.collect()} <= set(rows)
+    taken = {r["doc_id"]: r["taken"] for r in found.groupBy("doc_id").agg((F.count(F.lit(1)) * F.first(F.size(F.split("text", " ")))).alias("taken")).collect()}
+    kept = mixing._mix(mixing._sizes(docs)).filter("copies > 0 and id != 3").collect()
+    assert {r["id"]: r["copies"] * r["size"] for r in kept if r["id"] is not None} == {i: t for i, t in taken.items() if i not in (3, None)}
