@@ -2,14 +2,15 @@
 
 ``run`` applies the stages to the ``documents`` table of a folder.  Each stage
 is written as Parquet to the shared work folder and read again by the next, so
-a lost executor costs one stage's missing tasks and not the chain.
+a lost executor costs one stage's missing tasks and not the chain.  What a stage
+wrote besides its result is removed when it is done.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.llm.common import documents, stored
+from sunledger.llm.common import documents, result_only, stored
 from sunledger.llm.lines import without_repeated_lines
 from sunledger.llm.mixing import mixed_documents
 from sunledger.llm.near import without_near_duplicates
@@ -55,5 +56,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces of all documents that the stages keep."""
     docs = documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        with result_only(spark):
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
