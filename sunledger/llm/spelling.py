@@ -7,7 +7,9 @@ vocabulary.  A word's prefix is its three rarest bigrams, and its pivots are
 the two disjoint ones among them that are rarest together, found by dynamic
 programming.  Of two near words, the one whose prefix ends earlier in the
 ranking has a pivot in the other's prefix, at a place that the lengths allow.
-So pivots are looked up in prefixes, and the pairs found are verified.
+The words also agree before that bigram or after it, as the change lies on one
+side.  So pivots are looked up in prefixes together with all letters on one
+side, and the pairs found are verified.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from sunledger.llm.common import documents, slices, stored
 
@@ -80,6 +83,12 @@ def _signature(word: str, rank: dict[str, int]) -> tuple[list[tuple[int, int]],
     return pivots(grams[:3]), [g for g in grams if g[0] <= grams[2][0]]
 
 
+def _sides(word: str, place: int, size: int) -> tuple[int, int]:
+    """Hashes of a word up to the bigram at ``place`` and from it on, for looking up words of ``size`` characters."""
+    parts = (word[: place + 2], word[place:])
+    return tuple(xxh3_64_intdigest(part, 2 * size + i) - (1 << 63) for i, part in enumerate(parts))
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """(word, n, other, other_n): both directions of every pair of near words of (word, n) with 5 characters or more."""
     at = F.explode(F.sequence(F.lit(1), F.char_length("word") - 1))
@@ -93,20 +102,17 @@ def near_words(words: DataFrame) -> DataFrame:
             for word, n in zip(part["word"].to_pylist(), part["n"].to_pylist()):
                 chosen, prefix = _signature(word, ranks)
                 last, size = prefix[-1][0], len(word)
-                rows += [(word, n, last, False, gram, place, size) for gram, place in prefix]
-                # A replaced letter moves nothing; an inserted or deleted one moves what follows it by one.
-                moves = ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))
-                rows += [(word, n, last, True, gram, place + by, size + longer) for gram, place in chosen for longer, by in moves]
+                rows += [(word, n, last, False, key) for _, place in prefix for key in _sides(word, place, size)]
+                rows += [(word, n, last, True, key) for _, place in chosen for other in (size - 1, size, size + 1) for key in _sides(word, place, other)]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    names = ["word", "n", "last", "pivot", "gram", "place", "size"]
-    types = [pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.int32(), pa.int32(), pa.int32()]
-    signed = stored(words.select("word", "n").mapInArrow(sign, "word string, n long, last int, pivot boolean, gram int, place int, size int"), "grams")
-    index = signed.filter("not pivot").select("gram", "place", "size", F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"))
-    found = signed.filter("pivot").join(index, ["gram", "place", "size"]).filter("last <= other_last and word != other")
-    pairs = found.filter(F.levenshtein("word", "other", 1) == 1).select("word", "n", "other", "other_n")
-    back = pairs.select(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n"))
-    return pairs.unionByName(back).distinct()
+    names, types = ["word", "n", "last", "pivot", "key"], [pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.int64()]
+    signed = stored(words.select("word", "n").mapInArrow(sign, "word string, n long, last int, pivot boolean, key long"), "grams")
+    index = signed.filter("not pivot").select("key", F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"))
+    found = signed.filter("pivot").join(index, "key").filter("last <= other_last and word != other")
+    pairs = found.filter(F.levenshtein("word", "other", 1) == 1)
+    ways = F.array(F.struct("word", "n", "other", "other_n"), F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n")))
+    return pairs.select(F.explode(ways).alias("way")).select("way.*").distinct()
 
 
 def group_variants(words: DataFrame, ratio: float = 2.0) -> DataFrame:
