@@ -6,8 +6,8 @@ weighted sampling draws ``rows * bands`` runs from it, so that two documents
 draw the same run with a probability equal to their weighted Jaccard
 similarity.  Documents that agree on all rows of a band share a bucket.  In
 each bucket the most widely shared document leads, the others are compared with
-it exactly, and further leaders follow for as long as links are found.  What
-is left in a bucket then is compared pair by pair, but for pairs that cannot be
+it exactly, and another leader follows for those out of its reach, as long as
+links are found in the bucket.  What is left then is compared pair by pair, but for pairs that cannot be
 similar by their distances from the first leader or by their profiles.
 """
 
@@ -179,7 +179,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, bands: int = 10, rows:
     copies = signed.join(texts.select("copy", "node"), "copy").filter("id != node").select(F.col("node").alias("a"), F.col("id").alias("b"))
     buckets = texts.select("node", "weight", F.posexplode("bands").alias("band", "bucket"))
     held = buckets.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    members = stored(buckets.join(held, ["band", "bucket"]).withColumn("led", F.lit(False)), "members")
+    members = stored(buckets.join(held, ["band", "bucket"]), "members")
     shared = members.groupBy("node").agg(F.sum("size").alias("shared"))
     members = stored(members.join(shared, "node"), "members")
     candidates = stored(known.join(shared, F.col("id") == F.col("node"), "left_semi").select(F.col("id").alias("node"), "text").dropDuplicates(["node"]), "candidates")
@@ -190,21 +190,25 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, bands: int = 10, rows:
         scores = stored(_similarity(stored(fresh, "pairs"), candidates, rarity), "scores")
         return scores, scores.filter(F.col("similarity") >= least - 1e-9).select("a", "b")
 
+    left = members
     while True:
         # Every bucket gets a new leader; those that are not yet in its class are compared with it.
-        leaders = members.filter("not led").groupBy("band", "bucket").agg(F.max_by("node", F.struct("shared", -F.col("node"))).alias("leader"))
-        led = members.join(leaders, ["band", "bucket"])
+        leaders = left.groupBy("band", "bucket").agg(F.max_by("node", F.struct("shared", -F.col("node"))).alias("leader"))
+        led = left.join(leaders, ["band", "bucket"])
         mine = label.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
         yours = label.select(F.col("node").alias("_m"), F.col("label").alias("_k"))
         apart = F.coalesce("_l", "node") != F.coalesce("_k", "leader")
-        pairs = led.join(mine, F.col("node") == F.col("_n"), "left").join(yours, F.col("leader") == F.col("_m"), "left").filter(apart)
-        scores, found = compared(pairs.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
+        led = led.join(mine, F.col("node") == F.col("_n"), "left").join(yours, F.col("leader") == F.col("_m"), "left").filter(apart)
+        led = stored(led.select(*left.columns, F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")), "apart")
+        scores, found = compared(led.select("a", "b").distinct())
         first = first or (members, leaders, scores)
         tested = scores.select("a", "b") if tested is None else tested.unionByName(scores.select("a", "b"))
         if found.isEmpty():
             break
         label = joined_classes(label, found)
-        members = stored(led.withColumn("led", F.col("led") | (F.col("node") == F.col("leader"))).drop("leader"), "members")
+        # Another leader follows where this one found links, among those that it did not reach.
+        fruitful = led.join(found, ["a", "b"], "left_semi").select("band", "bucket").distinct()
+        left = stored(led.join(found, ["a", "b"], "left_anti").join(fruitful, ["band", "bucket"], "left_semi").drop("a", "b"), "left")
     _, found = compared(_undecided(*first, label, candidates, rarity, least))
     if not found.isEmpty():
         label = joined_classes(label, found)
