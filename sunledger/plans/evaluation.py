@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from sunledger.operators.revisions import readings_as_known as as_known
 from sunledger.plans.national import LATEST_NATIONAL_CTE, latest_national_readings, national_table
 from sunledger.plans.published import HOURS_SQL, MODEL_SQL, published
 from sunledger.session import materialize, report, use_utc
+from sunledger.sources.files import load_models
 from sunledger.sources.tables import read_table
 
 
@@ -23,12 +25,19 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_models_by_horizon(
-    spark: SparkSession, data_dir: str, min_end: dt.datetime | None = None, common_inits: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    min_end: dt.datetime | None = None,
+    common_inits: bool = False,
+    files: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """MAE and MBE of each published model at each horizon."""
-    return ev.error_by_horizon(
-        published(spark, data_dir), latest_national_readings(spark, data_dir), min_end, common_inits
-    )
+    """MAE and MBE of each published model at each horizon.
+
+    ``files`` may give a forecast file for each model name; without it the
+    table ``published_backtests`` is read.
+    """
+    forecasts = load_models(use_utc(spark), files) if files else published(spark, data_dir)
+    return ev.error_by_horizon(forecasts, latest_national_readings(spark, data_dir), min_end, common_inits)
 
 
 def error_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:

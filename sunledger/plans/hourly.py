@@ -16,7 +16,7 @@ from sunledger.operators import setops
 from sunledger.functions.time import add_minutes, time_span
 from sunledger.plans.national import latest_national_readings
 from sunledger.session import materialize, use_utc
-from sunledger.sources.files import write_csv
+from sunledger.sources.files import read_horizon_shards, write_csv
 from sunledger.sources.tables import read_table
 
 
@@ -41,9 +41,16 @@ def denormalise_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     return hr.denormalise(interpolate_half_hourly(spark, data_dir), latest_national_readings(spark, data_dir))
 
 
-def prepare_hourly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole job for the hourly model: shard files to a half-hourly MW forecast table."""
-    return denormalise_hourly_forecast(spark, data_dir)
+def prepare_hourly_model(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
+    """Whole job for the hourly model: shard files to a half-hourly MW forecast table.
+
+    ``files`` may name a folder of the model's own CSV shard files; without it
+    the table ``hourly_shards`` is read.
+    """
+    if files is None:
+        return denormalise_hourly_forecast(spark, data_dir)
+    runs = hr.assemble_hourly(read_horizon_shards(use_utc(spark), files))
+    return hr.denormalise(hr.interpolate_half_hours(runs), latest_national_readings(spark, data_dir))
 
 
 def write_hourly_model(df: DataFrame, path: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sunledger.operators import hourly as hr
 from sunledger.operators import profile as prof
-from sunledger.plans import backtest, national, published, sites
+from sunledger.plans import backtest, evaluation, hourly, national, published, sites
 from sunledger.schemas import READINGS
 from sunledger.sources import cube as cube_io
 from sunledger.sources import files
@@ -60,6 +60,27 @@ def test_load_models_tries_gzip_then_plain(spark, data_root, scratch_dir):
     assert counts == {"one": pub.count(), "two": pub.count()}
 
 
+def test_jobs_start_from_files(spark, data_root, scratch_dir):
+    data_dir = f"{data_root}/sf0.01"
+    pub = published.published(spark, data_dir)
+    name = pub.agg(F.min("source_file")).first()[0]
+    one = pub.filter(F.col("source_file") == name)
+    files.write_csv(one.drop("source_file"), f"{scratch_dir}/first.csv")
+    found = evaluation.compare_models_by_horizon(spark, data_dir, files={"first": f"{scratch_dir}/first"})
+    actuals = national.latest_national_readings(spark, data_dir)
+    wanted = evaluation.ev.error_by_horizon(one.withColumn("model", F.lit("first")), actuals)
+    rounded = lambda df: {(r[0], r[1], r[2] and round(r[2], 6)) for r in df.collect()}
+    assert rounded(found) == rounded(wanted)
+
+    os.makedirs(f"{scratch_dir}/shards/xg_run_1")
+    for hour in (0, 1):
+        pd.DataFrame({"": ["2019-01-05 12:00:00"], "pred": [0.1 + hour / 5], "p10": [0.1], "p90": [0.5]}).to_csv(
+            f"{scratch_dir}/shards/xg_run_1/Backtest_test_horizon_{hour}_year_2019.csv", index=False)
+    rows = hourly.prepare_hourly_model(spark, data_dir, f"{scratch_dir}/shards").filter("quantile = 'pred'").collect()
+    values = {r["horizon_mins"]: r["value_mw"] for r in rows}
+    assert values.keys() == {0, 30, 60} and abs(values[30] - (values[0] + values[60]) / 2) < 1e-6 < values[0]
+
+
 def test_cube_round_trip_accepts_old_init_name(spark, data_root, scratch_dir):
     cube = backtest.compile_hindcast_cube(spark, f"{data_root}/sf0.001")
     backtest.write_hindcast_cube(cube, f"{scratch_dir}/cube")
