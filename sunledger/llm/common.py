@@ -41,11 +41,22 @@ def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 _written: list[str] = []
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder as Parquet and read it back."""
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored(df: DataFrame, purpose: str, replace: bool = False) -> DataFrame:
+    """Write ``df`` once to the shared work folder as Parquet and read it back.
+
+    ``replace`` then removes the table that was stored last before this one,
+    when ``df`` is its successor and nothing else reads it any more.
+    """
     path = new_work_dir(df.sparkSession, purpose)
     _written.append(path)
     df.write.parquet(path)
+    if replace:
+        _remove(df.sparkSession, _written.pop(-2))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -55,8 +66,7 @@ def result_only(spark: SparkSession) -> Iterator[None]:
     before = len(_written)
     yield
     for path in _written[before:-1]:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        _remove(spark, path)
     del _written[before:-1]
 
 
