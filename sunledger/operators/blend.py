@@ -284,6 +284,38 @@ def blended_runs_from_raw(
     )
 
 
+def base_inits(
+    cells: DataFrame, init_range: tuple[dt.datetime | None, dt.datetime | None] = DEFAULT_INIT_RANGE
+) -> DataFrame:
+    """The series and init times of the base's runs within the half-open ``init_range``."""
+    inits = cells.filter("role = 'base'").select(*RUN_KEYS).distinct()
+    lo, hi = init_range
+    if lo is not None:
+        inits = inits.filter(F.col("init_time_utc") >= _utc_literal(lo))
+    if hi is not None:
+        inits = inits.filter(F.col("init_time_utc") < _utc_literal(hi))
+    return inits
+
+
+def blended_run(
+    raw: DataFrame,
+    init: dt.datetime,
+    weights: Mapping[int, float] = DEFAULT_WEIGHTS,
+    init_range: tuple[dt.datetime | None, dt.datetime | None] = DEFAULT_INIT_RANGE,
+) -> DataFrame:
+    """The run at ``init`` of :func:`blended_runs_from_raw`, for the raw cells of one backtest.
+
+    Only this run and the one before it, whose 0.5 h value refills horizon 0,
+    are blended; of the other runs only the horizons are read.
+    """
+    cells, at = raw_blend_cells(raw), F.col("init_time_utc") == _utc_literal(init)
+    before = base_inits(cells, init_range).filter(F.col("init_time_utc") < _utc_literal(init))
+    previous = before.agg(F.max("init_time_utc").cast("double")).first()[0]
+    near = at if previous is None else at | (F.col("init_time_utc") == F.timestamp_seconds(F.lit(previous)))
+    runs = resolve_runs(cells.filter(near))
+    return blend_runs(runs, series_pairs(cells), ["backtest_id"], weights, init_range).filter(at)
+
+
 def blend_runs_wide(
     raw: DataFrame,
     weights: Mapping[int, float] = DEFAULT_WEIGHTS,

@@ -164,24 +164,26 @@ def blend_audit(
 ) -> DataFrame:
     """One published run beside the intraday and day-ahead values it came from.
 
-    Without arguments: the lowest backtest id and its earliest published
-    init time.
+    Without arguments: the lowest backtest id and its earliest published init
+    time at which the day-ahead model has a value.  Only that run and the one
+    before it, which refills horizon 0, are read whole.
     """
-    pub = build_blended_backtest(spark, data_dir)
+    raw, actuals = model_runs(spark, data_dir), latest_national_readings(spark, data_dir)
     if backtest_id is None:
-        backtest_id = model_runs(spark, data_dir).agg(F.min("backtest_id")).first()[0]
-    one = pub.filter(F.col("backtest_id") == F.lit(backtest_id))
+        backtest_id = raw.agg(F.min("backtest_id")).first()[0]
+    raw = raw.filter(F.col("backtest_id") == F.lit(backtest_id))
     if init is None:
-        init = time_span(one, INIT)[0] or dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        valued = bl.base_inits(bl.raw_blend_cells(raw).filter("hindcast is not null"))
+        init = time_span(bl.attach_capacity(valued, actuals), "init_time_utc")[0] or dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     if init.tzinfo is None:
         init = init.replace(tzinfo=dt.timezone.utc)
     at = F.lit(init).cast("timestamp")
-    run = one.filter(F.col(INIT) == at).select(
+    run = bl.publish_runs(bl.blended_run(raw, init), actuals).select(
         minutes_between(INIT, "end_datetime_utc").alias("horizon_mins"), F.col("generation_mw").alias("published_mw")
     )
     series = (
-        rn.select_series(model_runs(spark, data_dir).filter(F.col("backtest_id") == F.lit(backtest_id)))
-        .filter((F.col("init_time_utc") == at) & (F.col("quantile") == "pred"))
+        rn.select_series(raw.filter(F.col("init_time_utc") == at), site=0)
+        .filter(F.col("quantile") == "pred")
         .groupBy("horizon_mins")
         .agg(
             F.max(F.when(F.col("model_kind") == "intraday", F.col("value"))).alias("intraday_mw"),

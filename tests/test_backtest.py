@@ -39,3 +39,13 @@ PARAM_CASES = [
 def test_default_parameters_match_sql(spark, data_root, scale, job, sql):
     data_dir = f"{data_root}/{scale}"
     assert_same(job(spark, data_dir), sql, data_dir)
+
+
+def test_a_blended_run_equals_that_run_of_the_whole_backtest(spark, data_root):
+    raw = b.model_runs(spark, f"{data_root}/sf0.001")
+    raw = raw.filter(F.col("backtest_id") == raw.agg(F.min("backtest_id")).first()[0])
+    whole = {r["init_time_utc"]: r["horizons"] for r in bl.blended_runs_from_raw(raw).collect()}
+    inits = sorted(whole)
+    for init in (inits[0], inits[1], inits[-1]):
+        (run,) = bl.blended_run(raw, init).collect()
+        assert run["horizons"] == whole[init]
