@@ -79,25 +79,26 @@ def build_spliced_backtest(
     data_dir: str,
     cutover: dt.datetime | None = None,
     weights: Mapping[int, float] = bl.DEFAULT_WEIGHTS,
+    overlay_backtest: int | None = None,
 ) -> DataFrame:
     """Hourly-model history before ``cutover``, hourly blended with intraday from it on, published.
 
     The base is the prepared hourly model (per experiment, in MW).  The
-    overlay is the national intraday series of all backtests pooled: per
-    (init, horizon, quantile) the latest non-null cell written by any of
-    them.  Without ``cutover``: the first intraday init time.  Blended runs
+    overlay is the national intraday series of ``overlay_backtest``, by default
+    the lowest backtest id that has intraday runs.  Without ``cutover``: the
+    first init time of that series.  Blended runs
     get the horizon-0 refill among themselves; history runs stay as they
     are.  Both parts are published with capacity at init time.
     """
     use_utc(spark)
-    runs = read_table(spark, data_dir, "model_runs")
+    runs = read_table(spark, data_dir, "model_runs").filter("model_kind = 'intraday'")
+    if overlay_backtest is None:
+        overlay_backtest = runs.filter("gsp_id = 0").agg(F.min("backtest_id")).first()[0]
     # Both inputs feed several branches (history, blend, horizon lists), so
     # each is computed once and read back from the shared checkpoint folder.
     base = materialize(prepare_hourly_model(spark, data_dir).withColumnRenamed("value_mw", "value"))
     overlay = materialize(
-        rn.select_series(runs.filter(F.col("model_kind") == "intraday"), site=0, keys=("model_kind",)).drop(
-            "model_kind"
-        )
+        rn.select_series(runs.filter(F.col("backtest_id") == F.lit(overlay_backtest)), site=0).drop("backtest_id", "model_kind")
     )
     if cutover is None:
         cutover = time_span(overlay, "init_time_utc")[0]

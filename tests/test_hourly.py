@@ -64,17 +64,16 @@ def test_incomplete_runs_are_dropped(spark):
 
 def test_spliced_product_history_and_blend(spark, data_root):
     # history rows are the hourly model as it is; blended rows follow the blend rule against the
-    # pooled intraday series (checked cell by cell away from horizon 0, which the refill may change)
+    # intraday series of the named backtest (checked cell by cell away from horizon 0, which the refill may change)
     from sunledger.operators import runs as rn
 
     data_dir = f"{data_root}/sf0.01"
     cutover = dt.datetime(2019, 1, 15, 12, tzinfo=dt.timezone.utc)
-    spliced = h.build_spliced_backtest(spark, data_dir, cutover=cutover)
+    raw = spark.read.parquet(f"{data_dir}/model_runs.parquet").filter(F.col("model_kind") == "intraday")
+    named = raw.agg(F.max("backtest_id")).first()[0]
+    spliced = h.build_spliced_backtest(spark, data_dir, cutover=cutover, overlay_backtest=named)
     hourly = h.prepare_hourly_model(spark, data_dir).filter(F.col("quantile") == "pred")
-    intraday = rn.select_series(
-        spark.read.parquet(f"{data_dir}/model_runs.parquet").filter(F.col("model_kind") == "intraday"),
-        keys=("model_kind",),
-    ).filter(F.col("quantile") == "pred")
+    intraday = rn.select_series(raw.filter(F.col("backtest_id") == named)).filter(F.col("quantile") == "pred")
     rows = spliced.select(
         "experiment",
         F.col("forecasting_creation_datetime_utc").alias("init_time_utc"),
