@@ -39,6 +39,7 @@ def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _written: list[str] = []
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _remove(spark: SparkSession, path: str) -> None:
@@ -50,11 +51,18 @@ def stored(df: DataFrame, purpose: str, replace: bool = False) -> DataFrame:
     """Write ``df`` once to the shared work folder as Parquet and read it back.
 
     ``replace`` then removes the table that was stored last before this one,
-    when ``df`` is its successor and nothing else reads it any more.
+    when ``df`` is its successor and nothing else reads it any more.  Spark drops
+    the shuffle files of the write when it is done, as the table takes their place.
     """
     path = new_work_dir(df.sparkSession, purpose)
     _written.append(path)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    usual = conf.get(_DROP_SHUFFLES)
+    conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_DROP_SHUFFLES, usual)
     if replace:
         _remove(df.sparkSession, _written.pop(-2))
     return df.sparkSession.read.schema(df.schema).parquet(path)
