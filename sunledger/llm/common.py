@@ -57,7 +57,7 @@ def stored(df: DataFrame, purpose: str, replace: bool = False) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     _written.append(path)
     conf = df.sparkSession.conf
-    usual = conf.get(_DROP_SHUFFLES)
+    usual = conf.get(_DROP_SHUFFLES, "false")
     conf.set(_DROP_SHUFFLES, "true")
     try:
         df.write.parquet(path)
