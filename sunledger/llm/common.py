@@ -47,11 +47,11 @@ def _remove(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def stored(df: DataFrame, purpose: str, replace: bool = False) -> DataFrame:
+def stored(df: DataFrame, purpose: str, replace: int = 0) -> DataFrame:
     """Write ``df`` once to the shared work folder as Parquet and read it back.
 
-    ``replace`` then removes the table that was stored last before this one,
-    when ``df`` is its successor and nothing else reads it any more.  Spark drops
+    ``replace`` then removes the table that was stored so many tables before this
+    one, when ``df`` is its successor and nothing else reads it any more.  Spark drops
     the shuffle files of the write when it is done, as the table takes their place.
     """
     path = new_work_dir(df.sparkSession, purpose)
@@ -64,7 +64,7 @@ def stored(df: DataFrame, purpose: str, replace: bool = False) -> DataFrame:
     finally:
         conf.set(_DROP_SHUFFLES, usual)
     if replace:
-        _remove(df.sparkSession, _written.pop(-2))
+        _remove(df.sparkSession, _written.pop(-1 - replace))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

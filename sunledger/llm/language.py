@@ -1,8 +1,7 @@
 """Scoring texts with a hierarchical Pitman-Yor language model learned from the corpus.
 
-What precedes a word chooses its context restaurant: the start of a text has one
-of its own, and preceding words are dealt to a fixed number of classes, so that
-a frequent word rules its class.  All of them share one parent, the restaurant
+Every word is the context restaurant of the words that follow it, and a text
+begins after the end of another.  All of these share one parent, the restaurant
 of single words, whose vocabulary grows with the corpus.  Its parent spells words
 letter by letter: each pair of preceding letters is a context restaurant, pairs
 that end alike share a parent, and so on down to single letters.  Only the tables
@@ -10,22 +9,23 @@ of a restaurant count as customers of its parent.  Gibbs sweeps seat all custome
 anew, given what the parents predict; the probabilities of several sweeps are
 averaged.
 
-A word's row holds its customers in every context, so a sweep is one pass over
-the vocabulary.  Texts are scored in groups of bounded size: a group asks once for
-each of its words, so a frequent one costs one row per group, and no task needs
-the whole vocabulary.
+Texts come in groups of bounded size, and words and pairs of words are dealt by
+hash over as many parts, so the pairs of a frequent word lie in all of them.  A
+row holds the numbers of a whole part or what one part tells another, as packed
+bytes: once the order of words between two parts is agreed, only values travel.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunledger.llm.common import documents, mix, remainder_of_id, result_only, slices, stored, words_of
+from sunledger.llm.common import documents, mix, remainder_of_id, slices, stored, words_of
 
 _SYMBOLS, _END, _START = 64, 62, 63
 #: Letters, digits and common signs are symbols of their own; the other bytes share the rest.
@@ -33,8 +33,8 @@ _OWN = b"abcdefghijklmnopqrstuvwxyz0123456789.,!|=@:-"
 _SYMBOL = np.array([_OWN.find(bytes([b])) if bytes([b]) in _OWN else len(_OWN) + b % (_END - len(_OWN)) for b in range(256)])
 _SHARE = np.append(1 / np.bincount(_SYMBOL, minlength=_END)[:_END].clip(1), [1.0, 1.0])
 _DISCOUNT, _STRENGTH = 0.6, 1.0
-#: Context restaurants of words: the start of a text and the classes of preceding words.
-_CONTEXTS = 64
+#: In pairs, the upper 40 bits of a word's key stand for the word.
+_ID = np.uint64(0xFFFFFFFFFF000000)
 
 
 def tables(customers: np.ndarray, open_mass: np.ndarray, key: np.ndarray, sweep: int) -> np.ndarray:
@@ -107,14 +107,13 @@ def _spelled(words: pa.Array, letters: np.ndarray) -> np.ndarray:
     return np.exp(np.bincount(word, np.log(letters.ravel()[cell] * share), minlength=len(words)))
 
 
-def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """Row ``i`` holds ``values[starts[i]:starts[i + 1]]`` as bytes, which Spark moves faster than arrays."""
-    offsets = pa.py_buffer((starts * values.itemsize).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
+def _packed(values: np.ndarray, kind: type = np.int32) -> bytes:
+    return np.ascontiguousarray(values, kind).tobytes()
 
 
-def _unpacked(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all rows, and where each row starts."""
+def _unpacked(rows: pa.Table | pa.RecordBatch, name: str, kind: type = np.int32) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all rows in a column of packed ones, and where each row starts."""
+    column = rows[name].combine_chunks() if isinstance(rows, pa.Table) else rows[name]
     if not len(column):
         return np.zeros(0, kind), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()
@@ -122,120 +121,232 @@ def _unpacked(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[at[0] : at[-1]].view(kind), (at - at[0]) // np.dtype(kind).itemsize
 
 
-def _customers(word: pa.Array, key: np.ndarray, row: np.ndarray, before: np.ndarray, n: np.ndarray) -> dict:
-    """One row for each word with the contexts that hold it and its customers there, from (row, before, n) in any number."""
+def _packed_ids(ids: np.ndarray) -> bytes:
+    return np.ascontiguousarray(ids, "<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def _unpacked_ids(rows: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+    data, starts = _unpacked(rows, name, np.uint8)
+    ids = np.zeros((len(data) // 5, 8), np.uint8)
+    ids[:, 3:] = data.reshape(-1, 5)
+    return ids.view("<u8").ravel(), starts // 5
+
+
+def _spelling(size: np.ndarray, letters: np.ndarray) -> pa.Array:
+    """Words of these sizes, whose letters follow one another."""
+    offsets = pa.py_buffer(np.append(0, np.cumsum(size, dtype=np.int64)))
+    return pa.Array.from_buffers(pa.large_binary(), len(size), [None, offsets, pa.py_buffer(np.ascontiguousarray(letters))])
+
+
+def _spelling_of(rows: pa.Table | pa.RecordBatch) -> pa.Array:
+    return _spelling(_unpacked(rows, "size")[0], _unpacked(rows, "letters", np.uint8)[0])
+
+
+def _letters_of(words: pa.Array) -> dict:
+    """The columns of :func:`_spelling_of`."""
+    _, offsets, data = words.buffers()
+    at = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]
+    return {"size": _packed(np.diff(at)), "letters": np.frombuffer(data or b"", np.uint8)[at[0] : at[-1]].tobytes()}
+
+
+def _part_of(ids: np.ndarray, parts: int) -> np.ndarray:
+    """The part that a word belongs to, by its key or its id."""
+    return ((ids >> np.uint64(24)) % np.uint64(parts)).astype(np.int64)
+
+
+def _pair(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return mix(mix(before) + after)
+
+
+def _by_part(part: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order by part that keeps the order within each, and where each part starts in it."""
+    order = np.argsort(part, kind="stable")
+    return order, np.searchsorted(part[order], np.arange(parts + 1))
+
+
+def _sum(rows: DataFrame, values: Callable, size: int) -> np.ndarray:
+    """Add up the ``size`` numbers that ``values`` makes of each row."""
+
+    def add(batches):
+        total = np.zeros(size)
+        for batch in batches:
+            for i in range(len(batch)):
+                total += values(batch.slice(i, 1))
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["cell", "total"])
+
+    found = rows.mapInArrow(add, "cell long, total double").groupBy("cell").agg(F.sum("total").alias("total")).toPandas()
+    total = np.zeros(size)
+    total[found["cell"].to_numpy(np.int64)] = found["total"]
+    return total
+
+
+_VOCABULARY = "part long, `group` long, place binary, key binary, total binary, size binary, letters binary"
+_PAIRS = (
+    "part long, `group` long, code binary, n binary, before binary, after binary, held binary, "
+    "`from` long, id binary, opened binary, guests binary, asked binary"
+)
+_WORDS = (
+    "part long, key binary, total binary, size binary, letters binary, first_opened binary, first_guests binary, "
+    "asked_by binary, asked binary, opened binary, guests binary, seats binary, p binary, back binary"
+)
+
+
+def _merge_words(rows: pa.Table) -> list[dict]:
+    """Sum up the words of one part over all groups: a row for the part, and one for each group with the places of its words there."""
+    part, (key, starts), (n, _) = rows["part"][0].as_py(), _unpacked(rows, "key", np.uint64), _unpacked(rows, "n")
     own, first, same = np.unique(key, return_index=True, return_inverse=True)
-    pair, at = np.unique(same[row] * _CONTEXTS + before, return_inverse=True)
-    n = np.bincount(at, n, minlength=len(pair)).astype(np.int64)
-    starts = np.searchsorted(pair, np.arange(len(own) + 1) * _CONTEXTS)
-    return {
-        "word": word.take(pa.array(first)).cast(pa.binary()),
-        "key": own.view(np.int64),
-        "before": _packed((pair % _CONTEXTS).astype(np.int16), starts),
-        "n": _packed(n, starts),
-        "taken": _packed(np.ones(len(pair)), starts),
-        "guests": np.diff(starts).astype(np.float64),
-        "total": np.diff(np.append(0, np.cumsum(n))[starts]),
+    total = np.bincount(same, n, len(own)).astype(np.int64)
+    known = total > 0
+    place = np.where(known, np.cumsum(known), 0)[same]
+    state = {"part": part, "key": _packed(own[known], np.uint64), "total": _packed(total[known], np.int64)}
+    found = [state | _letters_of(_spelling_of(rows).take(pa.array(first[known])))]
+    for group, a, b in zip(rows["group"].to_pylist(), starts, starts[1:]):
+        found.append({"part": part, "group": group, "place": _packed(place[a:b])})
+    return found
+
+
+def _merge_pairs(rows: pa.Table, parts: int) -> list[dict]:
+    """Sum up the pairs of one part over all groups.
+
+    A pair met once has one table whatever is drawn, so the part's row holds only
+    the others.  Each group gets a code for each of its pairs: unknown, met once,
+    or the place among the others.  The parts of the words get the tables that
+    these have in pairs, one for each, and learn which words are asked for later.
+    """
+    part = rows["part"][0].as_py()
+    (before, group_at), (after, _), (n, _) = _unpacked_ids(rows, "before"), _unpacked_ids(rows, "after"), _unpacked(rows, "times")
+    own, first, same = np.unique(_pair(before, after), return_index=True, return_inverse=True)
+    total = np.bincount(same, n, len(own)).astype(np.int64)
+    code = np.where(total > 1, np.cumsum(total > 1) + 1, total)[same]
+    first, total = first[total > 0], total[total > 0]
+    ids, at = np.unique(np.concatenate([before[first], after[first]]), return_inverse=True)
+    before, after, more = at[: len(first)], at[len(first) :], total > 1
+    opened, guests = (np.bincount(side, minlength=len(ids)) for side in (before, after))
+    asked = np.zeros(len(ids), bool)
+    asked[before[more]] = asked[after[more]] = True
+    order, starts = _by_part(_part_of(ids, parts), parts)
+    answer = np.zeros(len(ids), np.int64)
+    answer[order] = np.cumsum(asked[order]) - 1
+    state = {"part": part, "n": _packed(total[more], np.int64), "held": _packed(np.zeros(more.sum()))}
+    found = [state | {"before": _packed(answer[before[more]]), "after": _packed(answer[after[more]])}]
+    for group, a, b in zip(rows["group"].to_pylist(), group_at, group_at[1:]):
+        found.append({"part": part, "group": group, "code": _packed(code[a:b])})
+    for to in np.flatnonzero(np.diff(starts)):
+        here = order[starts[to] : starts[to + 1]]
+        news = {"id": _packed_ids(ids[here]), "opened": _packed(opened[here]), "guests": _packed(guests[here])}
+        found.append({"part": int(to), "from": part, **news, "asked": _packed(asked[here], np.bool_)})
+    return found
+
+
+def _meet(words: pa.Table, news: pa.Table) -> dict:
+    """The state of a part's words: tables in all their pairs, and which words each part of pairs asks for."""
+    news = news.sort_by("from")
+    key, (id, starts) = _unpacked(words, "key", np.uint64)[0], _unpacked_ids(news, "id")
+    at, asked = np.searchsorted(key & _ID, id), _unpacked(news, "asked", np.bool_)[0]
+    opened, guests = (_packed(np.bincount(at, _unpacked(news, c)[0], len(key)), np.int64) for c in ("opened", "guests"))
+    size = np.diff(np.append(0, np.cumsum(asked))[starts])
+    by = np.column_stack([news["from"].to_numpy(), size])
+    return {c: words[c][0].as_py() for c in ("part", "key", "total", "size", "letters")} | {
+        "first_opened": opened, "first_guests": guests, "opened": opened, "guests": guests, "asked_by": _packed(by, np.int64),
+        "asked": _packed(at[asked]), "seats": _packed(np.ones(len(key))), "p": _packed(np.zeros(len(key)), float), "back": _packed(np.zeros(len(key)), float),
     }
 
 
-def learn(vocabulary: DataFrame, sweeps: int = 4, keep: int = 3) -> tuple[DataFrame, np.ndarray, list[float]]:
-    """Seat the words of :func:`_customers` ``sweeps`` times and keep the last ``keep`` seatings.
+def _chances(words: pa.Table | pa.RecordBatch, model: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of each word of a part whatever precedes it, and the weight of a new table for it."""
+    letters, seats, guests = model
+    parent = (_STRENGTH + _DISCOUNT * seats) * _spelled(_spelling_of(words), letters)
+    own = _unpacked(words, "guests", np.int64)[0] - _DISCOUNT * _unpacked(words, "seats")[0]
+    return np.maximum((own + parent) / (_STRENGTH + guests), 1e-37), parent
+
+
+def learn(vocabulary: DataFrame, merged: DataFrame, sweeps: int = 4, keep: int = 3) -> tuple[DataFrame, DataFrame, float]:
+    """Seat the words of :func:`_merge_words` and the pairs of :func:`_merge_pairs` ``sweeps`` times and keep the last ``keep`` seatings.
 
-    A word with a single customer has one table in each restaurant whatever is
-    drawn, so it is counted once and left out of the sweeps.  Returns (key,
-    total, before, own, p0, p1 ...) with the word's customers less discounts in
-    each context and its probability in the parent in each seating kept; the
-    weight that each context leaves to the parent, by seating and context,
-    followed by a row with the customers of each context; and the probability
-    that a word is none of these, in each seating kept.
+    Returns a row for each part with (total, p, back) of its words: customers, the
+    probability in the parent and the weight that the word's own restaurant leaves
+    to the parent, both on average; a row for each part with (n, held) of its pairs
+    met more than once: customers, and tables summed over the seatings kept; and
+    the probability that a word is none of these.
     """
     spark, cells = vocabulary.sparkSession, _SYMBOLS**3
-    rests, ps = [f"rest{i}" for i in range(keep)], [f"p{i}" for i in range(keep)]
-    once = vocabulary.filter("total = 1").withColumn("seats", F.lit(1.0))
-    words = vocabulary.filter("total > 1").withColumns(
-        {"seats": F.lit(1.0), "held": F.col("taken"), **{name: F.lit(0.0) for name in rests}}
-    )
-    schema = words.schema
-
-    def count(parts):
-        total = np.zeros(cells + 2 * _CONTEXTS + 1)
-        for part in parts:
-            cell, word, _ = _letters(part["word"])
-            before, _ = _unpacked(part["before"], np.int16)
-            seats = part["seats"].to_numpy()
-            total[:cells] += np.bincount(cell, seats[word], minlength=cells)
-            for start, column, kind in ((cells, "taken", np.float64), (cells + _CONTEXTS, "n", np.int64)):
-                total[start : start + _CONTEXTS] += np.bincount(before, _unpacked(part[column], kind)[0], minlength=_CONTEXTS)
-            total[-1] += seats.sum()
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["cell", "total"])
-
-    def counted(words: DataFrame) -> np.ndarray:
-        """Letters by context, tables and customers of each context, and tables of the parent; of fixed size."""
-        found = words.select("word", "before", "n", "taken", "seats").mapInArrow(count, "cell long, total double")
-        total = np.zeros(cells + 2 * _CONTEXTS + 1)
-        for row in found.groupBy("cell").agg(F.sum("total").alias("total")).toPandas().itertuples():
-            total[row.cell] = row.total
-        return total
-
-    fixed, models = counted(once), []
-    for sweep in range(sweeps + 1):
-        total = fixed + counted(words)
+    told = merged.filter("`from` is not null").select("part", "from", "id", "opened", "guests", "asked")
+    words = vocabulary.filter("letters is not null").select("part", "key", "total", "size", "letters")
+    pairs = merged.filter("n is not null").select("part", "n", "before", "after", "held")
+    word_rows, word_type = words.groupBy("part").cogroup(told.groupBy("part")), _arrow(_WORDS)
+    words = stored(word_rows.applyInArrow(lambda words, news: pa.Table.from_pylist([_meet(words, news)], word_type), _WORDS), "words")
+    pair_kinds = "part long, n binary, before binary, after binary, held binary, `from` long, opened binary, guests binary"
+    pair_type, answer_type = _arrow(pair_kinds), _arrow("part long, `from` long, p binary, opened binary")
+
+    def count(part):
+        cell, word, _ = _letters(_spelling_of(part))
+        seats = _unpacked(part, "seats")[0]
+        return np.append(np.bincount(cell, seats[word], cells), [seats.sum(), _unpacked(part, "guests", np.int64)[0].sum()])
+
+    for sweep in range(sweeps):
+        total = _sum(words.select("size", "letters", "guests", "seats"), count, cells + 2)
         letters = seat_letters(total[:cells].reshape((_SYMBOLS,) * 3), sweep)
-        taken_by, customers = total[cells:-1].reshape(2, _CONTEXTS)
-        models.append((letters, _STRENGTH + _DISCOUNT * total[-1], taken_by))
-        if sweep == sweeps:
-            break
-        state = spark.sparkContext.broadcast(models[-1])
-
-        def seat(parts, state=state, sweep=sweep):
-            letters, opened, taken_by = state.value
-            turn = sweep - (sweeps - keep)
-            for part in parts:
-                key, guests, seats = part["key"].to_numpy().view(np.uint64), part["guests"].to_numpy(), part["seats"].to_numpy()
-                (before, _), (n, starts) = _unpacked(part["before"], np.int16), _unpacked(part["n"], np.int64)
-                row = np.repeat(np.arange(len(part)), np.diff(starts))
-                parent = opened * _spelled(part["word"], letters)
-                p = (guests - _DISCOUNT * seats + parent) / (_STRENGTH + taken_by.sum())
-                mass = (_STRENGTH + _DISCOUNT * taken_by[before]) * p[row]
-                taken = tables(n, mass, mix(key[row] + before.astype(np.uint64)), sweep)
-                guests = np.bincount(row, taken, minlength=len(part))
-                seats = tables(guests, parent, key, sweep)
-                new = {name: part[name] for name in part.schema.names}
-                new |= {"taken": _packed(taken, starts), "guests": pa.array(guests), "seats": pa.array(seats)}
-                if turn >= 0:
-                    past = _unpacked(part["held"], np.float64)[0] if turn else 0
-                    new |= {"held": _packed(past + taken / keep, starts), rests[turn]: pa.array(guests - _DISCOUNT * seats)}
-                yield pa.RecordBatch.from_pydict(new)
-
-        words = stored(words.mapInArrow(seat, schema), "words", replace=sweep > 0)
-    final = spark.sparkContext.broadcast(models[-keep:])
-
-    def predict(parts):
-        for part in parts:
-            (n, starts), (held, _) = _unpacked(part["n"], np.int64), _unpacked(part["held"], np.float64)
-            new = {"key": part["key"], "total": part["total"], "before": part["before"]}
-            new["own"] = _packed((n - _DISCOUNT * held).astype(np.float32), starts)
-            for p, rest, (letters, opened, taken_by) in zip(ps, rests, final.value):
-                chance = (part[rest].to_numpy() + opened * _spelled(part["word"], letters)) / (_STRENGTH + taken_by.sum())
-                new[p] = pa.array(np.maximum(chance, 1e-37).astype(np.float32))
-            yield pa.RecordBatch.from_pydict(new)
-
-    once = once.withColumns({"held": F.col("taken"), **{name: F.lit(1 - _DISCOUNT) for name in rests}})
-    columns = ["word", "key", "total", "before", "n", "held", *rests]
-    found = once.select(columns).unionByName(words.select(columns))
-    kinds = "key long, total long, before binary, own binary, " + ", ".join(f"{p} float" for p in ps)
-    learned = stored(found.mapInArrow(predict, kinds), "learned", replace=True)
-    sums = learned.agg(*[F.coalesce(F.sum(F.col(p).cast("double")), F.lit(0.0)) for p in ps]).first()
-    backs = [_STRENGTH + _DISCOUNT * taken_by for _, _, taken_by in models[-keep:]]
-    return learned, np.array([*backs, customers]), [1 - x for x in sums]
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array, np.ndarray]:
-    """The keys of the distinct words, each token's word and context, the words themselves and each token's text.
-
-    A text's end is a token too: an empty word, whose key is 0.
+        model = spark.sparkContext.broadcast((letters, *total[cells:]))  # of fixed size
+        kept = sweep >= sweeps - keep
+
+        def answer(batches):
+            for batch in batches:
+                for part in (batch.slice(i, 1) for i in range(len(batch))):
+                    p, opened = _chances(part, model.value)[0], _unpacked(part, "opened", np.int64)[0]
+                    by, at = _unpacked(part, "asked_by", np.int64)[0].reshape(-1, 2), _unpacked(part, "asked")[0]
+                    for to, here in zip(by[:, 0], np.split(at, np.cumsum(by[:, 1])[:-1])):
+                        row = {"part": int(to), "from": part["part"][0].as_py(), "p": _packed(p[here], np.float32)}
+                        yield pa.RecordBatch.from_pylist([row | {"opened": _packed(opened[here], np.int64)}], answer_type)
+
+        def seat_pairs(pairs, answers):
+            answers, part = answers.sort_by("from"), pairs["part"][0].as_py()
+            (p, starts), (opened, _) = _unpacked(answers, "p", np.float32), _unpacked(answers, "opened", np.int64)
+            (n, _), (before, _), (after, _) = _unpacked(pairs, "n", np.int64), _unpacked(pairs, "before"), _unpacked(pairs, "after")
+            mass = (_STRENGTH + _DISCOUNT * opened[before]) * p[after]
+            taken = tables(n, mass, mix(np.arange(len(n), dtype=np.uint64) + np.uint64(part << 32)), sweep)
+            state = {c: pairs[c][0].as_py() for c in ("part", "n", "before", "after")}
+            found = [state | {"held": _packed(_unpacked(pairs, "held")[0] + kept * taken)}]
+            more = [np.bincount(side, taken - 1, len(p)) for side in (before, after)]
+            for to, a, b in zip(answers["from"].to_pylist(), starts, starts[1:]):
+                found.append({"part": to, "from": part, "opened": _packed(more[0][a:b], np.int64), "guests": _packed(more[1][a:b], np.int64)})
+            return pa.Table.from_pylist(found, pair_type)
+
+        def seat_words(words, news):
+            news, at = news.sort_by("from"), _unpacked(words, "asked")[0]
+            p, parent = _chances(words, model.value)
+            new = words.to_pylist()[0]
+            counts = {}
+            for c in ("opened", "guests"):
+                more = np.bincount(at, _unpacked(news, c, np.int64)[0], len(p))
+                counts[c] = _unpacked(words, f"first_{c}", np.int64)[0] + more
+                new[c] = _packed(counts[c], np.int64)
+            new["seats"] = _packed(tables(counts["guests"], parent, _unpacked(words, "key", np.uint64)[0], sweep))
+            if kept:
+                for c, value in (("p", p), ("back", _STRENGTH + _DISCOUNT * counts["opened"])):
+                    new[c] = _packed(_unpacked(words, c, float)[0] + value / keep, float)
+            return pa.Table.from_pylist([new], word_type)
+
+        asked = words.mapInArrow(answer, "part long, `from` long, p binary, opened binary")
+        seated = pairs.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(seat_pairs, pair_kinds)
+        seated = stored(seated, "pairs", replace=2 if sweep else 0)
+        pairs = seated.filter("n is not null").select("part", "n", "before", "after", "held")
+        news = seated.filter("n is null").select("part", "from", "opened", "guests")
+        words = stored(words.groupBy("part").cogroup(news.groupBy("part")).applyInArrow(seat_words, _WORDS), "words", replace=2)
+    known = _sum(words.select("p"), lambda part: _unpacked(part, "p", float)[0].sum(), 1)[0]
+    return words.select("part", "total", "p", "back"), pairs.select("part", "n", "held"), 1 - known
+
+
+def _arrow(kinds: str) -> pa.Schema:
+    """The Arrow schema of columns given as for Spark."""
+    fields = [field.strip().replace("`", "").split(" ") for field in kinds.split(",")]
+    return pa.schema([(name, {"long": pa.int64(), "binary": pa.binary()}[kind]) for name, kind in fields])
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """The keys of the distinct words in order, each token's word among them, the words themselves and each token's text.
+
+    A text's end is a token too: an empty word, whose key is 0 and so comes first.
     """
     words = words_of(texts)
     text = np.repeat(np.arange(len(texts)), np.diff(words.first) + 1)
@@ -243,16 +354,20 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Arr
     key, start, end = np.zeros(len(text), np.uint64), np.zeros(len(text), np.int64), np.zeros(len(text), np.int64)
     key[at], start[at], end[at] = words.key, words.start, words.end
     own, first, word = np.unique(key, return_index=True, return_inverse=True)
-    context = np.where(own == 0, 0, 1 + mix(own) % np.uint64(_CONTEXTS - 1)).astype(np.int16)
-    before = np.append(np.int16(0), context[word])[: len(word)]  # a text begins after an end
     size = end[first] - start[first]
     offsets = np.append(0, np.cumsum(size))
     letters = words.data[np.repeat(start[first] - offsets[:-1], size) + np.arange(offsets[-1])]
-    spelt = pa.Array.from_buffers(pa.large_binary(), len(own), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters)])
-    return own, word, before, spelt, text
+    return own, word, _spelling(size, letters), text
+
 
+def _pairs(own: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of the distinct pairs of a word and the next, and each token's pair with the word before it."""
+    before = np.append(0, word)[: len(word)]  # a text begins after an end
+    pair, at = np.unique(before * len(own) + word, return_inverse=True)
+    return own[pair // len(own)] & _ID, own[pair % len(own)] & _ID, at
 
-def score_texts(docs: DataFrame, group_bytes: int = 16 << 20) -> DataFrame:
+
+def score_texts(docs: DataFrame, group_bytes: int = 16 << 20, keep: int = 3) -> DataFrame:
     """Score (id, text, train) with a model learned from the rows where ``train`` is true.
 
     Returns id, train, n_tokens, n_known, train_tokens, base_score (single words
@@ -262,63 +377,113 @@ def score_texts(docs: DataFrame, group_bytes: int = 16 << 20) -> DataFrame:
     both scores; without training rows there is no other.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = F.lit(math.ceil(size / group_bytes) or 1)
-    groups = docs.withColumn("group", F.pmod(F.xxhash64("id", "text"), parts))
-
-    def count(rows: pa.Table) -> pa.Table:
-        keys, spelling, places, contexts, counts, words = [], [], [], [], [], 0
+    parts = math.ceil(size / group_bytes) or 1
+    groups = docs.withColumn("group", F.pmod(F.xxhash64("id", "text"), F.lit(parts)))
+
+    def merged(count: Callable, kinds: str, merge: Callable, merged_kinds: str, purpose: str) -> DataFrame:
+        """Count in each group of texts, then over all groups in each part."""
+        count_type, merged_type = _arrow(kinds), _arrow(merged_kinds)
+        counted = groups.groupBy("group").applyInArrow(lambda rows: pa.Table.from_pylist(count(rows), count_type), kinds)
+        found = counted.groupBy("part").applyInArrow(lambda rows: pa.Table.from_pylist(merge(rows), merged_type), merged_kinds)
+        return stored(found, purpose)
+
+    def count_words(rows: pa.Table) -> list[dict]:
+        keys, spelling, counts = [], [], []
+        for part in slices(rows.to_batches(), "text"):
+            own, word, spelt, text = _tokens(part["text"])
+            taught = part["train"].fill_null(False).to_numpy(zero_copy_only=False)[text]
+            keys.append(own), spelling.append(spelt), counts.append(np.bincount(word, taught, len(own)))
+        own, first, same = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        n, spelt, (order, starts) = np.bincount(same, np.concatenate(counts)), pa.concat_arrays(spelling), _by_part(_part_of(own, parts), parts)
+        found = []
+        for i, here in enumerate(np.split(order, starts[1:-1])):
+            row = {"group": rows["group"][0].as_py(), "part": i, "key": _packed(own[here], np.uint64), "n": _packed(n[here])}
+            found.append(row | _letters_of(spelt.take(pa.array(first[here]))))
+        return found
+
+    def count_pairs(rows: pa.Table) -> list[dict]:
+        befores, afters, counts = [], [], []
         for part in slices(rows.to_batches(), "text"):
-            own, word, before, spelt, text = _tokens(part["text"])
+            own, word, _, text = _tokens(part["text"])
             taught = part["train"].fill_null(False).to_numpy(zero_copy_only=False)[text]
-            pair, n = np.unique(word[taught] * _CONTEXTS + before[taught], return_counts=True)
-            keys.append(own), spelling.append(spelt), counts.append(n)
-            places.append(words + pair // _CONTEXTS), contexts.append(pair % _CONTEXTS)
-            words += len(own)
-        found = _customers(pa.concat_arrays(spelling), *map(np.concatenate, (keys, places, contexts, counts)))
-        return pa.table({"group": np.full(len(found["key"]), rows["group"][0].as_py()), **{c: found[c] for c in ("word", "key", "before", "n")}})
-
-    def merge(rows: pa.Table) -> pa.Table:
-        word, before, n = (rows[c].combine_chunks() for c in ("word", "before", "n"))
-        n, starts = _unpacked(n, np.int64)
-        row = np.repeat(np.arange(len(rows)), np.diff(starts))
-        return pa.table(_customers(word, rows["key"].to_numpy(), row, _unpacked(before, np.int16)[0], n))
-
-    asked = groups.groupBy("group").applyInArrow(count, "group long, word binary, key long, before binary, n binary")
-    asked = stored(asked, "asked")
-    # A group has one row for each of its words, so a frequent word brings as many rows as there are groups.
-    taught = asked.filter(F.length("n") > 0).select("word", "key", "before", "n", F.pmod("key", parts).alias("part"))
-    kinds = "word binary, key long, before binary, n binary, taken binary, guests double, total long"
-    with result_only(docs.sparkSession):
-        learned, contexts, new = learn(stored(taught.groupBy("part").applyInArrow(merge, kinds), "vocabulary"))
-    backs, room = contexts[:-1], _STRENGTH + contexts[-1]
-    tokens, types = int(contexts[-1].sum()), learned.count()
-    # Its rows are many times larger in memory than in the file by whose size Spark would choose a broadcast.
-    answers = asked.select("group", "key").join(learned.hint("merge"), "key")
+            before, after, pair = _pairs(own, word)
+            befores.append(before), afters.append(after), counts.append(np.bincount(pair, taught, len(before)))
+        before, after = np.concatenate(befores), np.concatenate(afters)
+        pair, first, same = np.unique(_pair(before, after), return_index=True, return_inverse=True)
+        before, after, n = before[first], after[first], np.bincount(same, np.concatenate(counts))
+        order, starts = _by_part(_part_of(pair, parts), parts)
+        found = []
+        for i, here in enumerate(np.split(order, starts[1:-1])):
+            row = {"group": rows["group"][0].as_py(), "part": i, "times": _packed(n[here])}
+            found.append(row | {"before": _packed_ids(before[here]), "after": _packed_ids(after[here])})
+        return found
+
+    kinds = "`group` long, part long, key binary, n binary, size binary, letters binary"
+    vocabulary = merged(count_words, kinds, _merge_words, _VOCABULARY, "vocabulary")
+    kinds = "`group` long, part long, before binary, after binary, times binary"
+    pairs = merged(count_pairs, kinds, lambda rows: _merge_pairs(rows, parts), _PAIRS, "pairs")
+    seated_words, seated_pairs, new = learn(vocabulary, pairs, keep=keep)
+
+    def sizes(part):
+        total = _unpacked(part, "total", np.int64)[0]
+        return np.array([total.sum(), len(total)])
+
+    tokens, types = (int(x) for x in _sum(seated_words.select("total"), sizes, 2))
     floor = tokens + 0.5 * (types + 1)
 
+    def answers_of(asked: DataFrame, column: str, learned: DataFrame, values: Callable, kinds: str) -> DataFrame:
+        """For each group and part, what ``values`` makes of the part's row, at the places in ``column``."""
+        kinds = f"`group` long, part long, {kinds}"
+        answer_type = _arrow(kinds)
+
+        def answer(rows: pa.Table, learned: pa.Table) -> pa.Table:
+            known, found = values(learned), []
+            for row in (rows.slice(i, 1) for i in range(len(rows))):
+                at = _unpacked(row, column)[0]
+                own = {"group": row["group"][0].as_py(), "part": row["part"][0].as_py()}
+                found.append(own | {name: _packed(value[at], value.dtype) for name, value in known.items()})
+            return pa.Table.from_pylist(found, answer_type)
+
+        asked = asked.filter("`group` is not null").select("group", "part", column)
+        return asked.groupBy("part").cogroup(learned.groupBy("part")).applyInArrow(answer, kinds)
+
+    def of_words(learned: pa.Table) -> dict:
+        p, back = (np.append(x, _unpacked(learned, c, float)[0]).astype(np.float32) for c, x in (("p", new), ("back", _STRENGTH)))
+        return {"total": np.append(0, _unpacked(learned, "total", np.int64)[0]), "p": p, "back": back}
+
+    def of_pairs(learned: pa.Table) -> dict:
+        own = _unpacked(learned, "n", np.int64)[0] - _DISCOUNT / keep * _unpacked(learned, "held")[0]
+        return {"own": np.concatenate([[0, 1 - _DISCOUNT], own]).astype(np.float32)}
+
+    answers = answers_of(vocabulary, "place", seated_words, of_words, "total binary, p binary, back binary").unionByName(
+        answers_of(pairs, "code", seated_pairs, of_pairs, "own binary"), allowMissingColumns=True
+    )
+
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("key").combine_chunks()
-        known = answers["key"].to_numpy()
-        total = np.append(answers["total"].to_numpy(), 0)
-        p = np.vstack([np.column_stack([answers[f"p{i}"].to_numpy() for i in range(len(new))]), new])
-        (held, starts), (own, _) = (_unpacked(answers[c].combine_chunks(), kind) for c, kind in (("before", np.int16), ("own", np.float32)))
-        pair = np.append(np.repeat(np.arange(len(known)), np.diff(starts)) * _CONTEXTS + held, -1)
-        own = np.append(own, 0.0)
-        out = [np.zeros((4, 0))]
+        answers, seen = answers.sort_by("part"), []
         for part in slices(rows.to_batches(), "text"):
-            key, word, before, _, text = _tokens(part["text"])
-            at = np.searchsorted(known, key.view(np.int64))
-            here = at < len(known)
-            here[here] = known[at[here]] == key.view(np.int64)[here]
-            at = np.where(here, at, len(known))[word]
-            both = at * _CONTEXTS + before
-            met = np.searchsorted(pair[:-1], both)
-            chance = np.where(pair[met] == both, own[met], 0.0)
-            chance = (chance + sum(back[before] * p[at, i] for i, back in enumerate(backs)) / len(new)) / room[before]
-            values = (np.ones(len(text)), total[at] > 0, np.log10((total[at] + 0.5) / floor), np.log10(np.maximum(chance, 1e-300)))
-            out.append(np.array([np.bincount(text, x, minlength=len(part)) for x in values]))
-        size, seen, base, scored = np.concatenate(out, axis=1)
-        counts = {"n_tokens": size.astype(np.int64), "n_known": seen.astype(np.int64), "train_tokens": np.full(len(size), tokens)}
+            own, word, _, text = _tokens(part["text"])
+            before, after, at = _pairs(own, word)
+            seen.append((own, word, text, _pair(before, after), at, len(part)))
+        words, pairs = (np.unique(np.concatenate([x[i] for x in seen])) for i in (0, 3))
+
+        def given(name: str, kind: type, keys: np.ndarray) -> np.ndarray:
+            """Answers come by part; put them in the order of the keys."""
+            values = np.empty(len(keys), kind)
+            values[_by_part(_part_of(keys, parts), parts)[0]] = _unpacked(answers, name, kind)[0]
+            return values
+
+        total, own_share = given("total", np.int64, words), given("own", np.float32, pairs)
+        p, back = (given(c, np.float32, words) for c in ("p", "back"))
+        out = []
+        for own, word, text, pair, at, texts in seen:
+            here, before = np.searchsorted(words, own), np.append(0, word)[: len(word)]
+            n, chance = total[here], own_share[np.searchsorted(pairs, pair)][at].astype(float)
+            chance = (chance + back[here][before].astype(float) * p[here][word]) / (_STRENGTH + n[before])
+            values = (np.ones(len(text)), n[word] > 0, np.log10((n + 0.5) / floor)[word], np.log10(np.maximum(chance, 1e-300)))
+            out.append(np.array([np.bincount(text, x, minlength=texts) for x in values]))
+        size, known, base, scored = np.concatenate(out, axis=1)
+        counts = {"n_tokens": size.astype(np.int64), "n_known": known.astype(np.int64), "train_tokens": np.full(len(size), tokens)}
         return pa.table({"id": rows["id"], "train": rows["train"], **counts, "base_score": base, "score": scored})
 
     schema = docs.select("id", "train").schema

@@ -250,6 +250,18 @@ def test_language_scores_follow_the_order_of_words(spark):
     assert rows[40]["score"] > rows[41]["score"] + 20
 
 
+def test_every_preceding_word_predicts_its_own_next_word(spark):
+    """Also when there are hundreds of them, dealt over several groups of texts."""
+    texts = [f"first{i} next{i}" for i in range(300)]
+    swapped = [f"first{i} next{(i + k) % 300}" for i in range(300) for k in range(1, 9)]
+    rows = [(i, t, i < 1200) for i, t in enumerate(texts * 5 + swapped)]
+    docs = spark.createDataFrame(rows, "id long, text string, train boolean")
+    found = {r["id"]: r for r in language.score_texts(docs, group_bytes=16_000).collect()}
+    assert len(found) == len(rows) and {r["n_known"] for r in found.values()} == {3}
+    right, wrong = [found[i]["score"] for i in range(1200, 1500)], [found[i]["score"] for i in range(1500, len(rows))]
+    assert min(right) > max(wrong) + 1
+
+
 def test_sources_meet_their_targets(spark):
     rows = [(i, None if i % 9 == 0 else f"s{i % 4}", 1 + i * 37 % 211) for i in range(400)] + [(400, "s1", 0), (401, "alone", 5)]
     sized = spark.createDataFrame(rows, "id long, source string, size long")
