@@ -460,12 +460,16 @@ def score_texts(docs: DataFrame, group_bytes: int = 16 << 20, keep: int = 3) ->
     )
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        answers, seen = answers.sort_by("part"), []
+        answers, seen, words, pairs = answers.sort_by("part"), [], [], []
         for part in slices(rows.to_batches(), "text"):
             own, word, _, text = _tokens(part["text"])
             before, after, at = _pairs(own, word)
-            seen.append((own, word, text, _pair(before, after), at, len(part)))
-        words, pairs = (np.unique(np.concatenate([x[i] for x in seen])) for i in (0, 3))
+            words.append(own), pairs.append(_pair(before, after)), seen.append((word, text, at, len(part)))
+        (words, word_at), (pairs, pair_at) = (
+            (own, np.split(same, np.cumsum([len(part) for part in keys])[:-1]))
+            for keys in (words, pairs)
+            for own, same in [np.unique(np.concatenate(keys), return_inverse=True)]
+        )
 
         def given(name: str, kind: type, keys: np.ndarray) -> np.ndarray:
             """Answers come by part; put them in the order of the keys."""
@@ -476,9 +480,9 @@ def score_texts(docs: DataFrame, group_bytes: int = 16 << 20, keep: int = 3) ->
         total, own_share = given("total", np.int64, words), given("own", np.float32, pairs)
         p, back = (given(c, np.float32, words) for c in ("p", "back"))
         out = []
-        for own, word, text, pair, at, texts in seen:
-            here, before = np.searchsorted(words, own), np.append(0, word)[: len(word)]
-            n, chance = total[here], own_share[np.searchsorted(pairs, pair)][at].astype(float)
+        for (word, text, at, texts), here, pair in zip(seen, word_at, pair_at):
+            before = np.append(0, word)[: len(word)]
+            n, chance = total[here], own_share[pair][at].astype(float)
             chance = (chance + back[here][before].astype(float) * p[here][word]) / (_STRENGTH + n[before])
             values = (np.ones(len(text)), n[word] > 0, np.log10((n + 0.5) / floor)[word], np.log10(np.maximum(chance, 1e-300)))
             out.append(np.array([np.bincount(text, x, minlength=texts) for x in values]))
