@@ -108,28 +108,29 @@ def _spelled(words: pa.Array, letters: np.ndarray) -> np.ndarray:
 
 
 def _packed(values: np.ndarray, kind: type = np.int32) -> bytes:
-    return np.ascontiguousarray(values, kind).tobytes()
+    """Numbers as compressed bytes.
+
+    Whole numbers in rising order are kept as steps, and bytes of equal rank lie
+    together: the upper ones of small numbers then take next to no room.
+    """
+    values = np.ascontiguousarray(values, kind).ravel()
+    rising = values.dtype.kind in "iu" and bool((values[1:] >= values[:-1]).all())
+    if rising:
+        values = np.diff(values, prepend=values.dtype.type(0))
+    ranks = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return np.int64(2 * len(values) + rising).tobytes() + pa.compress(ranks.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(rows: pa.Table | pa.RecordBatch, name: str, kind: type = np.int32) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all rows in a column of packed ones, and where each row starts."""
-    column = rows[name].combine_chunks() if isinstance(rows, pa.Table) else rows[name]
-    if not len(column):
-        return np.zeros(0, kind), np.zeros(1, np.int64)
-    _, offsets, data = column.buffers()
-    at = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
-    return np.frombuffer(data or b"", np.uint8)[at[0] : at[-1]].view(kind), (at - at[0]) // np.dtype(kind).itemsize
-
-
-def _packed_ids(ids: np.ndarray) -> bytes:
-    return np.ascontiguousarray(ids, "<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
-
-
-def _unpacked_ids(rows: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
-    data, starts = _unpacked(rows, name, np.uint8)
-    ids = np.zeros((len(data) // 5, 8), np.uint8)
-    ids[:, 3:] = data.reshape(-1, 5)
-    return ids.view("<u8").ravel(), starts // 5
+    found, width = [np.zeros(0, kind)], np.dtype(kind).itemsize
+    for row in rows[name]:
+        data = row.as_buffer()
+        size, rising = divmod(int(np.frombuffer(data, np.int64, 1)[0]), 2) if data else (0, 0)
+        ranks = np.frombuffer(pa.decompress(data.slice(8), size * width, "zstd"), np.uint8) if size else np.zeros(0, np.uint8)
+        values = np.ascontiguousarray(ranks.reshape(width, size).T).view(kind).ravel()
+        found.append(np.cumsum(values, dtype=kind) if rising else values)
+    return np.concatenate(found), np.cumsum([len(values) for values in found])
 
 
 def _spelling(size: np.ndarray, letters: np.ndarray) -> pa.Array:
@@ -146,7 +147,7 @@ def _letters_of(words: pa.Array) -> dict:
     """The columns of :func:`_spelling_of`."""
     _, offsets, data = words.buffers()
     at = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]
-    return {"size": _packed(np.diff(at)), "letters": np.frombuffer(data or b"", np.uint8)[at[0] : at[-1]].tobytes()}
+    return {"size": _packed(np.diff(at)), "letters": _packed(np.frombuffer(data or b"", np.uint8)[at[0] : at[-1]], np.uint8)}
 
 
 def _part_of(ids: np.ndarray, parts: int) -> np.ndarray:
@@ -215,13 +216,20 @@ def _merge_pairs(rows: pa.Table, parts: int) -> list[dict]:
     these have in pairs, one for each, and learn which words are asked for later.
     """
     part = rows["part"][0].as_py()
-    (before, group_at), (after, _), (n, _) = _unpacked_ids(rows, "before"), _unpacked_ids(rows, "after"), _unpacked(rows, "times")
-    own, first, same = np.unique(_pair(before, after), return_index=True, return_inverse=True)
+    (before, group_at), (after, _), (n, _) = (_unpacked(rows, c) for c in ("before", "after", "times"))
+    id, id_at = _unpacked(rows, "id", np.uint64)
+    ids, at = np.unique(id, return_inverse=True)
+    skipped = np.repeat(id_at[:-1], np.diff(group_at))
+    before, after = at[before + skipped], at[after + skipped]
+    own, first, same = np.unique(_pair(ids[before], ids[after]), return_index=True, return_inverse=True)
     total = np.bincount(same, n, len(own)).astype(np.int64)
     code = np.where(total > 1, np.cumsum(total > 1) + 1, total)[same]
     first, total = first[total > 0], total[total > 0]
-    ids, at = np.unique(np.concatenate([before[first], after[first]]), return_inverse=True)
-    before, after, more = at[: len(first)], at[len(first) :], total > 1
+    before, after, more = before[first], after[first], total > 1
+    known = np.zeros(len(ids), bool)
+    known[before] = known[after] = True
+    ids, at = ids[known], np.cumsum(known) - 1
+    before, after = at[before], at[after]
     opened, guests = (np.bincount(side, minlength=len(ids)) for side in (before, after))
     asked = np.zeros(len(ids), bool)
     asked[before[more]] = asked[after[more]] = True
@@ -234,7 +242,7 @@ def _merge_pairs(rows: pa.Table, parts: int) -> list[dict]:
         found.append({"part": part, "group": group, "code": _packed(code[a:b])})
     for to in np.flatnonzero(np.diff(starts)):
         here = order[starts[to] : starts[to + 1]]
-        news = {"id": _packed_ids(ids[here]), "opened": _packed(opened[here]), "guests": _packed(guests[here])}
+        news = {"id": _packed(ids[here], np.uint64), "opened": _packed(opened[here]), "guests": _packed(guests[here])}
         found.append({"part": int(to), "from": part, **news, "asked": _packed(asked[here], np.bool_)})
     return found
 
@@ -242,7 +250,7 @@ def _merge_pairs(rows: pa.Table, parts: int) -> list[dict]:
 def _meet(words: pa.Table, news: pa.Table) -> dict:
     """The state of a part's words: tables in all their pairs, and which words each part of pairs asks for."""
     news = news.sort_by("from")
-    key, (id, starts) = _unpacked(words, "key", np.uint64)[0], _unpacked_ids(news, "id")
+    key, (id, starts) = _unpacked(words, "key", np.uint64)[0], _unpacked(news, "id", np.uint64)
     at, asked = np.searchsorted(key & _ID, id), _unpacked(news, "asked", np.bool_)[0]
     opened, guests = (_packed(np.bincount(at, _unpacked(news, c)[0], len(key)), np.int64) for c in ("opened", "guests"))
     size = np.diff(np.append(0, np.cumsum(asked))[starts])
@@ -414,13 +422,14 @@ def score_texts(docs: DataFrame, group_bytes: int = 16 << 20, keep: int = 3) ->
         order, starts = _by_part(_part_of(pair, parts), parts)
         found = []
         for i, here in enumerate(np.split(order, starts[1:-1])):
-            row = {"group": rows["group"][0].as_py(), "part": i, "times": _packed(n[here])}
-            found.append(row | {"before": _packed_ids(before[here]), "after": _packed_ids(after[here])})
+            ids, at = np.unique(np.concatenate([before[here], after[here]]), return_inverse=True)
+            row = {"group": rows["group"][0].as_py(), "part": i, "id": _packed(ids, np.uint64), "times": _packed(n[here])}
+            found.append(row | {"before": _packed(at[: len(here)]), "after": _packed(at[len(here) :])})
         return found
 
     kinds = "`group` long, part long, key binary, n binary, size binary, letters binary"
     vocabulary = merged(count_words, kinds, _merge_words, _VOCABULARY, "vocabulary")
-    kinds = "`group` long, part long, before binary, after binary, times binary"
+    kinds = "`group` long, part long, id binary, before binary, after binary, times binary"
     pairs = merged(count_pairs, kinds, lambda rows: _merge_pairs(rows, parts), _PAIRS, "pairs")
     seated_words, seated_pairs, new = learn(vocabulary, pairs, keep=keep)
 

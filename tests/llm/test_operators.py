@@ -8,6 +8,7 @@ import random
 import re
 import time
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sunledger.llm import graph, language, lines, mixing, near, neighbours, packing, quality, repeats, secret_scan, topk
+from sunledger.session import shared_work_root
 
 DOCS = "id long, text string"
 
@@ -262,6 +264,19 @@ def test_every_preceding_word_predicts_its_own_next_word(spark):
     assert min(right) > max(wrong) + 1
 
 
+def test_tables_of_the_language_model_are_smaller_than_the_texts(spark):
+    """The texts are made up for the test: words of falling frequency in random order."""
+    dice, words = random.Random(3), [f"word{i:x}" for i in range(20_000)]
+    drawn = dice.choices(words, [1 / (i + 5) for i in range(len(words))], k=300_000)
+    texts = [" ".join(drawn[i : i + 300]) for i in range(0, len(drawn), 300)]
+    docs = spark.createDataFrame([(i, t, i % 5 != 1) for i, t in enumerate(texts)], "id long, text string, train boolean")
+    folder = Path(shared_work_root(spark).removeprefix("file:")) / "sunledger"
+    before = set(folder.glob("*"))
+    language.score_texts(docs, group_bytes=500_000)
+    kept = sum(file.stat().st_size for table in set(folder.glob("*")) - before for file in table.glob("*.parquet"))
+    assert 0 < kept < 0.8 * sum(map(len, texts))
+
+
 def test_sources_meet_their_targets(spark):
     rows = [(i, None if i % 9 == 0 else f"s{i % 4}", 1 + i * 37 % 211) for i in range(400)] + [(400, "s1", 0), (401, "alone", 5)]
     sized = spark.createDataFrame(rows, "id long, source string, size long")
